@@ -20,8 +20,9 @@ def write_lines(df: DataFrame, column: str, path: str) -> None:
 def write_partitioned(df: DataFrame, key: str, path: str, dir_column: str | None = None) -> None:
     """Write ``df`` with one directory per distinct value of ``key``.
 
-    The rows are shuffled by the key first so each directory is written by one
-    task instead of a file per input partition.  Spark escapes characters that
+    No shuffle by the key is added: one key may hold a large share of the
+    rows, so each task writes its own file into every key folder it has rows
+    for.  Spark escapes characters that
     are unsafe in paths and reads them back unchanged.  When ``dir_column`` is
     given, the directories are named by that copy of the key while ``key``
     itself stays inside the data files, so values a path cannot carry (such
@@ -29,7 +30,7 @@ def write_partitioned(df: DataFrame, key: str, path: str, dir_column: str | None
     """
     part_col = dir_column or key
     frame = df if dir_column is None else df.withColumn(dir_column, df[key])
-    (frame.repartition(part_col).write.mode("overwrite").partitionBy(part_col).parquet(path))
+    frame.write.mode("overwrite").partitionBy(part_col).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
