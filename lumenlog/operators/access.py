@@ -26,9 +26,11 @@ def parse_access(access_lines: DataFrame, *keep: str) -> DataFrame:
     ``reason`` is ``no_ip_field`` with fewer than two fields, ``bad_ip`` when
     the IP does not convert, else null.
     """
-    f = split_fields(F.col("line"), "|")
+    # split once in its own projection; every field below reads the array
+    split = access_lines.select("seq_no", *keep, split_fields(F.col("line"), "|").alias("_f"))
+    f = F.col("_f")
     ip = field(f, 2)
-    parsed = access_lines.select(
+    parsed = split.select(
         "seq_no",
         *keep,
         F.size(f).alias("n_fields"),
@@ -51,6 +53,7 @@ def distinct_lines(parsed: DataFrame, *cols: str) -> DataFrame:
 
 def accepted_lines(access_lines: DataFrame, *cols: str) -> DataFrame:
     """Distinct lines whose IP converts, with ``seq_no``, ``ip_num`` and ``cols``."""
-    parsed = parse_access(access_lines).where(F.col("reason").isNull())
+    raw = [c for c in cols if c in access_lines.columns and c not in ACCESS_FIELDS]
+    parsed = parse_access(access_lines, *raw).where(F.col("reason").isNull())
     wanted = ["ip_num"] + [c for c in cols if c != "ip_num"]
     return distinct_lines(parsed, *wanted)

@@ -53,7 +53,10 @@ def _convert(text: Column, dtype: T.DataType, trim: bool) -> Column | None:
 
 def parse_delimited(lines: DataFrame, sep: str, schema: T.StructType, text: str = "line", trim_numbers: bool = True, keep_line: bool = False) -> DataFrame:
     """Parse ``text`` into the schema's columns plus a ``reason`` (null when parsed)."""
-    parts = split_fields(F.col(text), sep)
+    extra = [text] if keep_line else []
+    # split once in its own projection; every field below reads the array
+    lines = lines.select(*extra, split_fields(F.col(text), sep).alias("_parts"))
+    parts = F.col("_parts")
     cols = []
     checks = []
     for i, f in enumerate(schema.fields, start=1):
@@ -64,7 +67,6 @@ def parse_delimited(lines: DataFrame, sep: str, schema: T.StructType, text: str
         else:
             cols.append(conv.alias(f.name))
             checks.append(f.name)
-    extra = [text] if keep_line else []
     parsed = lines.select(*extra, F.size(parts).alias("_n"), *cols)
     reason = F.when(F.col("_n") < F.lit(len(schema.fields)), F.lit("short"))
     for name in checks:

@@ -17,9 +17,7 @@ from lumenlog.functions.urls import url_subject_teacher
 def parse_visits(visit_log: DataFrame, *keep: str) -> DataFrame:
     """Add ``subject``, ``teacher`` and ``ok`` to every row (replays included)."""
     subject, teacher, ok = url_subject_teacher(F.col("url"))
-    return visit_log.select(
-        "visit_id", *keep, subject.alias("subject"), teacher.alias("teacher"), ok.alias("ok")
-    )
+    return visit_log.select("visit_id", *keep, subject.alias("subject"), teacher.alias("teacher"), ok.alias("ok"))
 
 
 def distinct_visits(visit_log: DataFrame, *keep: str) -> DataFrame:

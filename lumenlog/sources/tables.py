@@ -12,3 +12,14 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one named parquet table; Catalyst prunes columns and pushes filters."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+# Declared schemas of the raw tables, used where a reader cannot infer them
+# (streaming sources) and as documentation of the inputs.
+VISIT_LOG_SCHEMA = "visit_id BIGINT, visited_at TIMESTAMP, received_at TIMESTAMP, url STRING"
+ACCESS_LINES_SCHEMA = "seq_no BIGINT, received_at TIMESTAMP, line STRING"
+IP_RULES_SCHEMA = "line STRING"
+NOTE_LINES_SCHEMA = "file_id BIGINT, line_no BIGINT, line STRING"
+TEACHER_LINES_SCHEMA = "line STRING"
+SCORE_LINES_SCHEMA = "line STRING"
+USER_ROWS_SCHEMA = "id BIGINT, name STRING, age INT, city STRING, created_at TIMESTAMP"
