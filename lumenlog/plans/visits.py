@@ -206,3 +206,65 @@ def visit_log_dedup(spark: SparkSession, data_dir: str, out_path: str | None = N
     log = read_table(spark, data_dir, "visit_log").select("visit_id", "visited_at", "received_at", "url")
     log.dropDuplicates(["visit_id"]).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- forecast
+
+
+def daily_subject_visits(visits: DataFrame) -> DataFrame:
+    """Distinct visits per (subject, UTC visit day), days without visits filled with 0.
+
+    Each subject's calendar runs from its first visit day to the last day of
+    the whole log, built with ``sequence`` per subject (no cross join).
+    """
+    dated = visits.where(F.col("visited_at").isNotNull()).withColumn("day", utc_day("visited_at"))
+    daily = dated.groupBy("subject", "day").agg(F.count(F.lit(1)).alias("visits"))
+    spans = daily.groupBy("subject").agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
+    # one row per subject reaches this window: the last day of the whole log
+    spans = spans.withColumn("_end", F.max("_last").over(Window.partitionBy()))
+    grid = spans.select("subject", F.explode(F.sequence("_first", "_end")).alias("day"))
+    return grid.join(daily, ["subject", "day"], "left").select(
+        "subject", "day", F.coalesce("visits", F.lit(0)).cast("long").alias("visits")
+    )
+
+
+def forecast_next_day(daily: DataFrame, level_days: int = 7, trend_days: int = 14) -> DataFrame:
+    """Next-day visits per subject: recent mean moved along a least-squares trend.
+
+    With t the day offset from the last day (0, -1, ...), the level is the
+    mean of the last ``level_days`` days and the trend the least-squares slope
+    over the last ``trend_days`` days; the forecast is
+    ``max(0, level + slope * (1 - mean t of the level days))``.
+    """
+    as_of = F.max("day").over(Window.partitionBy("subject"))
+    offsets = daily.withColumn("_asof", as_of).withColumn("t", F.datediff("day", "_asof").cast("double"))
+    recent = offsets.where(F.col("t") > F.lit(-trend_days)).withColumn("y", F.col("visits").cast("double"))
+    in_level = F.col("t") > F.lit(-level_days)
+    stats = recent.groupBy("subject").agg(
+        F.max("_asof").alias("as_of"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum("t").alias("st"),
+        F.sum("y").alias("sy"),
+        F.sum(F.col("t") * F.col("y")).alias("sty"),
+        F.sum(F.col("t") * F.col("t")).alias("stt"),
+        F.avg(F.when(in_level, F.col("y"))).alias("level"),
+        F.avg(F.when(in_level, F.col("t"))).alias("level_t"),
+        F.max(F.when(F.col("t") == 0, F.col("visits"))).alias("last_day_visits"),
+    )
+    denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
+    slope = F.when(denom != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom).otherwise(F.lit(0.0))
+    forecast = F.greatest(F.lit(0.0), F.col("level") + slope * (F.lit(1.0) - F.col("level_t")))
+    return stats.select(
+        "subject",
+        F.date_add("as_of", 1).alias("forecast_day"),
+        forecast.alias("forecast_visits"),
+        F.col("level").alias("mean_recent"),
+        slope.alias("trend_per_day"),
+        F.coalesce("last_day_visits", F.lit(0)).cast("long").alias("last_day_visits"),
+        F.col("n").alias("history_days"),
+    )
+
+
+def subject_visit_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast of next-day distinct visits per subject from the daily history."""
+    return forecast_next_day(daily_subject_visits(_visits(spark, data_dir, "visited_at")))

@@ -106,3 +106,31 @@ def test_approximations_within_bounds(spark, sf):
 def test_ranking_plan_has_group_limit(spark, sf):
     plan = V.top3_teachers_per_subject(spark, sf)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_forecast_matches_pandas_brute_force(spark, sf):
+    import pandas as pd
+
+    got = {r.subject: r for r in V.subject_visit_forecast(spark, sf).collect()}
+    daily = V.daily_subject_visits(V._visits(spark, sf, "visited_at")).toPandas()
+    last = daily["day"].max()
+    for subject, g in daily.groupby("subject"):
+        g = g.set_index("day").sort_index()
+        full = pd.date_range(g.index.min(), last, freq="D").date
+        assert list(g.index) == list(full)
+        y = g["visits"].astype(float).values
+        t = [(d - last).days for d in g.index]
+        tr = [(ti, yi) for ti, yi in zip(t, y) if ti > -14]
+        n = len(tr)
+        st = sum(a for a, _ in tr)
+        sy = sum(b for _, b in tr)
+        sty = sum(a * b for a, b in tr)
+        stt = sum(a * a for a, _ in tr)
+        den = n * stt - st * st
+        slope = (n * sty - st * sy) / den if den else 0.0
+        lv = [(a, b) for a, b in tr if a > -7]
+        level = sum(b for _, b in lv) / len(lv)
+        level_t = sum(a for a, _ in lv) / len(lv)
+        want = max(0.0, level + slope * (1 - level_t))
+        assert abs(got[subject].forecast_visits - want) < 1e-9
+        assert got[subject].forecast_day == last + pd.Timedelta(days=1)
