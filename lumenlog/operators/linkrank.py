@@ -4,20 +4,26 @@ Each iteration joins the current ranks to the out-degree-annotated edges on
 the source node, sums contributions per destination (combined on the map side)
 and adds the teleport share plus the rank of nodes without out-edges spread
 evenly.  The dangling mass is a single number per iteration; it is computed as
-a one-row aggregate and brought to the driver as a scalar.  Ranks are
-checkpointed every iteration, which keeps the plan short and lets a lost
-executor recompute at most one iteration.
+a one-row aggregate and brought to the driver as a scalar; that action also
+materialises the persisted ranks of the iteration.  Every few iterations the
+ranks are checkpointed to reliable storage, which keeps the plan short and
+bounds what a lost executor forces Spark to recompute.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumenlog.session import durable
 
 
-def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def _dangling_mass(ranks: DataFrame) -> float:
+    return float(ranks.where(~F.col("_has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0])
+
+
+def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85, checkpoint_every: int = 5) -> DataFrame:
     """Ranks for ``edges(src, dst)`` (distinct, no self links): ``node, rank``."""
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     nodes = durable(nodes)
@@ -32,17 +38,20 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
             "node", F.coalesce("_has_out", F.lit(False)).alias("_has_out"), F.lit(1.0 / n).alias("rank")
         )
     )
-    for _ in range(iterations):
-        dangling = ranks.where(~F.col("_has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+    dangling = _dangling_mass(ranks)
+    for step in range(iterations):
         contrib = (
             weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy("dst")
             .agg(F.sum(F.col("rank") * F.col("_w")).alias("_in"))
         )
-        base = (1.0 - damping) / n + damping * float(dangling) / n
-        ranks = durable(
-            ranks.join(contrib, ranks["node"] == contrib["dst"], "left").select(
-                "node", "_has_out", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank")
-            )
+        base = (1.0 - damping) / n + damping * dangling / n
+        nxt = ranks.join(contrib, ranks["node"] == contrib["dst"], "left").select(
+            "node", "_has_out", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank")
         )
+        nxt = durable(nxt) if (step + 1) % checkpoint_every == 0 else nxt.persist(StorageLevel.MEMORY_AND_DISK)
+        # this action fills the new cache before the previous ranks are released
+        dangling = _dangling_mass(nxt)
+        ranks.unpersist()
+        ranks = nxt
     return ranks.select("node", "rank")
