@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumenlog.functions.fields import field, split_fields
+from lumenlog.session import durable
 
 UNKNOWN = "未知"  # label for an address no rule contains ("unknown")
 
@@ -39,11 +40,12 @@ def parse_rule_lines(ip_rules: DataFrame) -> DataFrame:
     fields), ``not_number`` (field 3 or 4 not ASCII digits, or too large) and
     ``reversed`` (start above end).  Overlaps are found by ``validate_rules``.
     """
-    f = split_fields(F.col("line"), "|")
+    split = ip_rules.select("line", split_fields(F.col("line"), "|").alias("_f"))
+    f = F.col("_f")
     s3, s4 = field(f, 3), field(f, 4)
     start = F.when(s3.rlike(_DIGITS), s3.try_cast("long"))
     end = F.when(s4.rlike(_DIGITS), s4.try_cast("long"))
-    parsed = ip_rules.select("line", F.size(f).alias("_n"), start.alias("start_num"), end.alias("end_num"), field(f, 7).alias("province"))
+    parsed = split.select("line", F.size(f).alias("_n"), start.alias("start_num"), end.alias("end_num"), field(f, 7).alias("province"))
     reason = (
         F.when(F.col("_n") < 7, F.lit("short"))
         .when(F.col("start_num").isNull() | F.col("end_num").isNull(), F.lit("not_number"))
@@ -101,7 +103,8 @@ def validate_rules(rules: DataFrame) -> tuple[DataFrame, BucketPlan]:
     Identical triples count once; every triple whose range shares a number
     with a different triple is flagged.
     """
-    triples = rules.select("start_num", "end_num", "province").distinct()
+    # the distinct rules feed both the size summary and the sweep: keep them once
+    triples = durable(rules.select("start_num", "end_num", "province").distinct())
     plan = plan_buckets(triples)
     exploded = explode_buckets(triples, plan.shift)
     w = Window.partitionBy("bucket").orderBy("start_num", "end_num", "province")
@@ -120,7 +123,8 @@ def valid_rules(ip_rules: DataFrame) -> tuple[DataFrame, BucketPlan]:
     """Valid, disjoint rules (``start_num, end_num, province``) and their bucket plan."""
     parsed = parse_rule_lines(ip_rules).where(F.col("reason").isNull())
     flagged, plan = validate_rules(parsed)
-    return flagged.where(~F.col("overlap")).drop("overlap"), plan
+    # materialised once so every lookup against it reads a small finished table
+    return durable(flagged.where(~F.col("overlap")).drop("overlap")), plan
 
 
 def rejected_rules(ip_rules: DataFrame) -> DataFrame:

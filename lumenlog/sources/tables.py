@@ -9,9 +9,34 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# raw event tables whose per-row parsing is worth spreading over the cluster
+WIDE_TABLES = {"visit_log", "access_lines", "note_lines", "teacher_lines", "score_lines"}
+SPREAD_MIN_BYTES = 2 * 1024 * 1024
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return 0
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one named parquet table; Catalyst prunes columns and pushes filters."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one named parquet table; Catalyst prunes columns and pushes filters.
+
+    A raw event table of some size whose files give fewer scan partitions
+    than the cluster has task slots (a few large files, or files of a single
+    row group) is spread round-robin before parsing, so the text parsing runs
+    on every slot.  Inputs that already scan into many partitions, and small
+    tables, are left as they are.  Column pruning and filters still reach
+    the scan through the repartition.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    if name in WIDE_TABLES:
+        slots = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < slots and _estimated_bytes(df) >= SPREAD_MIN_BYTES:
+            df = df.repartition(slots)
+    return df
 
 
 # Declared schemas of the raw tables, used where a reader cannot infer them
