@@ -13,12 +13,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_REGEX_SPECIAL = ".$|()[{^?*+\\"
+
+
 def _literal_regex(sep: str) -> str:
+    """The delimiter as a regex: one character, backslash-escaped when special.
+
+    This form keeps the JVM's single-character fast path for splitting.
+    """
     if len(sep) != 1:
         raise ValueError("the delimiter must be a single character")
-    if sep == "\\":
-        return "\\\\"
-    return "\\Q" + sep + "\\E"
+    return "\\" + sep if sep in _REGEX_SPECIAL else sep
 
 
 def split_fields(col: Column | str, sep: str) -> Column:
@@ -27,14 +32,16 @@ def split_fields(col: Column | str, sep: str) -> Column:
     ``"a  b"`` on a space gives ``["a", "", "b"]``, ``" a"`` gives
     ``["", "a"]``, ``"a b  "`` gives ``["a", "b"]``, ``""`` gives ``[""]`` and
     ``"   "`` gives ``[]``.  Null stays null.
+
+    The trailing delimiters are trimmed and the rest split once; the only
+    case that needs fixing afterwards is a non-empty text made of delimiters
+    only, which trims to ``""`` and would split to ``[""]``.  The split
+    appears in the first test of the ``CASE``, so Spark evaluates it once.
     """
     c = F.col(col) if isinstance(col, str) else col
-    trimmed = F.rtrim(c, F.lit(sep))
-    return (
-        F.when(c == F.lit(""), F.array(F.lit("")))
-        .when(trimmed == F.lit(""), F.array().cast("array<string>"))
-        .otherwise(F.split(trimmed, _literal_regex(sep), -1))
-    )
+    parts = F.split(F.rtrim(c, F.lit(sep)), _literal_regex(sep), -1)
+    only_delimiters = (F.size(parts) == F.lit(1)) & (c != F.lit("")) & (F.get(parts, 0) == F.lit(""))
+    return F.when(only_delimiters, F.array().cast("array<string>")).otherwise(parts)
 
 
 def field(arr: Column, position: int) -> Column:

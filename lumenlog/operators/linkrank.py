@@ -30,20 +30,25 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85, chec
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(0.0))
+    # edges hash-partitioned by source and ranks by node, with the same number
+    # of partitions, so the per-iteration joins need no shuffle; only the sum
+    # of contributions per destination moves data
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
-    weighted = durable(edges.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("_w")))
+    weighted = edges.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("_w"))
+    weighted = durable(weighted.repartition(parts, "src"))
     sources = outdeg.select(F.col("src").alias("node"), F.lit(True).alias("_has_out"))
-    ranks = durable(
-        nodes.join(sources, "node", "left").select(
-            "node", F.coalesce("_has_out", F.lit(False)).alias("_has_out"), F.lit(1.0 / n).alias("rank")
-        )
+    ranks = nodes.join(sources, "node", "left").select(
+        "node", F.coalesce("_has_out", F.lit(False)).alias("_has_out"), F.lit(1.0 / n).alias("rank")
     )
+    ranks = durable(ranks.repartition(parts, "node"))
     dangling = _dangling_mass(ranks)
     for step in range(iterations):
         contrib = (
             weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy("dst")
             .agg(F.sum(F.col("rank") * F.col("_w")).alias("_in"))
+            .repartition(parts, "dst")
         )
         base = (1.0 - damping) / n + damping * dangling / n
         nxt = ranks.join(contrib, ranks["node"] == contrib["dst"], "left").select(

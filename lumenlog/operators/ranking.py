@@ -57,9 +57,14 @@ def with_positions(df: DataFrame, order: Sequence[Column], pos: str = "pos") ->
 
     The sorted frame is checkpointed once so that row numbers and partition
     offsets are computed from the same materialised order, and a lost
-    executor cannot make a recomputed sort disagree with the offsets.
+    executor cannot make a recomputed sort disagree with the offsets.  Rows
+    that tie on every key of ``order`` come out in an arbitrary order.
     """
-    tagged = durable(df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id()))
+    # rows equal in every sort key are interchangeable; a unique last key lets
+    # the range partitioner split a large run of them across tasks
+    spread = F.monotonically_increasing_id()
+    ordered = df.withColumn("_tie", spread).orderBy(*order, F.col("_tie")).drop("_tie")
+    tagged = durable(ordered.withColumn("_rid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_rid"), _LOCAL_BITS)
     sizes = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
