@@ -1,17 +1,20 @@
 """A keyed count table kept current by idempotent batch merges.
 
-Plain parquet has no MERGE, so the table is kept as versions, one per merged
-batch, next to an index of the ids already counted:
-
-* ``<root>/seen/batch=<b>/`` holds the ids (and keys) first counted by batch b.
-* ``<root>/table/version=<b>/`` holds the whole keyed table after batch b.
-
-Merging batch b counts only ids that no earlier batch counted (an anti-join
-against ``seen`` of batches before b), writes those ids under ``seen`` for b,
-and writes version b as version (b-1) plus the new counts.  Every write of a
-merge replaces only batch b's own folders and reads only earlier batches, so
-merging b again, even after later batches, rewrites the same content and
-changes nothing.  Batch ids must sort in merge order (ISO dates do).
+Plain parquet has no MERGE, so the table is kept merge-on-read, next to an
+index of the ids already counted:
+
+* ``<root>/seen/batch=<b>/`` holds the ids first counted by batch b, with
+  their keys: the batch's contribution to the table.
+* ``<root>/table/version=<b>/`` is a compacted copy of the whole keyed table
+  after batch b, written every ``compact_every`` merges.
+
+Merging batch b keeps only ids that no earlier batch counted (an anti-join
+against ``seen`` of batches before b) and writes them as ``seen`` for b.  The
+current table is the newest compacted version plus the counts of the batches
+merged after it.  A merge writes only batch b's own folders and reads only
+earlier batches, so merging b again, even after later batches, rewrites the
+same content and changes nothing.  Batch ids must sort in merge order (ISO
+dates do).
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 
 
 def _subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
-    """Values of ``prefix=<value>`` sub-folders of ``path`` (empty when absent)."""
+    """Values of committed ``prefix=<value>`` sub-folders of ``path`` (empty when absent)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -39,12 +42,21 @@ def _subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
 class MergedCounts:
     """Counts per ``keys`` over distinct ``id_col`` values, merged batch by batch."""
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], id_col: str, count_col: str = "cnt"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        id_col: str,
+        count_col: str = "cnt",
+        compact_every: int = 7,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.id_col = id_col
         self.count_col = count_col
+        self.compact_every = compact_every
 
     @property
     def _seen(self) -> str:
@@ -55,28 +67,41 @@ class MergedCounts:
         return f"{self.root}/table"
 
     def batches(self) -> list[str]:
-        return _subfolders(self.spark, self._table, "version")
+        """Ids of the merged batches, in merge order."""
+        return _subfolders(self.spark, self._seen, "batch")
+
+    def _seen_of(self, batches: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*[f"{self._seen}/batch={b}" for b in batches])
 
     def merge(self, batch: str, rows: DataFrame) -> None:
         """Merge ``rows`` (``id_col`` and ``keys``) as batch ``batch``."""
         ids = rows.select(self.id_col, *self.keys).dropDuplicates([self.id_col])
-        earlier_seen = [b for b in _subfolders(self.spark, self._seen, "batch") if b < batch]
-        if earlier_seen:
-            prior = self.spark.read.parquet(*[f"{self._seen}/batch={b}" for b in earlier_seen]).select(self.id_col)
-            ids = ids.join(prior, self.id_col, "left_anti")
-        seen_path = f"{self._seen}/batch={batch}"
-        ids.write.mode("overwrite").parquet(seen_path)
-        fresh = self.spark.read.parquet(seen_path)
-        delta = fresh.groupBy(*self.keys).agg(F.count(F.lit(1)).alias(self.count_col))
         earlier = [b for b in self.batches() if b < batch]
         if earlier:
-            base = self.spark.read.parquet(f"{self._table}/version={earlier[-1]}")
-            delta = base.unionByName(delta).groupBy(*self.keys).agg(F.sum(self.count_col).alias(self.count_col))
-        delta.write.mode("overwrite").parquet(f"{self._table}/version={batch}")
+            ids = ids.join(self._seen_of(earlier).select(self.id_col), self.id_col, "left_anti")
+        ids.write.mode("overwrite").parquet(f"{self._seen}/batch={batch}")
+        merged = earlier + [batch]
+        if len(merged) % self.compact_every == 0:
+            self._table_upto(merged).write.mode("overwrite").parquet(f"{self._table}/version={batch}")
+
+    def _table_upto(self, merged: list[str]) -> DataFrame:
+        """The keyed table after the batches ``merged`` (sorted, all merged)."""
+        versions = [v for v in _subfolders(self.spark, self._table, "version") if v <= merged[-1]]
+        base = versions[-1] if versions else None
+        later = [b for b in merged if base is None or b > base]
+        parts = []
+        if later:
+            parts.append(self._seen_of(later).groupBy(*self.keys).agg(F.count(F.lit(1)).alias(self.count_col)))
+        if base is not None:
+            parts.append(self.spark.read.parquet(f"{self._table}/version={base}").select(*self.keys, self.count_col))
+        table = parts[0]
+        for extra in parts[1:]:
+            table = table.unionByName(extra)
+        return table.groupBy(*self.keys).agg(F.sum(self.count_col).cast("long").alias(self.count_col))
 
     def current(self) -> DataFrame:
         """The table after the latest merged batch."""
-        versions = self.batches()
-        if not versions:
+        merged = self.batches()
+        if not merged:
             raise ValueError("no batch has been merged yet")
-        return self.spark.read.parquet(f"{self._table}/version={versions[-1]}")
+        return self._table_upto(merged)

@@ -22,10 +22,11 @@ from lumenlog.sources.tables import read_table
 def merge_daily(spark: SparkSession, rows: DataFrame, table: MergedCounts, staging: str) -> DataFrame:
     """Stage ``rows`` (with a ``batch`` day column) by day, merge every day in order, return the table."""
     rows.write.mode("overwrite").partitionBy("batch").parquet(staging)
-    days = [r[0] for r in spark.read.parquet(staging).select("batch").distinct().orderBy("batch").collect()]
+    staged = spark.read.schema(rows.schema).parquet(staging)
+    # the day list is one row per day of the span, read from the folder names
+    days = [r[0] for r in staged.select("batch").distinct().orderBy("batch").collect()]
     for day in days:
-        batch_rows = spark.read.parquet(staging).where(F.col("batch") == F.lit(day)).drop("batch")
-        table.merge(str(day), batch_rows)
+        table.merge(str(day), staged.where(F.col("batch") == F.lit(day)).drop("batch"))
     return table.current()
 
 
