@@ -176,7 +176,8 @@ def referer_edges(access_lines: DataFrame) -> DataFrame:
     f = split_fields(F.col("line"), "|")
     lines = access_lines.select("seq_no", F.size(f).alias("_n"), F.get(f, 2).alias("host"), F.get(f, 5).alias("ref"))
     lines = lines.where(F.col("_n") >= 6).dropDuplicates(["seq_no"])
-    after = F.substring_index(F.col("ref"), "://", -1)
+    # the referer host is the text after the first '://' up to the next '/'
+    after = F.get(F.split(F.col("ref"), "://", 2), 1)
     src = F.substring_index(after, "/", 1)
     edges = lines.where(F.col("ref").contains("://")).select(src.alias("src"), F.col("host").alias("dst"))
     return edges.where(F.col("src") != F.col("dst")).distinct()

@@ -172,3 +172,19 @@ def test_curate_rerun_replaces(spark, sf, tmp_out):
     assert first == second
     q = spark.read.parquet(f"{tmp_out}/quarantine")
     assert set(r.reason for r in q.select("reason").distinct().collect()) <= {"no_ip_field", "bad_ip", "no_time"}
+
+
+def test_referer_edges_take_host_after_first_scheme(spark):
+    # made-up log lines: time|ip|host|path|agent|referer
+    lines = [
+        (1, "t|1.1.1.1|a.org|/p|ua|http://b.org/x?u=http://c.org/y"),
+        (2, "t|1.1.1.1|a.org|/p|ua|https://b.org"),
+        (3, "t|1.1.1.1|b.org|/p|ua|http://b.org/self"),
+        (4, "t|1.1.1.1|c.org|/p|ua|-"),
+        (5, "t|1.1.1.1|c.org|/p|ua"),
+        (6, "t|1.1.1.1|d.org|/p|ua|ftp://B.org:21/z"),
+        (6, "t|1.1.1.1|d.org|/p|ua|ftp://B.org:21/z"),
+    ]
+    df = spark.createDataFrame(lines, "seq_no long, line string")
+    got = sorted(tuple(r) for r in A.referer_edges(df).collect())
+    assert got == [("B.org:21", "d.org"), ("b.org", "a.org")]
