@@ -33,8 +33,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     df = spark.read.parquet(table_path(data_dir, name))
     if name in WIDE_TABLES:
-        slots = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < slots and _estimated_bytes(df) >= SPREAD_MIN_BYTES:
+        try:
+            slots = spark.sparkContext.defaultParallelism
+            narrow = df.rdd.getNumPartitions() < slots
+        except Exception:
+            return df
+        if narrow and _estimated_bytes(df) >= SPREAD_MIN_BYTES:
             df = df.repartition(slots)
     return df
 
