@@ -54,6 +54,8 @@ def distinct_lines(parsed: DataFrame, *cols: str) -> DataFrame:
 def accepted_lines(access_lines: DataFrame, *cols: str) -> DataFrame:
     """Distinct lines whose IP converts, with ``seq_no``, ``ip_num`` and ``cols``."""
     raw = [c for c in cols if c in access_lines.columns and c not in ACCESS_FIELDS]
-    parsed = parse_access(access_lines, *raw).where(F.col("reason").isNull())
     wanted = ["ip_num"] + [c for c in cols if c != "ip_num"]
-    return distinct_lines(parsed, *wanted)
+    # de-duplicate before filtering: a filter on parsed columns would be pushed
+    # below the parsing projection and parse every line a second time
+    unique = distinct_lines(parse_access(access_lines, *raw), *wanted, "reason")
+    return unique.where(F.col("reason").isNull()).drop("reason")

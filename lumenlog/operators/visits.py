@@ -22,8 +22,10 @@ def parse_visits(visit_log: DataFrame, *keep: str) -> DataFrame:
 
 def distinct_visits(visit_log: DataFrame, *keep: str) -> DataFrame:
     """One row per distinct ``visit_id`` with a well-formed URL."""
-    parsed = parse_visits(visit_log, *keep).where(F.col("ok")).drop("ok")
-    return parsed.dropDuplicates(["visit_id"])
+    # de-duplicate before filtering: a filter on the parsed flag would be pushed
+    # below the parsing projection and split every URL a second time
+    unique = parse_visits(visit_log, *keep).dropDuplicates(["visit_id"])
+    return unique.where(F.col("ok")).drop("ok")
 
 
 def subject_teacher_counts(visits: DataFrame) -> DataFrame:

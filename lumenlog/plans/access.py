@@ -221,10 +221,12 @@ def curate_frames(access_lines: DataFrame, ip_rules: DataFrame) -> tuple[DataFra
     reason = F.coalesce(F.col("reason"), F.when(F.col("event_time").isNull(), F.lit("no_time")))
     parsed = parsed.withColumn("reason", reason)
     keep = ["ip_num", "event_time", "ip", "host", "path", "agent", "referer"]
-    good = distinct_lines(parsed.where(F.col("reason").isNull()), *keep)
+    # de-duplicate first, then split good from bad, so each line is parsed once
+    unique = distinct_lines(parsed, *keep, "line", "reason")
+    good = unique.where(F.col("reason").isNull()).select("seq_no", *keep)
     rules, plan = valid_rules(ip_rules)
     curated = lookup(good, rules, plan).withColumn("day", utc_day("event_time"))
-    quarantine = distinct_lines(parsed.where(F.col("reason").isNotNull()), "line", "reason")
+    quarantine = unique.where(F.col("reason").isNotNull()).select("seq_no", "line", "reason")
     return curated.select(*CURATED_COLUMNS), quarantine
 
 
