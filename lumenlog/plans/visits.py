@@ -268,3 +268,30 @@ def forecast_next_day(daily: DataFrame, level_days: int = 7, trend_days: int = 1
 def subject_visit_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast of next-day distinct visits per subject from the daily history."""
     return forecast_next_day(daily_subject_visits(_visits(spark, data_dir, "visited_at")))
+
+
+# ---------------------------------------------------------------- spread over subjects
+
+
+def teacher_subject_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per teacher: how many subjects list them, their main subject and its share.
+
+    A teacher visited under several subject hosts (or under case variants of
+    one subject) shows ``subjects > 1`` and a ``top_share`` below 1.  The main
+    subject is the one with most visits, ties going to the smaller subject in
+    code-point order.  One aggregation over the (subject, teacher) counts,
+    combined on the map side.
+    """
+    counts = subject_teacher_counts(_visits(spark, data_dir))
+    top = F.min_by(F.struct("subject", "cnt"), F.struct(F.negative("cnt"), F.col("subject")))
+    spread = counts.groupBy("teacher").agg(
+        F.count(F.lit(1)).alias("subjects"), F.sum("cnt").alias("visits"), top.alias("_top")
+    )
+    return spread.select(
+        "teacher",
+        "subjects",
+        "visits",
+        F.col("_top.subject").alias("top_subject"),
+        F.col("_top.cnt").alias("top_subject_visits"),
+        (F.col("_top.cnt") / F.col("visits")).alias("top_share"),
+    )

@@ -136,3 +136,17 @@ SELECT day, subject, teacher, cnt, pos FROM r WHERE pos <= 3
 SUBJECT_PARTITIONED_COUNTS_SQL = SUBJECT_TEACHER_COUNTS_SQL
 
 VISIT_LOG_DEDUP_SQL = "SELECT DISTINCT ON (visit_id) visit_id, visited_at, received_at, url FROM visit_log"
+
+TEACHER_SUBJECT_SPREAD_SQL = (
+    _VISITS
+    + """
+, ranked AS (
+    SELECT subject, teacher, cnt, row_number() OVER (PARTITION BY teacher ORDER BY cnt DESC, subject) AS r FROM st
+), totals AS (
+    SELECT teacher, count(*) AS subjects, sum(cnt) AS visits FROM st GROUP BY teacher
+)
+SELECT t.teacher, t.subjects, CAST(t.visits AS BIGINT) AS visits, r.subject AS top_subject,
+       r.cnt AS top_subject_visits, r.cnt / t.visits AS top_share
+FROM totals t JOIN ranked r ON r.teacher = t.teacher AND r.r = 1
+"""
+)

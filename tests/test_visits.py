@@ -27,6 +27,7 @@ EXACT = [
     (V.daily_top3_teachers_per_subject, Q.DAILY_TOP3_TEACHERS_PER_SUBJECT_SQL, None),
     (V.subject_partitioned_counts, Q.SUBJECT_PARTITIONED_COUNTS_SQL, None),
     (V.visit_log_dedup, Q.VISIT_LOG_DEDUP_SQL, None),
+    (V.teacher_subject_spread, Q.TEACHER_SUBJECT_SPREAD_SQL, None),
 ]
 
 
