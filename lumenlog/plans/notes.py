@@ -14,7 +14,7 @@ from lumenlog.operators.ranking import top_n_per_group, with_positions
 from lumenlog.operators.words import explode_words as explode_words_op
 from lumenlog.operators.words import heavy_hitters, word_counts, words_only
 from lumenlog.session import scratch_path
-from lumenlog.sources.files import write_lines
+from lumenlog.sources.files import read_lines, write_lines
 from lumenlog.sources.tables import read_table
 
 WORD_COUNT_VIEW = "v_wc"
@@ -59,7 +59,7 @@ def word_count_text_output(spark: SparkSession, data_dir: str, out_path: str | N
     text = F.concat(F.lit("("), F.col("word"), F.lit(","), F.col("counts").cast("string"), F.lit(")"))
     ordered = counts.orderBy(*by_frequency()).select(text.alias("value"))
     write_lines(ordered, "value", path)
-    return spark.read.option("lineSep", "\n").text(path)
+    return read_lines(spark, path)
 
 
 def explode_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,7 +107,17 @@ def age_only() -> list:
     return [F.asc("age"), F.asc("name"), F.asc("fv")]
 
 
-SORT_RULES = {"score_then_age": score_then_age, "age_only": age_only}
+def derived_key() -> list:
+    """The score-then-age order written as one computed key ``(-fv, age)``.
+
+    Sorting by a struct compares its fields in order; the score is widened
+    before negation so no value overflows.  Same order as ``score_then_age``.
+    """
+    return [F.asc(F.struct(F.negative(F.col("fv").cast("long")), F.col("age"))), F.asc("name")]
+
+
+SORT_RULES = {"score_then_age": score_then_age, "age_only": age_only, "derived_key": derived_key}
+DEFAULT_RULES = ["score_then_age", "age_only"]
 
 
 def score_sort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +129,7 @@ def score_sort_by_rule(spark: SparkSession, data_dir: str, rules: list[str] | No
     """Score rows under each named ordering rule, with positions within the rule."""
     rows = scores(spark, data_dir)
     out = None
-    for name in rules or list(SORT_RULES):
+    for name in rules or DEFAULT_RULES:
         ranked = with_positions(rows, SORT_RULES[name]()).select(F.lit(name).alias("rule"), "name", "age", "fv", "pos")
         out = ranked if out is None else out.unionByName(ranked)
     return out

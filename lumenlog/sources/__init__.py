@@ -5,13 +5,14 @@
 * ``jdbc`` - parallel id-range reads and appends through Spark's JDBC source.
 """
 
-from lumenlog.sources.files import read_partitioned, write_lines, write_partitioned
+from lumenlog.sources.files import read_lines, read_partitioned, write_lines, write_partitioned
 from lumenlog.sources.jdbc import append_table, read_id_range, read_table
 from lumenlog.sources.tables import read_table as read_parquet_table
 
 __all__ = [
     "append_table",
     "read_id_range",
+    "read_lines",
     "read_parquet_table",
     "read_partitioned",
     "read_table",

@@ -6,6 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files as one row per line (column ``value``).
+
+    Lines are separated by ``\n`` only, so a carriage return inside a line
+    stays part of it.
+    """
+    return spark.read.option("lineSep", "\n").text(path)
+
+
 def write_lines(df: DataFrame, column: str, path: str) -> None:
     """Write one text line per row of ``column`` into the folder ``path``.
 

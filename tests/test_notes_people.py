@@ -103,3 +103,20 @@ def test_words_only_counts_empty_words(spark):
     df = spark.createDataFrame([("a  b",), ("",), ("   ",), (" x",)], "line string")
     got = sorted(r.word for r in words_only(df).collect())
     assert got == ["", "", "", "a", "b", "x"]
+
+
+def test_derived_key_rule_orders_like_score_then_age(spark, sf):
+    both = P.score_sort_by_rule(spark, sf, rules=["score_then_age", "derived_key"]).collect()
+    a = [(r.name, r.age, r.fv) for r in sorted((r for r in both if r.rule == "score_then_age"), key=lambda r: r.pos)]
+    b = [(r.name, r.age, r.fv) for r in sorted((r for r in both if r.rule == "derived_key"), key=lambda r: r.pos)]
+    assert a == b
+
+
+def test_text_lines_round_trip(spark, tmp_out):
+    from lumenlog.sources.files import read_lines, write_lines
+
+    # made-up lines, including a carriage return, an empty line and a comma
+    lines = ["(a,,3)", "x\ry", "", "plain"]
+    df = spark.createDataFrame([(x,) for x in lines], "value string")
+    write_lines(df, "value", tmp_out + "/t")
+    assert sorted(r.value for r in read_lines(spark, tmp_out + "/t").collect()) == sorted(lines)
