@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumenlog.functions.fields import field, split_fields
+from lumenlog.operators.ranking import with_running_sum
 from lumenlog.session import durable
 
 UNKNOWN = "未知"  # label for an address no rule contains ("unknown")
@@ -172,9 +173,8 @@ def merge_adjacent(rules: DataFrame) -> DataFrame:
     """Merge runs of touching rules (next start = previous end + 1) with the same label.
 
     A rule opens a run unless the rule ending just before it has the same
-    province; the run number is then a running count of openings in start
-    order.  The running count is one ordered pass over the rule table, which
-    is a bounded dimension table, not event data.
+    province (an equi-join on ``end + 1 = start``); the run number is then a
+    running count of openings in start order, computed across partitions.
     """
     prev = rules.select(
         (F.col("end_num") + F.lit(1)).alias("_next"), F.col("province").alias("_pprov")
@@ -182,8 +182,7 @@ def merge_adjacent(rules: DataFrame) -> DataFrame:
     marked = rules.join(
         prev, (F.col("start_num") == F.col("_next")) & (F.col("province") == F.col("_pprov")), "left"
     ).withColumn("_opens", F.when(F.col("_next").isNull(), 1).otherwise(0))
-    w = Window.orderBy("start_num").rowsBetween(Window.unboundedPreceding, 0)
-    runs = marked.withColumn("_run", F.sum("_opens").over(w))
+    runs = with_running_sum(marked, [F.col("start_num")], "_opens", "_run")
     return runs.groupBy("_run").agg(
         F.min("start_num").alias("start_num"),
         F.max("end_num").alias("end_num"),

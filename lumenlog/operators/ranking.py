@@ -76,6 +76,28 @@ def with_positions(df: DataFrame, order: Sequence[Column], pos: str = "pos") ->
     return joined.select(*out_cols).sortWithinPartitions(pos)
 
 
+def with_running_sum(df: DataFrame, order: Sequence[Column], value: str, out: str) -> DataFrame:
+    """Add the running sum of ``value`` in ``order`` (inclusive) to every row.
+
+    Same technique as ``with_positions``: sort once across partitions and
+    checkpoint, sum within each partition, and add the totals of all earlier
+    partitions from a broadcast table with one row per partition.
+    """
+    spread = F.monotonically_increasing_id()
+    ordered = df.withColumn("_tie", spread).orderBy(*order, F.col("_tie")).drop("_tie")
+    tagged = durable(ordered.withColumn("_rid", F.monotonically_increasing_id()))
+    tagged = tagged.withColumn("_part", F.shiftright(F.col("_rid"), _LOCAL_BITS))
+    local = F.sum(value).over(
+        Window.partitionBy("_part").orderBy("_rid").rowsBetween(Window.unboundedPreceding, 0)
+    )
+    totals = tagged.groupBy("_part").agg(F.sum(value).alias("_total"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # one row per partition: bounded by the partition count, safe to broadcast
+    offsets = totals.select(F.col("_part").alias("_p"), F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
+    summed = tagged.withColumn("_local", local).join(F.broadcast(offsets), F.col("_part") == F.col("_p"))
+    return summed.select(*df.columns, (F.col("_offset") + F.col("_local")).alias(out))
+
+
 def ordered_list_per_group(
     df: DataFrame, group: str, sort_fields: Sequence[Column], value_fields: Sequence[str], out: str
 ) -> DataFrame:

@@ -49,3 +49,22 @@ def test_skewed_identical_rows_spread_over_partitions(spark):
     assert max(sizes) < 0.5 * sum(sizes)
     assert [r.pos for r in rows] == list(range(1, 30001))
     assert [r.v for r in rows] == sorted((r.v for r in rows), reverse=True)
+
+
+def test_running_sum_matches_python(spark):
+    from lumenlog.operators.ranking import with_running_sum
+
+    # made-up values with repeated sort keys spread over several partitions
+    rows = [(i, (i * 37) % 11, (i * 7) % 3) for i in range(2000)]
+    df = spark.createDataFrame(rows, "id long, k long, v long").repartition(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r.id: r.run for r in with_running_sum(df, [F.col("k"), F.col("id")], "v", "run").collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    total = 0
+    want = {}
+    for i, k, v in sorted(rows, key=lambda r: (r[1], r[0])):
+        total += v
+        want[i] = total
+    assert got == want
