@@ -28,11 +28,11 @@ def distinct_visits(visit_log: DataFrame, *keep: str) -> DataFrame:
     return unique.where(F.col("ok")).drop("ok")
 
 
-def subject_teacher_counts(visits: DataFrame) -> DataFrame:
+def count_by_subject_teacher(visits: DataFrame) -> DataFrame:
     """Visits per (subject, teacher)."""
     return visits.groupBy("subject", "teacher").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def teacher_counts(visits: DataFrame) -> DataFrame:
+def count_by_teacher(visits: DataFrame) -> DataFrame:
     """Visits per teacher over all subjects."""
     return visits.groupBy("teacher").agg(F.count(F.lit(1)).alias("cnt"))

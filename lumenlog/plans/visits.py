@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from lumenlog.functions.fields import field, last_field, split_fields
 from lumenlog.functions.timeutil import utc_day
 from lumenlog.operators.ranking import ordered_list_per_group, top_k, top_n_per_group, with_positions
-from lumenlog.operators.visits import distinct_visits, parse_visits, subject_teacher_counts, teacher_counts
+from lumenlog.operators.visits import count_by_subject_teacher, count_by_teacher, distinct_visits, parse_visits
 from lumenlog.session import scratch_path
 from lumenlog.sources.files import read_partitioned, write_partitioned
 from lumenlog.sources.tables import read_table
@@ -70,22 +70,22 @@ def distinct_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def teacher_visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits per teacher across all subjects, unordered."""
-    return teacher_counts(_visits(spark, data_dir))
+    return count_by_teacher(_visits(spark, data_dir))
 
 
-def subject_teacher_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def subject_teacher_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits per (subject, teacher), unordered."""
-    return subject_teacher_counts(_visits(spark, data_dir))
+    return count_by_subject_teacher(_visits(spark, data_dir))
 
 
 def one_subject_counts(spark: SparkSession, data_dir: str, subject: str = "bigdata") -> DataFrame:
     """Teacher counts of one subject, matched exactly; the filter runs before any shuffle."""
-    return subject_teacher_counts(_visits(spark, data_dir, subjects=[subject]))
+    return count_by_subject_teacher(_visits(spark, data_dir, subjects=[subject]))
 
 
 def subject_teacher_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (teacher, cnt) of a subject in one list, most visited first, never cut."""
-    counts = subject_teacher_counts(_visits(spark, data_dir))
+    counts = count_by_subject_teacher(_visits(spark, data_dir))
     lists = ordered_list_per_group(counts, "subject", [F.negative("cnt"), F.col("teacher")], ["teacher", "cnt"], "teachers")
     return lists.withColumn("n_teachers", F.size("teachers").cast("long"))
 
@@ -112,22 +112,22 @@ def subject_daily_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def favorite_teacher(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single most visited teacher (no rows for an input without visits)."""
-    return top_k(teacher_counts(_visits(spark, data_dir)), by_count(), 1).select("teacher", "cnt")
+    return top_k(count_by_teacher(_visits(spark, data_dir)), by_count(), 1).select("teacher", "cnt")
 
 
 def top_k_teachers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The first k teachers of the overall ranking, with positions."""
-    return top_k(teacher_counts(_visits(spark, data_dir)), by_count(), k)
+    return top_k(count_by_teacher(_visits(spark, data_dir)), by_count(), k)
 
 
 def teacher_visit_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every teacher with its 1-based position, delivered in position order."""
-    return with_positions(teacher_counts(_visits(spark, data_dir)), by_count())
+    return with_positions(count_by_teacher(_visits(spark, data_dir)), by_count())
 
 
 def top3_teachers_per_subject(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """The n most visited teachers of every subject."""
-    counts = subject_teacher_counts(_visits(spark, data_dir))
+    counts = count_by_subject_teacher(_visits(spark, data_dir))
     return top_n_per_group(counts, ["subject"], by_count(), n).select("subject", "teacher", "cnt", "pos")
 
 
@@ -136,7 +136,7 @@ def top3_teachers_listed_subjects(
 ) -> DataFrame:
     """Top n teachers for a fixed subject list; other subjects are filtered out first."""
     chosen = list(subjects or LISTED_SUBJECTS)
-    counts = subject_teacher_counts(_visits(spark, data_dir, subjects=chosen))
+    counts = count_by_subject_teacher(_visits(spark, data_dir, subjects=chosen))
     return top_n_per_group(counts, ["subject"], by_count(), n).select("subject", "teacher", "cnt", "pos")
 
 
@@ -168,7 +168,7 @@ def approx_distinct_teachers_per_subject(spark: SparkSession, data_dir: str, rsd
 
 def approx_teacher_visit_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Median and 90th percentile of per-teacher visit counts in each subject (rank error 1/accuracy)."""
-    counts = subject_teacher_counts(_visits(spark, data_dir))
+    counts = count_by_subject_teacher(_visits(spark, data_dir))
     q = F.percentile_approx("cnt", [0.5, 0.9], accuracy)
     agg = counts.groupBy("subject").agg(F.count(F.lit(1)).alias("teachers"), q.alias("_q"))
     return agg.select(
@@ -195,7 +195,7 @@ def subject_partitioned_counts(spark: SparkSession, data_dir: str, out_path: str
     kept in the files, so subjects that a path cannot carry read back exactly.
     """
     path = out_path or scratch_path(spark, "subject-counts")
-    counts = subject_teacher_counts(_visits(spark, data_dir))
+    counts = count_by_subject_teacher(_visits(spark, data_dir))
     write_partitioned(counts, "subject", path, dir_column="subject_dir")
     return read_partitioned(spark, path, _COUNT_SCHEMA).select("subject", "teacher", "cnt")
 
@@ -282,7 +282,7 @@ def teacher_subject_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     code-point order.  One aggregation over the (subject, teacher) counts,
     combined on the map side.
     """
-    counts = subject_teacher_counts(_visits(spark, data_dir))
+    counts = count_by_subject_teacher(_visits(spark, data_dir))
     top = F.min_by(F.struct("subject", "cnt"), F.struct(F.negative("cnt"), F.col("subject")))
     spread = counts.groupBy("teacher").agg(
         F.count(F.lit(1)).alias("subjects"), F.sum("cnt").alias("visits"), top.alias("_top")

@@ -13,7 +13,7 @@ EXACT = [
     (V.url_host_and_last_field, Q.URL_HOST_AND_LAST_FIELD_SQL, None),
     (V.distinct_subjects, Q.DISTINCT_SUBJECTS_SQL, None),
     (V.teacher_visit_counts, Q.TEACHER_VISIT_COUNTS_SQL, None),
-    (V.subject_teacher_counts_job, Q.SUBJECT_TEACHER_COUNTS_SQL, None),
+    (V.subject_teacher_counts, Q.SUBJECT_TEACHER_COUNTS_SQL, None),
     (V.one_subject_counts, Q.ONE_SUBJECT_COUNTS_SQL, None),
     (V.subject_teacher_lists, Q.SUBJECT_TEACHER_LISTS_SQL, None),
     (V.subject_visit_share, Q.SUBJECT_VISIT_SHARE_SQL, None),
