@@ -30,7 +30,9 @@ UNKNOWN = "未知"  # label for an address no rule contains ("unknown")
 
 _DIGITS = r"^[0-9]+\z"
 _SHIFTS = [8, 12, 16, 20, 24, 28, 32, 40, 48, 56, 62]
-BROADCAST_MAX_ROWS = 2_000_000
+# about 50 bytes per exploded row, so at most ~50 MB is sent to each executor;
+# a whole IPv4 rule set at 16-bit buckets explodes to rules + 65,536 rows
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def parse_rule_lines(ip_rules: DataFrame) -> DataFrame:
