@@ -41,6 +41,7 @@ def test_matches_duckdb(spark, request, which, job, sql):
 
 
 def test_ip_fold_edge_cases(spark):
+    # made-up addresses, several deliberately malformed
     cases = {
         "0.0.0.0": 0,
         "255.255.255.255": 4294967295,
@@ -72,6 +73,7 @@ def test_compact_time(spark):
 
 
 def _rules(spark, triples):
+    # made-up rule lines with the start, end and province in fields 3, 4 and 7
     lines = [f"a|b|{s}|{e}|c|d|{p}|x" for s, e, p in triples]
     return spark.createDataFrame([(x,) for x in lines], "line string")
 

@@ -45,6 +45,7 @@ def test_word_count_sql_order_and_equality(spark, sf):
 
 
 def test_teacher_record_cases(spark):
+    # made-up records, several deliberately malformed
     lines = ['1,"a",30,99', "2,,29,9", "3,c,28,98,extra", "4,d,28", "5,e,x,1", "6,f, 7,98.5", "", "7,g,30,n/a", "x,h,1,1"]
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     got = {r.line: (r.reason, r.id, r.name, r.age, r.fv) for r in parse_delimited(df, ",", P.TEACHER_SCHEMA, keep_line=True).collect()}
@@ -60,6 +61,7 @@ def test_teacher_record_cases(spark):
 
 
 def test_score_record_cases(spark):
+    # made-up records, several deliberately malformed
     lines = ["ann 30 99", "ann 30 99 vip", "ann  30 99", "ann 30", "ann 30 99  ", "bob\t30 99", "cy 30 99999999999", "dee 30 -5"]
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     got = {r.line: r.reason for r in parse_delimited(df, " ", P.SCORE_SCHEMA, trim_numbers=False, keep_line=True).collect()}
@@ -67,6 +69,7 @@ def test_score_record_cases(spark):
 
 
 def test_four_people_under_both_rules(spark, tmp_path):
+    # made-up people for the test
     lines = ["laoduan 30 99", "laozhao 29 9999", "laozhang 28 98", "laoyang 28 99"]
     spark.createDataFrame([(x,) for x in lines], "line string").write.parquet(str(tmp_path / "score_lines.parquet"))
     by_score = [r.name for r in P.score_sort(spark, str(tmp_path)).collect()]

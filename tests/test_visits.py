@@ -46,6 +46,7 @@ def test_split_edge_cases(spark):
 
 
 def test_url_edge_cases(spark):
+    # made-up URLs, several deliberately malformed
     urls = ["http://a.x.org/t/", "http://Php.x.org/t?q=1", "http://a.x.org", "plain", "http://", "", "http://x:8080/c/t"]
     df = spark.createDataFrame([(u,) for u in urls], "url string")
     s, t, ok = url_subject_teacher(F.col("url"))
