@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+def committed_subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Values of committed ``prefix=<value>`` sub-folders of ``path`` (empty when absent)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -68,7 +68,7 @@ class MergedCounts:
 
     def batches(self) -> list[str]:
         """Ids of the merged batches, in merge order."""
-        return _subfolders(self.spark, self._seen, "batch")
+        return committed_subfolders(self.spark, self._seen, "batch")
 
     def _seen_of(self, batches: list[str]) -> DataFrame:
         return self.spark.read.parquet(*[f"{self._seen}/batch={b}" for b in batches])
@@ -86,7 +86,7 @@ class MergedCounts:
 
     def _table_upto(self, merged: list[str]) -> DataFrame:
         """The keyed table after the batches ``merged`` (sorted, all merged)."""
-        versions = [v for v in _subfolders(self.spark, self._table, "version") if v <= merged[-1]]
+        versions = [v for v in committed_subfolders(self.spark, self._table, "version") if v <= merged[-1]]
         base = versions[-1] if versions else None
         later = [b for b in merged if base is None or b > base]
         parts = []

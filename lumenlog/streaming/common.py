@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lumenlog.operators.upsert import _subfolders
+from lumenlog.operators.upsert import committed_subfolders
 
 
 def stream_table(spark: SparkSession, source_dir: str, schema: str, files_per_trigger: int = 4) -> DataFrame:
@@ -27,7 +27,7 @@ def snapshot_writer(path: str, finish: Callable[[DataFrame], DataFrame] | None =
 
 def latest_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The newest committed snapshot, or an empty frame before the first one."""
-    epochs = _subfolders(spark, path, "epoch")
+    epochs = committed_subfolders(spark, path, "epoch")
     if not epochs:
         return spark.createDataFrame([], schema)
     return spark.read.parquet(f"{path}/epoch={epochs[-1]}")
