@@ -98,6 +98,29 @@ def with_running_sum(df: DataFrame, order: Sequence[Column], value: str, out: st
     return summed.select(*df.columns, (F.col("_offset") + F.col("_local")).alias(out))
 
 
+def with_previous(df: DataFrame, order: Sequence[Column], value: str, out: str) -> DataFrame:
+    """Add ``value`` of the previous row in ``order`` (null for the first row).
+
+    Sorted once across partitions and checkpointed; inside a partition the
+    previous row is a ``lag``, and the first row of a partition takes the last
+    value of the nearest earlier non-empty partition from a broadcast table
+    with one row per partition.
+    """
+    spread = F.monotonically_increasing_id()
+    ordered = df.withColumn("_tie", spread).orderBy(*order, F.col("_tie")).drop("_tie")
+    tagged = durable(ordered.withColumn("_rid", F.monotonically_increasing_id()))
+    tagged = tagged.withColumn("_part", F.shiftright(F.col("_rid"), _LOCAL_BITS))
+    inside = F.lag(value).over(Window.partitionBy("_part").orderBy("_rid"))
+    lasts = tagged.groupBy("_part").agg(F.max_by(value, "_rid").alias("_last"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # one row per partition: the last value of the nearest earlier partition
+    carry = lasts.select(F.col("_part").alias("_p"), F.last("_last").over(before).alias("_carry"))
+    first_in_part = F.col("_rid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)) == F.lit(0)
+    joined = tagged.withColumn("_inside", inside).join(F.broadcast(carry), F.col("_part") == F.col("_p"))
+    prev = F.when(first_in_part, F.col("_carry")).otherwise(F.col("_inside"))
+    return joined.select(*df.columns, prev.alias(out))
+
+
 def ordered_list_per_group(
     df: DataFrame, group: str, sort_fields: Sequence[Column], value_fields: Sequence[str], out: str
 ) -> DataFrame:

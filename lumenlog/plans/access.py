@@ -18,7 +18,7 @@ from lumenlog.functions.timeutil import utc_day, utc_hour
 from lumenlog.operators.access import accepted_lines, distinct_lines, parse_access
 from lumenlog.operators.linkrank import pagerank
 from lumenlog.operators.ranges import UNKNOWN, lookup, merge_adjacent, rejected_rules, valid_rules
-from lumenlog.operators.ranking import count_by, top_n_per_group
+from lumenlog.operators.ranking import count_by, top_n_per_group, with_previous
 from lumenlog.operators.sessions import sessionize
 from lumenlog.session import scratch_path
 from lumenlog.sources.tables import read_table
@@ -249,3 +249,29 @@ def access_log_curate(spark: SparkSession, data_dir: str, out_path: str | None =
     write_curated(curated, f"{root}/table")
     quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
     return spark.read.schema(CURATED_SCHEMA).parquet(f"{root}/table").select(*CURATED_COLUMNS)
+
+
+IPV4_LAST = 4294967295  # 255.255.255.255 as a number
+
+
+def ip_rules_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Address ranges of the IPv4 space that no valid rule covers.
+
+    These are the ranges whose hits are labelled '未知' ("unknown").  One row
+    per maximal uncovered range: ``start_num, end_num`` (closed) and ``size``.
+    Each rule is paired with the end of the rule before it in start order,
+    computed across partitions; the range after the last rule is added from
+    one aggregate.
+    """
+    rules, _ = valid_rules(read_table(spark, data_dir, "ip_rules"))
+    paired = with_previous(rules.select("start_num", "end_num"), [F.col("start_num")], "end_num", "prev_end")
+    gap_start = F.coalesce(F.col("prev_end") + F.lit(1), F.lit(0))
+    inner = paired.where(F.col("start_num") > gap_start).select(
+        gap_start.alias("start_num"), (F.col("start_num") - F.lit(1)).alias("end_num")
+    )
+    last = rules.agg(F.max("end_num").alias("_max")).select(
+        F.coalesce(F.col("_max") + F.lit(1), F.lit(0)).alias("start_num"), F.lit(IPV4_LAST).cast("long").alias("end_num")
+    )
+    tail = last.where(F.col("start_num") <= F.col("end_num"))
+    gaps = inner.unionByName(tail)
+    return gaps.select("start_num", "end_num", (F.col("end_num") - F.col("start_num") + F.lit(1)).alias("size"))

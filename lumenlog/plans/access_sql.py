@@ -183,3 +183,17 @@ SELECT province, CAST(event_time AS DATE) AS day, count(*) AS hits
 FROM located WHERE event_time IS NOT NULL GROUP BY ALL
 """
 )
+
+IP_RULES_GAPS_SQL = (
+    "WITH "
+    + RULES_CTE.strip()
+    + """,
+paired AS (SELECT s, e, lag(e) OVER (ORDER BY s) AS prev_e FROM valid),
+gaps AS (
+    SELECT coalesce(prev_e + 1, 0) AS start_num, s - 1 AS end_num FROM paired WHERE s > coalesce(prev_e + 1, 0)
+    UNION ALL
+    SELECT coalesce(max(e) + 1, 0), 4294967295 FROM valid HAVING coalesce(max(e) + 1, 0) <= 4294967295
+)
+SELECT start_num, end_num, end_num - start_num + 1 AS size FROM gaps
+"""
+)

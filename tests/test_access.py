@@ -30,6 +30,7 @@ EXACT = [
     (A.province_hourly_hits, Q.PROVINCE_HOURLY_HITS_SQL),
     (A.ip_sessions, Q.IP_SESSIONS_SQL),
     (A.access_log_curate, Q.ACCESS_LOG_CURATE_SQL),
+    (A.ip_rules_gaps, Q.IP_RULES_GAPS_SQL),
 ]
 
 
@@ -190,3 +191,11 @@ def test_referer_edges_take_host_after_first_scheme(spark):
     df = spark.createDataFrame(lines, "seq_no long, line string")
     got = sorted(tuple(r) for r in A.referer_edges(df).collect())
     assert got == [("B.org:21", "d.org"), ("b.org", "a.org")]
+
+
+def test_gaps_of_small_rule_set(spark, tmp_path):
+    # made-up rule lines: two touching ranges and one after a gap
+    lines = [f"a|b|{s}|{e}|c|d|{p}" for s, e, p in [(10, 20, "A"), (21, 30, "B"), (40, 50, "C")]]
+    spark.createDataFrame([(x,) for x in lines], "line string").write.parquet(str(tmp_path / "ip_rules.parquet"))
+    got = sorted(tuple(r) for r in A.ip_rules_gaps(spark, str(tmp_path)).collect())
+    assert got == [(0, 9, 10), (31, 39, 9), (51, 4294967295, 4294967245)]

@@ -68,3 +68,23 @@ def test_running_sum_matches_python(spark):
         total += v
         want[i] = total
     assert got == want
+
+
+def test_previous_value_matches_python(spark):
+    from lumenlog.operators.ranking import with_previous
+
+    # made-up rows spread over several partitions, some of them empty after the sort
+    rows = [(i, (i * 53) % 997) for i in range(1500)]
+    df = spark.createDataFrame(rows, "id long, k long").repartition(7)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = {r.id: r.prev for r in with_previous(df, [F.col("k"), F.col("id")], "id", "prev").collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    ordered = sorted(rows, key=lambda r: (r[1], r[0]))
+    want = {ordered[0][0]: None}
+    for a, b in zip(ordered, ordered[1:]):
+        want[b[0]] = a[0]
+    assert got == want
