@@ -27,7 +27,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenlog.llm.repeated_phrases import WORD, HASHES
+from lumenlog.llm.columns import row_key
+from lumenlog.llm.repeated_phrases import HASHES, WORD
 from lumenlog.llm.windows import keyed, mixed, whole_groups
 from lumenlog.session import durable
 
@@ -289,9 +290,25 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         F.col("n").alias("n_shingles"),
         F.coalesce("first", F.col("doc_id").cast("long")).alias("component_id"),
         "row_key",
+        F.col("root").alias("group_key"),
     )
 
 
+def one_per_group(docs: DataFrame) -> DataFrame:
+    """``docs`` with all its columns and one row of each group.
+
+    The row with the smallest ``doc_id`` stays.  Texts without words are in no
+    group and stay, except that a row repeated with id and text counts once.
+    """
+    groups = similar_groups(docs).select("doc_id", "row_key", "group_key")
+    alone = groups.where("group_key IS NULL").select("row_key")
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("row_key"))
+    firsts = groups.where("group_key IS NOT NULL").groupBy("group_key").agg(F.min_by("row_key", order).alias("row_key"))
+    kept = firsts.select("row_key").union(alone).distinct().withColumnRenamed("row_key", "_row_key")
+    marked = docs.withColumn("_row_key", row_key(docs, "doc_id", "text"))
+    return marked.join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(*docs.columns)
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-equal documents in the whole ``documents`` table."""
-    return similar_groups(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("row_key")
+    return similar_groups(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("row_key", "group_key")

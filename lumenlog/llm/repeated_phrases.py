@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumenlog.llm.columns import row_key
 from lumenlog.llm.windows import (
     DIGESTS,
     apply_spans,
@@ -176,7 +177,21 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     that share an id don't affect each other.  Other columns are ignored.
     """
     rows = keyed(docs)
-    return apply_spans(rows, repeated_spans(rows), remove_words, "n_words long, n_removed long, kept_text string")
+    schema = "n_words long, n_removed long, kept_text string"
+    return apply_spans(rows, repeated_spans(rows), remove_words, schema).select("doc_id", "changed.*")
+
+
+def without_repeated_passages(docs: DataFrame) -> DataFrame:
+    """``docs`` with all its columns and repeated passages cut from ``text``.
+
+    Texts that lose nothing stay as they are, null ones too; in the others the
+    words left are joined by single spaces.
+    """
+    rows = keyed(docs)
+    marked = docs.withColumn("row_key", row_key(docs, "doc_id", "text"))
+    cut = apply_spans(marked, repeated_spans(rows), remove_words, "n_words long, n_removed long, kept_text string")
+    text = F.when(F.col("changed.n_removed") > 0, F.col("changed.kept_text")).otherwise(F.col("text"))
+    return cut.withColumn("text", text).select(*docs.columns)
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,4 +202,6 @@ def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         n, removed, kept = remove_words(text, spans)
         return n, removed, hashlib.sha256(kept.encode()).hexdigest()
 
-    return apply_spans(rows, repeated_spans(rows), digest, "n_words long, n_removed long, kept_sha256 string")
+    return apply_spans(rows, repeated_spans(rows), digest, "n_words long, n_removed long, kept_sha256 string").select(
+        "doc_id", "changed.*"
+    )

@@ -185,7 +185,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     """
     rows = keyed(docs)
     schema = "n_bytes long, n_removed long, n_spans long, kept binary"
-    return apply_spans(rows, repeated_spans(rows), remove_bytes, schema)
+    return apply_spans(rows, repeated_spans(rows), remove_bytes, schema).select("doc_id", "changed.*")
 
 
 def document_suffixes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,4 +197,4 @@ def document_suffixes(spark: SparkSession, data_dir: str) -> DataFrame:
         return *counts, hashlib.sha256(kept).hexdigest()
 
     schema = "n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-    return apply_spans(rows, repeated_spans(rows), digest, schema)
+    return apply_spans(rows, repeated_spans(rows), digest, schema).select("doc_id", "changed.*")

@@ -190,25 +190,24 @@ DIGESTS = "phrase long, block long, weight long, at int, digest binary"
 
 
 def apply_spans(docs: DataFrame, spans: DataFrame, change: Callable, schema: str) -> DataFrame:
-    """Calls ``change(text, spans)`` for every document.
+    """``docs`` with the columns that ``change(text, spans)`` gives in ``changed``.
 
     ``spans`` has ``row_key``, ``start`` and ``stop`` in units of the document.
     A document has at most as many spans as blocks.
     """
-    grouped = spans.groupBy("row_key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-    joined = docs.select("row_key", "doc_id", "text").join(grouped, "row_key", "left")
-
-    def changed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for doc_id, text, found in zip(batch["doc_id"].array, batch["text"], batch["spans"]):
-                pairs = sorted((s["start"], s["stop"]) for s in found) if found is not None else []
-                out.append((doc_id, *change(text or "", united(pairs))))
-            names = ["doc_id", *(c.split()[0] for c in schema.split(", "))]
-            yield pd.DataFrame(out, columns=names).astype({"doc_id": "Int64"})
-
-    columns = joined.select(F.col("doc_id").cast("long"), "text", "spans")
-    return columns.mapInPandas(changed, f"doc_id long, {schema}")
+    pairs = F.array_sort(F.collect_set(F.struct("start", "stop")))
+    flat = F.flatten(F.transform(pairs, lambda s: F.array(s["start"], s["stop"])))
+    joined = docs.join(spans.groupBy("row_key").agg(flat.alias("_spans")), "row_key", "left")
+
+    @F.pandas_udf(schema)
+    def changed(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
+        out = []
+        for text, flat in zip(texts, found):
+            pairs = np.reshape(flat, (-1, 2)).tolist() if flat is not None else []
+            out.append(change(text or "", united(pairs)))
+        return pd.DataFrame(out, columns=[c.split()[0] for c in schema.split(", ")])
+
+    return joined.withColumn("changed", changed("text", "_spans")).drop("_spans")
 
 
 def united(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
