@@ -19,6 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import pandas as pd
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -155,6 +156,19 @@ class TextEncoder:
         return b"".join(out)
 
 
+#: Encoders by vocabulary.  A Python worker serves many tasks; what one has
+#: worked out helps the next.
+ENCODERS: dict[str, TextEncoder] = {}
+
+
+def encoder_for(name: str, ranks: Broadcast) -> TextEncoder:
+    """This process's encoder for the vocabulary with digest ``name``."""
+    if name not in ENCODERS:
+        ENCODERS.clear()
+        ENCODERS[name] = TextEncoder(Transducer(ranks.value))
+    return ENCODERS[name]
+
+
 def decode_stream(ids: Iterable[int], tokens: dict[int, bytes], chunk: int = 8192) -> Iterator[str]:
     """Text of a stream of ids, as it comes.
 
@@ -179,17 +193,17 @@ def encode_round_trip(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     null ids are kept; other columns are ignored.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
+    name = hashlib.sha256(b"".join(b"%d %b\n" % (rank, token) for token, rank in ranks.items())).hexdigest()
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        transducer = Transducer(vocabulary.value)
-        encoder = TextEncoder(transducer)
+        encoder = encoder_for(name, vocabulary)
         for texts in batches:
             rows = []
             for text in texts:
                 ids = encoder.encode(text or "")
                 decoded = hashlib.sha256()
-                for part in decode_stream(array("I", ids), transducer.tokens):
+                for part in decode_stream(array("I", ids), encoder.transducer.tokens):
                     decoded.update(part.encode())
                 rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), decoded.hexdigest()))
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
