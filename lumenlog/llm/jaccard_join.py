@@ -26,10 +26,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from lumenlog.llm.columns import row_key
-from lumenlog.llm.repeated_phrases import HASHES, WORD
-from lumenlog.llm.windows import keyed, mixed, whole_groups
+from lumenlog.llm.windows import CASELESS_HASHES, distinct, keyed, mixed, whole_groups, word_hashes
 from lumenlog.session import durable
 
 SHINGLE = 4
@@ -39,21 +39,20 @@ PERCENT = 85
 INDEX = 4000
 #: Bits of the parity sketch that bounds how far two sets differ.
 SKETCH_BITS = 2048
-LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+#: Odd factors that tell the places of a word in a shingle apart.
+PLACES = mixed(np.arange(101, 101 + SHINGLE, dtype=np.uint64)) | np.uint64(1)
 
 
 def shingle_set(text: str | None) -> np.ndarray:
     """Sorted hashes of a text's distinct shingles; shorter texts are one shingle."""
-    text = text or ""
-    words = WORD.findall(text.lower() if text.isascii() else text.translate(LOWER))
-    if not words:
-        return np.zeros(0, np.uint64)
-    h = np.fromiter(map(HASHES.__getitem__, words), np.uint64, len(words))
+    h = word_hashes(text or "", CASELESS_HASHES)
+    if not len(h):
+        return h
     size = min(SHINGLE, len(h))
     out = np.full(len(h) - size + 1, size, np.uint64)
     for k in range(size):
-        out = mixed(out * np.uint64(0x9E3779B97F4A7C15) + h[k : len(h) - size + 1 + k])
-    return np.unique(out)
+        out += h[k : len(h) - size + 1 + k] * PLACES[k]
+    return distinct(mixed(out))
 
 
 def set_hash(shingles: np.ndarray) -> int:
@@ -124,16 +123,29 @@ def group_sets(sets: list[np.ndarray]) -> list[int]:
     return [root(i) for i in range(len(sets))]
 
 
-def sketch(shingles: np.ndarray) -> bytes:
+def sketch(shingles: np.ndarray, bits: int = SKETCH_BITS) -> bytes:
     """Parity of the number of shingles per bit.
 
     Each shingle that only one of two sets has flips one bit, so two sets
     differ in at least as many shingles as their sketches differ in bits.
     """
-    odd = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
+def wide_sketch(shingles: np.ndarray) -> bytes:
+    """A sketch with four bits or more per shingle."""
+    return sketch(shingles, max(SKETCH_BITS, 1 << (4 * len(shingles)).bit_length()))
+
+
+def may_link(a: bytes, b: bytes, n: int) -> bool:
+    """Whether sets with these wide sketches and ``n`` shingles together may link."""
+    x, y = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
+    # Halves of a longer sketch add up to a shorter one.
+    y = np.bitwise_xor.reduce(y.reshape(-1, len(x)))
+    return int(np.bitwise_count(x ^ y).sum(dtype=np.int64)) * (100 + PERCENT) <= (100 - PERCENT) * n
+
+
 def set_rows(docs: DataFrame) -> DataFrame:
     """``row_key``, ``doc``, ``doc_id``, ``set`` and ``n`` for every document."""
 
@@ -166,12 +178,7 @@ def smallest_shingles(docs: DataFrame) -> DataFrame:
 
 
 def first_groups(sets: DataFrame) -> DataFrame:
-    """``set`` and ``root``: groups among the sets that share their ``route``."""
-    cuts = sets.groupBy("route").agg(F.ceil(F.count("*") / INDEX).alias("cuts"))
-    dealt = sets.join(cuts, "route").select(
-        F.xxhash64("route", F.pmod(F.xxhash64("set"), "cuts")).alias("key"), "set", "shingles"
-    )
-
+    """``set`` and ``root``: groups among the sets with equal ``key``."""
     def grouped(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for groups in whole_groups(batches, "key", 1000):
             names = groups["set"].to_numpy()
@@ -182,7 +189,7 @@ def first_groups(sets: DataFrame) -> DataFrame:
                     roots[at] = names[at[found]]
             yield pd.DataFrame({"set": names, "root": roots})
 
-    return dealt.repartition("key").sortWithinPartitions("key").mapInPandas(grouped, "set long, root long")
+    return sets.select("key", "set", "shingles").repartition("key").sortWithinPartitions("key").mapInPandas(grouped, "set long, root long")
 
 
 def links_between(groups: DataFrame, shared: DataFrame, sets: DataFrame) -> DataFrame:
@@ -220,9 +227,16 @@ def links_between(groups: DataFrame, shared: DataFrame, sets: DataFrame) -> Data
             good = [linked(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(batch["x"], batch["y"])]
             yield batch.loc[good, ["a", "b"]]
 
+    @F.pandas_udf(BooleanType())
+    def near(x: pd.Series, y: pd.Series, n: pd.Series) -> pd.Series:
+        return pd.Series([may_link(a, b, k) for a, b, k in zip(x, y, n)], dtype=bool)
+
+    x, y = (sets.select(F.col("set").alias(c), F.col("wide").alias(f"w{c}"), F.col("n").alias(f"n{c}")) for c in "st")
+    likely = durable(
+        pairs.distinct().join(x, "s").join(y, "t").where(near("ws", "wt", F.col("ns") + F.col("nt"))).select("s", "t", "a", "b")
+    )
     return (
-        pairs.distinct()
-        .join(sets.select(F.col("set").alias("s"), F.col("shingles").alias("x")), "s")
+        likely.join(sets.select(F.col("set").alias("s"), F.col("shingles").alias("x")), "s")
         .join(sets.select(F.col("set").alias("t"), F.col("shingles").alias("y")), "t")
         .select("a", "b", "x", "y")
         .mapInPandas(similar, "a long, b long")
@@ -266,20 +280,26 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     routes = shared.groupBy("set").agg(F.min("shingle").alias("route"))
     one = members.groupBy("set").agg(F.min("row_key").alias("row_key"))
-    wanted = routes.join(one, "set")
+    # A route that many sets take is cut into parts of bounded size.
+    cuts = routes.groupBy("route").agg(F.ceil(F.count("*") / INDEX).alias("cuts"))
+    key = F.xxhash64("route", F.pmod(F.xxhash64("set"), "cuts"))
+    wanted = routes.join(cuts, "route").select("set", key.alias("key")).join(one, "set")
 
     def full(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_set(t) for t in batch["text"]]
-            yield batch[["set", "route"]].assign(
-                n=[len(s) for s in sets], shingles=[s.tobytes() for s in sets], sketch=[sketch(s) for s in sets]
+            yield batch[["set", "key"]].assign(
+                n=[len(s) for s in sets],
+                shingles=[s.tobytes() for s in sets],
+                sketch=[sketch(s) for s in sets],
+                wide=[wide_sketch(s) for s in sets],
             )
 
-    texts = rows.select("row_key", "text").join(wanted, "row_key").select("set", "route", "text")
-    sets = durable(
-        texts.mapInPandas(full, "set long, route long, n long, shingles binary, sketch binary").dropDuplicates(["set"])
-    )
-    groups = durable(first_groups(sets))
+    texts = rows.select("row_key", "text").join(wanted, "row_key").select("set", "key", "text")
+    # Rows repeated with id and text give a set twice, which changes no result.
+    schema = "set long, key long, n long, shingles binary, sketch binary, wide binary"
+    sets = durable(texts.mapInPandas(full, schema))
+    groups = durable(first_groups(sets).distinct())
     labels = connected(links_between(groups, shared, sets))
     final = groups.join(labels, "root", "left").select("set", F.coalesce("label", "root").alias("root"))
     placed = members.join(final, "set", "left").withColumn("root", F.coalesce("root", "set"))

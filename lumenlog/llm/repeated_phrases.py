@@ -16,7 +16,6 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +28,7 @@ from lumenlog.llm.windows import (
     recurring_blocks,
     whole_groups,
     window_digests,
+    word_hashes,
 )
 from lumenlog.session import durable
 
@@ -45,24 +45,6 @@ MANY = 2000
 RUNS = "phrase long, block long, runs array<struct<start:int,stop:int,doc:long>>"
 
 
-class WordHashes(dict):
-    """64-bit hash of each word, remembered."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        found = self[word] = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
-        return found
-
-
-HASHES = WordHashes()
-
-
-def word_hashes(text: str) -> np.ndarray:
-    words = WORD.findall(text)
-    return np.fromiter(map(HASHES.__getitem__, words), np.uint64, len(words))
-
-
 def cut_words(text: str, first: list[int], end: list[int]) -> list[bytes]:
     words = WORD.findall(text)
     return [" ".join(words[a:b]).encode() for a, b in zip(first, end)]

@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenlog.llm.windows import (
+    BYTE_HASHES,
     DIGESTS,
     apply_spans,
     block_texts,
     keyed,
-    mixed,
     recurring_blocks,
     whole_groups,
     window_digests,
@@ -39,7 +39,6 @@ SHARD = 4000
 #: A phrase with more distinct surroundings than this is grouped by Spark,
 #: suffix by suffix, instead of inside one task.
 MANY = 4000
-BYTE_HASHES = mixed(np.arange(1, 257, dtype=np.uint64))
 
 RUNS = "phrase long, block long, runs array<struct<start:int,stop:int>>"
 

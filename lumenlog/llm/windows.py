@@ -41,6 +41,50 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+BREAK = np.zeros(256, bool)
+BREAK[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+BYTE_HASHES = mixed(np.arange(1, 257, dtype=np.uint64))
+#: The same with A-Z hashed as a-z.
+CASELESS_HASHES = BYTE_HASHES.copy()
+CASELESS_HASHES[65:91] = BYTE_HASHES[97:123]
+
+
+def word_hashes(text: str, byte_hashes: np.ndarray = BYTE_HASHES) -> np.ndarray:
+    """64-bit hash of every word of a text, in order."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    # Word edges: where a break follows a word or a word follows a break.
+    inside = np.zeros(len(data) + 2, bool)
+    np.logical_not(BREAK[data], out=inside[1:-1])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    start, stop = edges[::2], edges[1::2]
+    if len(data) <= PART:
+        return _hashed(data, start, stop, byte_hashes, _UP, _DOWN)
+    out, at = [np.zeros(0, np.uint64)], 0
+    while at < len(start):
+        # As many words as fit the prepared powers; a longer word gets its own.
+        end = max(at + 1, int(np.searchsorted(stop, start[at] + PART, "right")))
+        first, size = start[at], int(stop[end - 1] - start[at])
+        up, down = (_UP, _DOWN) if size <= PART else (_powers(ODD, size), _powers(pow(ODD, -1, 1 << 64), size))
+        part = data[first : first + size]
+        out.append(_hashed(part, start[at:end] - first, stop[at:end] - first, byte_hashes, up, down))
+        at = end
+    return np.concatenate(out)
+
+
+def _hashed(data, start, stop, byte_hashes, up, down) -> np.ndarray:
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(byte_hashes[data] * up[: len(data)], out=sums[1:])
+    return mixed((sums[stop] - sums[start]) * down[start])
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values."""
+    ordered = np.sort(values)
+    fresh = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=fresh[1:])
+    return ordered[fresh]
+
+
 def blocks_of(units: np.ndarray, size: int, phrase: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Blocks of a document given the 64-bit hashes of its units.
 
