@@ -192,8 +192,12 @@ def first_groups(sets: DataFrame) -> DataFrame:
     return sets.select("key", "set", "shingles").repartition("key").sortWithinPartitions("key").mapInPandas(grouped, "set long, root long")
 
 
-def links_between(groups: DataFrame, shared: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of roots (``a``, ``b``) whose groups have a link."""
+def links_between(groups: DataFrame, shared: DataFrame, sets: DataFrame, sparing: bool) -> DataFrame:
+    """Pairs of roots (``a``, ``b``) that a pair of close sets ties, and whether it links.
+
+    With ``sparing``, a task passes over pairs between groups that earlier
+    pairs would already join.  If all returned pairs link, nothing is missed.
+    """
     tied = shared.join(groups, "set")
     across = tied.groupBy("shingle").agg(
         F.min("root").alias("x"), F.max("root").alias("y"), F.ceil(F.count("*") / INDEX).cast("int").alias("cuts")
@@ -210,38 +214,55 @@ def links_between(groups: DataFrame, shared: DataFrame, sets: DataFrame) -> Data
             n, root, name = (groups_[c].to_numpy() for c in ("n", "root", "set"))
             out = []
             for at in groups_.groupby("key").indices.values():
+                joined = root[at].copy()
                 for k, i in enumerate(at[:-1]):
-                    rest = at[k + 1 :]
-                    low, high = np.minimum(n[i], n[rest]), np.maximum(n[i], n[rest])
-                    rest = rest[(root[i] != root[rest]) & (100 * low >= PERCENT * high)]
-                    if len(rest):
-                        apart = np.bitwise_count(bits[rest] ^ bits[i]).sum(1, dtype=np.int64)
-                        rest = rest[apart * (100 + PERCENT) <= (100 - PERCENT) * (n[i] + n[rest])]
-                        out += [(name[i], name[j], root[i], root[j]) for j in rest]
+                    rest = np.flatnonzero(joined[k + 1 :] != joined[k]) + k + 1
+                    low, high = np.minimum(n[i], n[at[rest]]), np.maximum(n[i], n[at[rest]])
+                    rest = rest[100 * low >= PERCENT * high]
+                    if not len(rest):
+                        continue
+                    apart = np.bitwise_count(bits[at[rest]] ^ bits[i]).sum(1, dtype=np.int64)
+                    for j in rest[apart * (100 + PERCENT) <= (100 - PERCENT) * (n[i] + n[at[rest]])]:
+                        if joined[j] != joined[k]:
+                            out.append((name[i], name[at[j]], root[i], root[at[j]]))
+                            # The sketches of large sets are too full to be trusted.
+                            if sparing and n[i] < SKETCH_BITS:
+                                joined[joined == joined[j]] = joined[k]
             yield pd.DataFrame(out, columns=["s", "t", "a", "b"], dtype="int64")
 
     pairs = sketched.repartition("key").sortWithinPartitions("key").mapInPandas(close, "s long, t long, a long, b long")
 
-    def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            good = [linked(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(batch["x"], batch["y"])]
-            yield batch.loc[good, ["a", "b"]]
+    @F.pandas_udf(BooleanType())
+    def similar(x: pd.Series, y: pd.Series) -> pd.Series:
+        return pd.Series([linked(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) for a, b in zip(x, y)], dtype=bool)
 
     @F.pandas_udf(BooleanType())
     def near(x: pd.Series, y: pd.Series, n: pd.Series) -> pd.Series:
         return pd.Series([may_link(a, b, k) for a, b, k in zip(x, y, n)], dtype=bool)
 
-    x, y = (sets.select(F.col("set").alias(c), F.col("wide").alias(f"w{c}"), F.col("n").alias(f"n{c}")) for c in "st")
-    likely = durable(
-        pairs.distinct().join(x, "s").join(y, "t").where(near("ws", "wt", F.col("ns") + F.col("nt"))).select("s", "t", "a", "b")
-    )
-    return (
-        likely.join(sets.select(F.col("set").alias("s"), F.col("shingles").alias("x")), "s")
-        .join(sets.select(F.col("set").alias("t"), F.col("shingles").alias("y")), "t")
-        .select("a", "b", "x", "y")
-        .mapInPandas(similar, "a long, b long")
-        .distinct()
-    )
+    def of(side: str, content: str) -> DataFrame:
+        return sets.select(F.col("set").alias(side), F.col(content).alias(f"{side}_{content}"), F.col("n").alias(f"{side}_n"))
+
+    close_pairs = pairs.distinct().join(of("s", "wide"), "s").join(of("t", "wide"), "t")
+    size = F.col("s_n") + F.col("t_n")
+    likely = durable(close_pairs.select("s", "t", "a", "b", near("s_wide", "t_wide", size).alias("near"), (size < SKETCH_BITS).alias("small")))
+    exact = likely.where("near").join(of("s", "shingles"), "s").join(of("t", "shingles"), "t")
+    # A large pair that its wide sketch rules out was never counted as joined.
+    ruled_out = likely.where("small AND NOT near").select("a", "b", F.lit(False).alias("links"))
+    judged = exact.select("a", "b", "small", similar("s_shingles", "t_shingles").alias("links"))
+    return durable(judged.where("small OR links").select("a", "b", "links").union(ruled_out))
+
+
+def joined_groups(groups: DataFrame, shared: DataFrame, sets: DataFrame) -> DataFrame:
+    """``groups`` with the roots of linked groups made one."""
+    for sparing in (True, False):
+        found = links_between(groups, shared, sets, sparing)
+        if not found.where("links").isEmpty():
+            labels = connected(found.where("links").select("a", "b").distinct())
+            groups = durable(groups.join(labels, "root", "left").select("set", F.coalesce("label", "root").alias("root")))
+        if found.where("NOT links").isEmpty():
+            break
+    return groups
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -300,8 +321,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     schema = "set long, key long, n long, shingles binary, sketch binary, wide binary"
     sets = durable(texts.mapInPandas(full, schema))
     groups = durable(first_groups(sets).distinct())
-    labels = connected(links_between(groups, shared, sets))
-    final = groups.join(labels, "root", "left").select("set", F.coalesce("label", "root").alias("root"))
+    final = joined_groups(groups, shared, sets)
     placed = members.join(final, "set", "left").withColumn("root", F.coalesce("root", "set"))
     placed = placed.withColumn("root", F.when(F.col("n") > 0, F.col("root")))
     first = placed.where("n > 0").groupBy("root").agg(F.min(F.col("doc_id").cast("long")).alias("first"))
