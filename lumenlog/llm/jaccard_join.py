@@ -7,10 +7,10 @@ lists of its shingles?  Short lists are merged; the few longest ones are only
 probed, by binary search, for documents that can still reach T.
 
 Documents meet in a task when they share a shingle among the smallest few of
-both, which every linked pair does.  Each set goes to one such task first.
-What shingles then still tie different groups together is settled pair by
-pair, behind a bound on the overlap that rarely lets a wrong pair through.
-Links inside a group that is already whole are never looked for.
+both, which every linked pair does.  There
+only sketches of the sets are compared, which give a bound on the overlap.
+Sets that may link, directly or through others, then share one inverted index,
+and T-occurrence search over their full sets decides.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 import heapq
 from array import array
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 from math import log2
 
@@ -72,8 +72,11 @@ def linked(a: np.ndarray, b: np.ndarray) -> bool:
     return 100 * both >= PERCENT * (len(a) + len(b) - both)
 
 
-def candidates(lists: list[array], least: int, indexed: int) -> list[int]:
-    """Members that stand in at least ``least`` of the ascending lists, fullest first."""
+def candidates(lists: list[array], least: int, indexed: int, wanted: Callable[[int], bool]) -> Iterator[int]:
+    """Members that stand in at least ``least`` of the ascending lists.
+
+    ``wanted`` is asked right before a member would be probed for.
+    """
     lists.sort(key=len)
     # DivideSkip: the more lists are set aside, the more members need probing.
     aside = min(least - 1, int(least / (0.01 * log2(indexed + 2) + 1)))
@@ -83,18 +86,18 @@ def candidates(lists: list[array], least: int, indexed: int) -> list[int]:
     else:
         merged = np.bincount(np.concatenate([np.frombuffer(x, np.int32) for x in short]))
         counts = ((int(m), int(merged[m])) for m in np.flatnonzero(merged >= least - aside))
-    found = []
-    for member, count in counts:
-        if count < least - aside:
+    reachable = sorted((-count, member) for member, count in counts if count >= least - aside)
+    for count, member in reachable:
+        if not wanted(member):
             continue
+        count = -count
         for left, held in zip(range(len(long_), 0, -1), reversed(long_)):
-            if count + left < least:
+            if count + left < least or count >= least:
                 break
             at = bisect_left(held, member)
             count += at < len(held) and held[at] == member
         if count >= least:
-            found.append((-count, member))
-    return [member for _, member in sorted(found)]
+            yield member
 
 
 def group_sets(sets: list[np.ndarray]) -> list[int]:
@@ -114,9 +117,9 @@ def group_sets(sets: list[np.ndarray]) -> list[int]:
         least = least_overlap(len(shingles))
         lists = [index[s] for s in shingles if s in index]
         if len(lists) >= least:
-            for j in map(order.__getitem__, candidates(lists, least, len(sets))):
-                if root(i) != root(j) and linked(sets[i], sets[j]):
-                    a, b = sorted((root(i), root(j)))
+            for at in candidates(lists, least, len(sets), lambda at: root(i) != root(order[at])):
+                if linked(sets[i], sets[order[at]]):
+                    a, b = sorted((root(i), root(order[at])))
                     parent[b] = a
         for s in shingles:
             index.setdefault(s, array("i")).append(place)
@@ -147,15 +150,20 @@ def may_link(a: bytes, b: bytes, n: int) -> bool:
 
 
 def set_rows(docs: DataFrame) -> DataFrame:
-    """``row_key``, ``doc``, ``doc_id``, ``set`` and ``n`` for every document."""
+    """``row_key``, ``doc_id``, ``set``, ``n`` and sketches for every document."""
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_set(t) for t in batch["text"]]
-            yield batch[["row_key", "doc", "doc_id"]].assign(set=[set_hash(s) for s in sets], n=[len(s) for s in sets])
+            yield batch[["row_key", "doc_id"]].assign(
+                set=[set_hash(s) for s in sets],
+                n=[len(s) for s in sets],
+                sketch=[sketch(s) for s in sets],
+                wide=[wide_sketch(s) if len(s) >= SKETCH_BITS else None for s in sets],
+            )
 
-    columns = docs.select("row_key", "doc", F.col("doc_id").cast("string").alias("doc_id"), "text")
-    return columns.mapInPandas(rows, "row_key long, doc long, doc_id string, set long, n long")
+    columns = docs.select("row_key", F.col("doc_id").cast("string").alias("doc_id"), "text")
+    return columns.mapInPandas(rows, "row_key long, doc_id string, set long, n long, sketch binary, wide binary")
 
 
 def smallest_shingles(docs: DataFrame) -> DataFrame:
@@ -192,11 +200,11 @@ def first_groups(sets: DataFrame) -> DataFrame:
     return sets.select("key", "set", "shingles").repartition("key").sortWithinPartitions("key").mapInPandas(grouped, "set long, root long")
 
 
-def links_between(groups: DataFrame, shared: DataFrame, sets: DataFrame, sparing: bool) -> DataFrame:
-    """Pairs of roots (``a``, ``b``) that a pair of close sets ties, and whether it links.
+def close_pairs(groups: DataFrame, shared: DataFrame, sets: DataFrame, sparing: bool) -> DataFrame:
+    """Pairs of sets (``s``, ``t``) of different roots (``a``, ``b``) that may link.
 
     With ``sparing``, a task passes over pairs between groups that earlier
-    pairs would already join.  If all returned pairs link, nothing is missed.
+    pairs would already join, so the pairs still connect whatever may link.
     """
     tied = shared.join(groups, "set")
     across = tied.groupBy("shingle").agg(
@@ -232,42 +240,31 @@ def links_between(groups: DataFrame, shared: DataFrame, sets: DataFrame, sparing
 
     pairs = sketched.repartition("key").sortWithinPartitions("key").mapInPandas(close, "s long, t long, a long, b long")
 
-    @F.pandas_udf(BooleanType())
-    def similar(x: pd.Series, y: pd.Series) -> pd.Series:
-        return pd.Series([linked(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) for a, b in zip(x, y)], dtype=bool)
-
     @F.pandas_udf(BooleanType())
     def near(x: pd.Series, y: pd.Series, n: pd.Series) -> pd.Series:
-        return pd.Series([may_link(a, b, k) for a, b, k in zip(x, y, n)], dtype=bool)
+        return pd.Series([a is None or b is None or may_link(a, b, k) for a, b, k in zip(x, y, n)], dtype=bool)
 
-    def of(side: str, content: str) -> DataFrame:
-        return sets.select(F.col("set").alias(side), F.col(content).alias(f"{side}_{content}"), F.col("n").alias(f"{side}_n"))
+    x, y = (sets.select(F.col("set").alias(c), F.col("wide").alias(f"w{c}"), F.col("n").alias(f"n{c}")) for c in "st")
+    both = pairs.distinct().join(x, "s").join(y, "t")
+    return both.where(near("ws", "wt", F.col("ns") + F.col("nt"))).select("s", "t", "a", "b")
 
-    close_pairs = pairs.distinct().join(of("s", "wide"), "s").join(of("t", "wide"), "t")
-    size = F.col("s_n") + F.col("t_n")
-    likely = durable(close_pairs.select("s", "t", "a", "b", near("s_wide", "t_wide", size).alias("near"), (size < SKETCH_BITS).alias("small")))
-    exact = likely.where("near").join(of("s", "shingles"), "s").join(of("t", "shingles"), "t")
-    # A large pair that its wide sketch rules out was never counted as joined.
-    ruled_out = likely.where("small AND NOT near").select("a", "b", F.lit(False).alias("links"))
-    judged = exact.select("a", "b", "small", similar("s_shingles", "t_shingles").alias("links"))
-    return durable(judged.where("small OR links").select("a", "b", "links").union(ruled_out))
 
+def linked_roots(pairs: DataFrame, full: DataFrame) -> DataFrame:
+    """The roots (``a``, ``b``) of those pairs whose full sets do link."""
 
-def joined_groups(groups: DataFrame, shared: DataFrame, sets: DataFrame) -> DataFrame:
-    """``groups`` with the roots of linked groups made one."""
-    for sparing in (True, False):
-        found = links_between(groups, shared, sets, sparing)
-        if not found.where("links").isEmpty():
-            labels = connected(found.where("links").select("a", "b").distinct())
-            groups = durable(groups.join(labels, "root", "left").select("set", F.coalesce("label", "root").alias("root")))
-        if found.where("NOT links").isEmpty():
-            break
-    return groups
+    @F.pandas_udf(BooleanType())
+    def similar(x: pd.Series, y: pd.Series) -> pd.Series:
+        return pd.Series([linked(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) for a, b in zip(x, y)], dtype=bool)
+
+    x, y = (full.select(F.col("set").alias(c), F.col("shingles").alias(f"x{c}")) for c in "st")
+    return pairs.join(x, "s").join(y, "t").where(similar("xs", "xt")).select("a", "b").distinct()
 
 
 def connected(edges: DataFrame) -> DataFrame:
     """``root`` and ``label``, the smallest root reachable, for roots with edges."""
     both = durable(edges.union(edges.select("b", "a")).toDF("root", "next").distinct())
+    if both.isEmpty():
+        return both.toDF("root", "label")
     labels = durable(both.groupBy("root").agg(F.least(F.min("next"), F.col("root")).alias("label")))
     while True:
         near = both.join(labels.withColumnRenamed("root", "next"), "next").groupBy("root").agg(F.min("label").alias("near"))
@@ -299,29 +296,30 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     ties = shared.groupBy("shingle").agg(F.min("set").alias("x"), F.max("set").alias("y")).where("x < y")
     shared = durable(shared.join(ties.select("shingle"), "shingle", "left_semi"))
 
-    routes = shared.groupBy("set").agg(F.min("shingle").alias("route"))
-    one = members.groupBy("set").agg(F.min("row_key").alias("row_key"))
-    # A route that many sets take is cut into parts of bounded size.
-    cuts = routes.groupBy("route").agg(F.ceil(F.count("*") / INDEX).alias("cuts"))
-    key = F.xxhash64("route", F.pmod(F.xxhash64("set"), "cuts"))
-    wanted = routes.join(cuts, "route").select("set", key.alias("key")).join(one, "set")
-
-    def full(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    one = members.groupBy("set").agg(F.min(F.struct("row_key", "n", "sketch", "wide")).alias("one")).select("set", "one.*")
+    sets = durable(one.where("n > 0").join(shared.select("set").distinct(), "set", "left_semi"))
+    alone = sets.select("set", F.col("set").alias("root"))
+    near = close_pairs(alone, shared, sets, sparing=True).select("a", "b")
+    # Whatever links is now under one label; each label's sets share an index.
+    labels = connected(near).toDF("set", "label")
+    sizes = labels.groupBy("label").agg(F.ceil(F.count("*") / INDEX).alias("cuts"))
+    key = F.xxhash64("label", F.pmod(F.xxhash64("set"), "cuts"))
+    wanted = durable(labels.join(sizes, "label").select("set", key.alias("key"), "cuts").join(sets.select("set", "row_key"), "set"))
+
+    def shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingle_set(t) for t in batch["text"]]
-            yield batch[["set", "key"]].assign(
-                n=[len(s) for s in sets],
-                shingles=[s.tobytes() for s in sets],
-                sketch=[sketch(s) for s in sets],
-                wide=[wide_sketch(s) for s in sets],
-            )
+            yield batch[["set", "key"]].assign(shingles=[shingle_set(t).tobytes() for t in batch["text"]])
 
     texts = rows.select("row_key", "text").join(wanted, "row_key").select("set", "key", "text")
     # Rows repeated with id and text give a set twice, which changes no result.
-    schema = "set long, key long, n long, shingles binary, sketch binary, wide binary"
-    sets = durable(texts.mapInPandas(full, schema))
-    groups = durable(first_groups(sets).distinct())
-    final = joined_groups(groups, shared, sets)
+    full = durable(texts.mapInPandas(shingled, "set long, key long, shingles binary"))
+    final = durable(first_groups(full).distinct())
+    cut = wanted.where("cuts > 1").select("set")
+    if not cut.isEmpty():
+        # Labels too large for one index: links between its parts, pair by pair.
+        parts = final.join(cut, "set", "left_semi")
+        joined = connected(linked_roots(close_pairs(parts, shared, sets, sparing=False), full))
+        final = final.join(joined, "root", "left").select("set", F.coalesce("label", "root").alias("root"))
     placed = members.join(final, "set", "left").withColumn("root", F.coalesce("root", "set"))
     placed = placed.withColumn("root", F.when(F.col("n") > 0, F.col("root")))
     first = placed.where("n > 0").groupBy("root").agg(F.min(F.col("doc_id").cast("long")).alias("first"))

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumenlog.llm.sampling import fold, labelled_sample
@@ -26,7 +26,7 @@ BUCKETS = 1 << 18
 STEMS = (4, 5)
 FACTORS = 8
 #: Labelled documents used for fitting, at most this many per label.
-SAMPLE_PER_LABEL = 8000
+SAMPLE_PER_LABEL = 4000
 #: Terms take part if the documents that hold them have another rate of label 1
 #: than the sample, by this many standard errors.
 MIN_SIGNIFICANCE = 4.0
@@ -148,10 +148,16 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine, threshold: floa
     )
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and ``toxic`` of documents that have a label."""
+def labelled_documents(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> DataFrame:
+    """``doc_id``, ``text`` and ``toxic`` of up to ``per_label`` documents of each label.
+
+    The sample is drawn from the labels, so it is small enough to broadcast
+    and the texts stay where they are.
+    """
     marks = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.select("doc_id", "text").join(marks, "doc_id")
+    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
+    drawn = marks.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_label).drop("_rank")
+    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str, folds: int = 4, held_out: int = 2) -> DataFrame:
