@@ -25,18 +25,18 @@ def _dangling_mass(ranks: DataFrame) -> float:
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85, checkpoint_every: int = 5) -> DataFrame:
     """Ranks for ``edges(src, dst)`` (distinct, no self links): ``node, rank``."""
+    edges = durable(edges)  # read by every step below
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     nodes = durable(nodes)
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(0.0))
-    # edges hash-partitioned by source and ranks by node, with the same number
-    # of partitions, so the per-iteration joins need no shuffle; only the sum
-    # of contributions per destination moves data
+    # links are dealt evenly, so a host with many of them is no task of its own;
+    # each iteration's join shuffles them, and adaptive execution can split it
     parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
     weighted = edges.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("_w"))
-    weighted = durable(weighted.repartition(parts, "src"))
+    weighted = durable(weighted.repartition(parts))
     sources = outdeg.select(F.col("src").alias("node"), F.lit(True).alias("_has_out"))
     ranks = nodes.join(sources, "node", "left").select(
         "node", F.coalesce("_has_out", F.lit(False)).alias("_has_out"), F.lit(1.0 / n).alias("rank")

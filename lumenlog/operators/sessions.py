@@ -1,17 +1,11 @@
 """Inactivity-gap sessions per key, safe for keys that hold a large share of rows.
 
 A session is a maximal run of one key's events in which each event follows
-the previous one by at most ``gap`` seconds.  A plain window partitioned by
-the key would send all events of a busy key (a crawler address) to one task,
-so the work is split by time:
-
-1. Events are grouped by ``(key, chunk)`` where ``chunk`` is a fixed slice of
-   time, and sessions are found inside each chunk with a window.
-2. A session strictly inside a chunk is final: its neighbours in the same
-   chunk are more than ``gap`` away.  Only the first and last session of each
-   chunk can join a session of another chunk, so those (at most two per chunk
-   per key) are chained in a second window per key, whose size is bounded by
-   the time span, not by the number of events.
+the previous one by at most ``gap`` seconds.  Events of one key that fall into
+the same slice of time, as long as the gap, always share a session.  So events
+are first summed up per slice, which Spark does partly before the shuffle, and
+only those pieces are chained in order.  A key has at most as many pieces as
+the time span has slices, however many events it has.
 """
 
 from __future__ import annotations
@@ -20,41 +14,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sessionize(events: DataFrame, key: str, ts: str, gap_seconds: int = 1800, chunk_seconds: int = 3600) -> DataFrame:
+def sessionize(events: DataFrame, key: str, ts: str, gap_seconds: int = 1800) -> DataFrame:
     """Return ``key, session_start, session_end, hits`` for events ``(key, ts)``.
 
     A gap of exactly ``gap_seconds`` continues a session.
     """
     gap_us = gap_seconds * 1_000_000
-    micros = F.unix_micros(F.col(ts))
-    ev = events.select(F.col(key).alias("_k"), micros.alias("_t"))
-    ev = ev.withColumn("_chunk", F.floor(F.col("_t") / F.lit(chunk_seconds * 1_000_000)))
-
-    w_chunk = Window.partitionBy("_k", "_chunk").orderBy("_t")
-    opens = F.coalesce(F.col("_t") - F.lag("_t").over(w_chunk) > F.lit(gap_us), F.lit(True))
-    local = ev.withColumn("_open", opens.cast("int")).withColumn(
-        "_sid", F.sum("_open").over(w_chunk.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    pieces = local.groupBy("_k", "_chunk", "_sid").agg(
+    ev = events.select(F.col(key).alias("_k"), F.unix_micros(F.col(ts)).alias("_t"))
+    pieces = ev.groupBy("_k", F.floor(F.col("_t") / F.lit(gap_us)).alias("_slice")).agg(
         F.min("_t").alias("_start"), F.max("_t").alias("_end"), F.count(F.lit(1)).alias("hits")
     )
-    last_sid = F.max("_sid").over(Window.partitionBy("_k", "_chunk"))
-    pieces = pieces.withColumn("_edge", (F.col("_sid") == F.lit(1)) | (F.col("_sid") == last_sid))
-
-    inner = pieces.where(~F.col("_edge")).select("_k", "_start", "_end", "hits")
-
-    edges = pieces.where(F.col("_edge"))
-    w_key = Window.partitionBy("_k").orderBy("_start", "_end")
-    joins = F.coalesce(F.col("_start") - F.lag("_end").over(w_key) > F.lit(gap_us), F.lit(True))
-    chained = edges.withColumn("_open", joins.cast("int")).withColumn(
-        "_gid", F.sum("_open").over(w_key.rowsBetween(Window.unboundedPreceding, 0))
+    in_order = Window.partitionBy("_k").orderBy("_start")
+    opens = F.coalesce(F.col("_start") - F.lag("_end").over(in_order) > F.lit(gap_us), F.lit(True))
+    numbered = pieces.withColumn("_open", opens.cast("int")).withColumn(
+        "_session", F.sum("_open").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     )
-    merged = chained.groupBy("_k", "_gid").agg(
+    sessions = numbered.groupBy("_k", "_session").agg(
         F.min("_start").alias("_start"), F.max("_end").alias("_end"), F.sum("hits").alias("hits")
-    ).drop("_gid")
-
-    allsessions = inner.unionByName(merged)
-    return allsessions.select(
+    )
+    return sessions.select(
         F.col("_k").alias(key),
         F.timestamp_micros("_start").alias("session_start"),
         F.timestamp_micros("_end").alias("session_end"),

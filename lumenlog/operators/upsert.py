@@ -8,13 +8,12 @@ index of the ids already counted:
 * ``<root>/table/version=<b>/`` is a compacted copy of the whole keyed table
   after batch b, written every ``compact_every`` merges.
 
-Merging batch b keeps only ids that no earlier batch counted (an anti-join
-against ``seen`` of batches before b) and writes them as ``seen`` for b.  The
-current table is the newest compacted version plus the counts of the batches
-merged after it.  A merge writes only batch b's own folders and reads only
-earlier batches, so merging b again, even after later batches, rewrites the
-same content and changes nothing.  Batch ids must sort in merge order (ISO
-dates do).
+Merging batch b keeps only ids that no other batch counted (an anti-join
+against their ``seen``) and writes them as ``seen`` for b.  So batches may come
+late, again or changed, and no id ever counts twice.  The current table is the
+newest valid compacted version plus the counts of the batches after it.  A
+version is valid as long as no batch up to it was written after it.  Batch ids
+must sort (ISO dates do).
 """
 
 from __future__ import annotations
@@ -27,16 +26,22 @@ from pyspark.sql import functions as F
 
 def committed_subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Values of committed ``prefix=<value>`` sub-folders of ``path`` (empty when absent)."""
+    return sorted(commit_times(spark, path, prefix))
+
+
+def commit_times(spark: SparkSession, path: str, prefix: str) -> dict[str, int]:
+    """When each committed ``prefix=<value>`` sub-folder of ``path`` was written."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
-        return []
+        return {}
     names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
     marker = prefix + "="
     done = [n[len(marker):] for n in names if n.startswith(marker)]
     # a folder counts only once its write committed
-    return sorted(v for v in done if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{marker}{v}/_SUCCESS")))
+    commits = {v: jvm.org.apache.hadoop.fs.Path(f"{path}/{marker}{v}/_SUCCESS") for v in done}
+    return {v: fs.getFileStatus(p).getModificationTime() for v, p in commits.items() if fs.exists(p)}
 
 
 class MergedCounts:
@@ -76,18 +81,37 @@ class MergedCounts:
     def merge(self, batch: str, rows: DataFrame) -> None:
         """Merge ``rows`` (``id_col`` and ``keys``) as batch ``batch``."""
         ids = rows.select(self.id_col, *self.keys).dropDuplicates([self.id_col])
-        earlier = [b for b in self.batches() if b < batch]
-        if earlier:
-            ids = ids.join(self._seen_of(earlier).select(self.id_col), self.id_col, "left_anti")
+        others = [b for b in self.batches() if b != batch]
+        if others:
+            ids = ids.join(self._seen_of(others).select(self.id_col), self.id_col, "left_anti")
         ids.write.mode("overwrite").parquet(f"{self._seen}/batch={batch}")
-        merged = earlier + [batch]
+        merged = sorted([*others, batch])
         if len(merged) % self.compact_every == 0:
-            self._table_upto(merged).write.mode("overwrite").parquet(f"{self._table}/version={batch}")
+            self._table_upto(merged).write.mode("overwrite").parquet(f"{self._table}/version={merged[-1]}")
+
+    def load(self, rows: DataFrame, batch_col: str) -> None:
+        """First load: merges the batches of ``rows`` into an empty table in one pass.
+
+        An id counts in the first of its batches.
+        """
+        first = F.min(F.struct(batch_col, *self.keys)).alias("_first")
+        ids = rows.groupBy(self.id_col).agg(first).select(
+            self.id_col, *[F.col(f"_first.{k}").alias(k) for k in self.keys], F.col(f"_first.{batch_col}").alias("batch")
+        )
+        ids.hint("rebalance", "batch").write.mode("overwrite").partitionBy("batch").parquet(self._seen)
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(self._seen)
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        for status in fs.listStatus(folder):
+            if status.isDirectory():
+                fs.create(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")).close()
 
     def _table_upto(self, merged: list[str]) -> DataFrame:
         """The keyed table after the batches ``merged`` (sorted, all merged)."""
-        versions = [v for v in committed_subfolders(self.spark, self._table, "version") if v <= merged[-1]]
-        base = versions[-1] if versions else None
+        written = commit_times(self.spark, self._seen, "batch")
+        versions = commit_times(self.spark, self._table, "version")
+        valid = [v for v, at in versions.items() if v <= merged[-1] and all(t < at for b, t in written.items() if b <= v)]
+        base = max(valid, default=None)
         later = [b for b in merged if base is None or b > base]
         parts = []
         if later:

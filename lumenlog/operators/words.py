@@ -43,9 +43,6 @@ def heavy_hitters(words: DataFrame, share: float, support: float | None = None)
     """
     support = support or share / 2
     items = words.stat.freqItems(["word"], support).first()[0] or []
-    limit = int(1 / support) + 1
-    if len(items) > limit * 4:
-        raise RuntimeError("frequent-items sketch returned more candidates than its bound")
     spark = words.sparkSession
     cands = spark.createDataFrame([(w, True) for w in items], "_cand string, _hit boolean")
     marked = words.join(F.broadcast(cands), words["word"] == cands["_cand"], "left")

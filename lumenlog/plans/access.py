@@ -109,10 +109,10 @@ def province_distinct_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_ips_per_province(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_ips_per_province(spark: SparkSession, data_dir: str, lg_registers: int = 14) -> DataFrame:
     """Exact hits and a HyperLogLog++ estimate of distinct addresses per province."""
     return _located(spark, data_dir).groupBy("province").agg(
-        F.count(F.lit(1)).alias("hits"), F.approx_count_distinct("ip_num", rsd).cast("double").alias("approx_ips")
+        F.count(F.lit(1)).alias("hits"), F.hll_sketch_estimate(F.hll_sketch_agg("ip_num", lg_registers)).cast("double").alias("approx_ips")
     )
 
 
@@ -232,10 +232,9 @@ def curate_frames(access_lines: DataFrame, ip_rules: DataFrame) -> tuple[DataFra
 
 def write_curated(curated: DataFrame, table_path: str) -> None:
     """Write curated rows partitioned by day, replacing only the days present."""
-    # no shuffle by day: a day holds a large share of rows, so every task
-    # writes its own file into each day folder it has rows for
+    # the hint gathers each day in few tasks and still splits large days
     (
-        curated.write.mode("overwrite")
+        curated.hint("rebalance", "day").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(table_path)
@@ -264,6 +263,8 @@ def ip_rules_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     one aggregate.
     """
     rules, _ = valid_rules(read_table(spark, data_dir, "ip_rules"))
+    # rules may reach beyond the last IPv4 address
+    rules = rules.where(F.col("start_num") <= IPV4_LAST).withColumn("end_num", F.least("end_num", F.lit(IPV4_LAST).cast("long")))
     paired = with_previous(rules.select("start_num", "end_num"), [F.col("start_num")], "end_num", "prev_end")
     gap_start = F.coalesce(F.col("prev_end") + F.lit(1), F.lit(0))
     inner = paired.where(F.col("start_num") > gap_start).select(

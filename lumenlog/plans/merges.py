@@ -1,9 +1,9 @@
 """Daily-batch count tables that stay correct when batches are merged again.
 
 The raw tables are cut into batches by the UTC day each row was received.
-The batch rows are first written once, partitioned by that day, so each
-merge reads only its own day; the merges then run in day order into a
-``MergedCounts`` table, which never counts an id twice.
+The first load takes all days in one pass.  Later the batch rows are written
+once, partitioned by that day, so each merge reads only its own day.  Either
+way the ``MergedCounts`` table never counts an id twice.
 """
 
 from __future__ import annotations
@@ -20,8 +20,14 @@ from lumenlog.sources.tables import read_table
 
 
 def merge_daily(spark: SparkSession, rows: DataFrame, table: MergedCounts, staging: str) -> DataFrame:
-    """Stage ``rows`` (with a ``batch`` day column) by day, merge every day in order, return the table."""
-    rows.write.mode("overwrite").partitionBy("batch").parquet(staging)
+    """Merge ``rows`` (with a ``batch`` day column) day by day and return the table.
+
+    An empty table is loaded in one pass instead.
+    """
+    if not table.batches():
+        table.load(rows, "batch")
+        return table.current()
+    rows.hint("rebalance", "batch").write.mode("overwrite").partitionBy("batch").parquet(staging)
     staged = spark.read.schema(rows.schema).parquet(staging)
     # the day list is one row per day of the span, read from the folder names
     days = [r[0] for r in staged.select("batch").distinct().orderBy("batch").collect()]

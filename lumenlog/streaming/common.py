@@ -10,9 +10,16 @@ from pyspark.sql.streaming import StreamingQuery
 from lumenlog.operators.upsert import committed_subfolders
 
 
-def stream_table(spark: SparkSession, source_dir: str, schema: str, files_per_trigger: int = 4) -> DataFrame:
-    """Read a folder of parquet files as a stream of appended rows."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
+def stream_table(spark: SparkSession, source_dir: str, schema: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Read a folder of parquet files as a stream of appended rows.
+
+    A micro-batch takes all files that have arrived, or at most
+    ``files_per_trigger``.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(source_dir)
 
 
 def snapshot_writer(path: str, finish: Callable[[DataFrame], DataFrame] | None = None):

@@ -49,7 +49,7 @@ def test_ip_fold_edge_cases(spark):
         "1.2.3": 66051,
         "1.1.1.256": 16843008,
         "1.2.3.4.": 16909060,
-        "114.215.43.42": 1926703914,
+        "10.20.30.40": 169090600,
         "1..2.3": None,
         " 1.2.3.4": None,
         "::1": None,
@@ -117,7 +117,7 @@ def test_sessions_match_brute_force(spark):
             t += dt.timedelta(seconds=rnd.choice([0, 60, 1799, 1800, 1801, 3000, 7200, 86400]))
             rows.append((key, t))
     df = spark.createDataFrame(rows, "k long, ts timestamp")
-    got = sorted(tuple(r) for r in sessionize(df, "k", "ts", 1800, chunk_seconds=600).collect())
+    got = sorted(tuple(r) for r in sessionize(df, "k", "ts", 1800).collect())
     want = []
     for key in sorted({k for k, _ in rows}):
         times = sorted(t for k, t in rows if k == key)

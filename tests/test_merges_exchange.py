@@ -33,6 +33,18 @@ def test_remerging_a_batch_is_a_no_op(spark, tmp_out):
     assert {r.k: r.cnt for r in table.current().collect()} == want
 
 
+def test_late_and_changed_batches(spark, tmp_out):
+    table = MergedCounts(spark, tmp_out, ["k"], "id", compact_every=2)
+    rows = lambda *ids: spark.createDataFrame([(i, "a") for i in ids], "id long, k string")
+    table.merge("2026-03-02", rows(1, 2))
+    table.merge("2026-03-01", rows(1))
+    assert table.current().first().cnt == 2
+    table.merge("2026-03-01", rows(1, 3))
+    assert table.current().first().cnt == 3
+    table.merge("2026-03-02", rows(1, 2, 4))
+    assert table.current().first().cnt == 4
+
+
 def test_id_range_read_is_half_open_for_any_partition_count(spark):
     url = _derby_url()
     rows = [(i, f"n{i}" if i % 3 else None, None if i % 4 == 0 else 20 + i) for i in range(1, 30)]

@@ -70,14 +70,14 @@ def test_score_record_cases(spark):
 
 def test_four_people_under_both_rules(spark, tmp_path):
     # made-up people for the test
-    lines = ["laoduan 30 99", "laozhao 29 9999", "laozhang 28 98", "laoyang 28 99"]
+    lines = ["mira 41 70", "odo 35 812", "pia 22 64", "quin 22 70"]
     spark.createDataFrame([(x,) for x in lines], "line string").write.parquet(str(tmp_path / "score_lines.parquet"))
     by_score = [r.name for r in P.score_sort(spark, str(tmp_path)).collect()]
-    assert by_score == ["laozhao", "laoyang", "laoduan", "laozhang"]
+    assert by_score == ["odo", "quin", "mira", "pia"]
     rules = P.score_sort_by_rule(spark, str(tmp_path)).where(F.col("rule") == "age_only").orderBy("pos").collect()
-    assert [r.name for r in rules] == ["laoyang", "laozhang", "laozhao", "laoduan"]
+    assert [r.name for r in rules] == ["pia", "quin", "odo", "mira"]
     records = sorted(r.record for r in P.format_score_records(spark, str(tmp_path)).collect())
-    assert "name:laozhao, age: 29 , fv: 9999" in records
+    assert "name:odo, age: 35 , fv: 812" in records
 
 
 def test_heavy_words_bounds(spark, sf):
