@@ -31,3 +31,21 @@ def let(value: Column, body) -> Column:
     runs for every array element.
     """
     return F.transform(F.array(value), body)[0]
+
+
+def likely_rows(rows: DataFrame, keys: DataFrame, key: str, bits: int = 1 << 22) -> DataFrame:
+    """Rows whose ``key`` is probably in ``keys``; none that is gets lost.
+
+    Keeps long texts out of the shuffle of a join that follows.  The bitmap
+    that is broadcast has ``bits`` bits, whatever the number of keys.
+    """
+    place = F.pmod(F.col(key), F.lit(bits))
+    spot = keys.select(place.alias("_place"))
+    maps = spot.groupBy(F.bitmap_bucket_number("_place").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_map")
+    )
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_map", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.call_function("shiftright", byte, (bit % 8).cast("int")).bitwiseAND(F.lit(1)) == 1
+    joined = rows.join(F.broadcast(maps), F.bitmap_bucket_number(place) == F.col("_bucket"))
+    return joined.where(is_set).select(*rows.columns)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from lumenlog.llm.columns import row_key
+from lumenlog.llm.columns import likely_rows, row_key
 from lumenlog.llm.windows import CASELESS_HASHES, distinct, keyed, mixed, whole_groups, word_hashes
 from lumenlog.session import durable
 
@@ -38,7 +38,7 @@ PERCENT = 85
 #: Sets in one task's index, at most.
 INDEX = 4000
 #: Bits of the parity sketch that bounds how far two sets differ.
-SKETCH_BITS = 2048
+SKETCH_BITS = 1024
 #: Odd factors that tell the places of a word in a shingle apart.
 PLACES = mixed(np.arange(101, 101 + SHINGLE, dtype=np.uint64)) | np.uint64(1)
 
@@ -200,13 +200,14 @@ def first_groups(sets: DataFrame) -> DataFrame:
     return sets.select("key", "set", "shingles").repartition("key").sortWithinPartitions("key").mapInPandas(grouped, "set long, root long")
 
 
-def close_pairs(groups: DataFrame, shared: DataFrame, sets: DataFrame, sparing: bool) -> DataFrame:
+def close_pairs(tied: DataFrame, sets: DataFrame, sparing: bool) -> DataFrame:
     """Pairs of sets (``s``, ``t``) of different roots (``a``, ``b``) that may link.
 
+    ``tied`` has ``shingle``, ``set`` and ``root`` for the sets that meet.
+
     With ``sparing``, a task passes over pairs between groups that earlier
     pairs would already join, so the pairs still connect whatever may link.
     """
-    tied = shared.join(groups, "set")
     across = tied.groupBy("shingle").agg(
         F.min("root").alias("x"), F.max("root").alias("y"), F.ceil(F.count("*") / INDEX).cast("int").alias("cuts")
     )
@@ -298,8 +299,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     one = members.groupBy("set").agg(F.min(F.struct("row_key", "n", "sketch", "wide")).alias("one")).select("set", "one.*")
     sets = durable(one.where("n > 0").join(shared.select("set").distinct(), "set", "left_semi"))
-    alone = sets.select("set", F.col("set").alias("root"))
-    near = close_pairs(alone, shared, sets, sparing=True).select("a", "b")
+    near = close_pairs(shared.withColumn("root", F.col("set")), sets, sparing=True).select("a", "b")
     # Whatever links is now under one label; each label's sets share an index.
     labels = connected(near).toDF("set", "label")
     sizes = labels.groupBy("label").agg(F.ceil(F.count("*") / INDEX).alias("cuts"))
@@ -310,7 +310,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch[["set", "key"]].assign(shingles=[shingle_set(t).tobytes() for t in batch["text"]])
 
-    texts = rows.select("row_key", "text").join(wanted, "row_key").select("set", "key", "text")
+    texts = likely_rows(rows.select("row_key", "text"), wanted, "row_key").join(wanted, "row_key").select("set", "key", "text")
     # Rows repeated with id and text give a set twice, which changes no result.
     full = durable(texts.mapInPandas(shingled, "set long, key long, shingles binary"))
     final = durable(first_groups(full).distinct())
@@ -318,7 +318,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     if not cut.isEmpty():
         # Labels too large for one index: links between its parts, pair by pair.
         parts = final.join(cut, "set", "left_semi")
-        joined = connected(linked_roots(close_pairs(parts, shared, sets, sparing=False), full))
+        joined = connected(linked_roots(close_pairs(shared.join(parts, "set"), sets, sparing=False), full))
         final = final.join(joined, "root", "left").select("set", F.coalesce("label", "root").alias("root"))
     placed = members.join(final, "set", "left").withColumn("root", F.coalesce("root", "set"))
     placed = placed.withColumn("root", F.when(F.col("n") > 0, F.col("root")))

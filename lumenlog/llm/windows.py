@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumenlog.llm.columns import row_key
+from lumenlog.llm.columns import likely_rows, row_key
 from lumenlog.session import durable
 
 #: Units worked on at once; longer documents are taken in overlapping parts.
@@ -186,7 +186,7 @@ def block_texts(blocks: DataFrame, docs: DataFrame, cut: Callable[[str, list[int
     ``blocks`` has one representative per row (``row_key``, ``place``).
     """
     places = blocks.groupBy("row_key").agg(F.collect_list(F.struct("phrase", "block", "place")).alias("wanted"))
-    texts = docs.select("row_key", "text").join(places, "row_key")
+    texts = likely_rows(docs.select("row_key", "text"), blocks, "row_key").join(places, "row_key")
 
     def contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
