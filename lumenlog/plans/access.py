@@ -110,7 +110,7 @@ def province_distinct_ips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_ips_per_province(spark: SparkSession, data_dir: str, lg_registers: int = 14) -> DataFrame:
-    """Exact hits and a HyperLogLog++ estimate of distinct addresses per province."""
+    """Exact hits and a HyperLogLog estimate of distinct addresses per province."""
     return _located(spark, data_dir).groupBy("province").agg(
         F.count(F.lit(1)).alias("hits"), F.hll_sketch_estimate(F.hll_sketch_agg("ip_num", lg_registers)).cast("double").alias("approx_ips")
     )

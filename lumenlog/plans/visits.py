@@ -159,7 +159,7 @@ def daily_top3_teachers_per_subject(spark: SparkSession, data_dir: str, n: int =
 
 
 def approx_distinct_teachers_per_subject(spark: SparkSession, data_dir: str, lg_registers: int = 14) -> DataFrame:
-    """Exact visits and a HyperLogLog++ estimate of distinct teachers per subject."""
+    """Exact visits and a HyperLogLog estimate of distinct teachers per subject."""
     return _visits(spark, data_dir).groupBy("subject").agg(
         F.count(F.lit(1)).alias("visits"),
         F.hll_sketch_estimate(F.hll_sketch_agg("teacher", lg_registers)).cast("double").alias("approx_teachers"),
