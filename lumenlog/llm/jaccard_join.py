@@ -39,6 +39,8 @@ PERCENT = 85
 INDEX = 4000
 #: Bits of the parity sketch that bounds how far two sets differ.
 SKETCH_BITS = 1024
+#: One-byte counters that bound it for sets that fill the parity sketch.
+COUNTERS = 256
 #: Odd factors that tell the places of a word in a shingle apart.
 PLACES = mixed(np.arange(101, 101 + SHINGLE, dtype=np.uint64)) | np.uint64(1)
 
@@ -141,6 +143,20 @@ def wide_sketch(shingles: np.ndarray) -> bytes:
     return sketch(shingles, max(SKETCH_BITS, 1 << (4 * len(shingles)).bit_length()))
 
 
+def counters(shingles: np.ndarray) -> bytes:
+    """Number of shingles per counter, modulo 256.
+
+    Two sets differ in at least as many shingles as their counters differ in
+    total.  Unlike parities, this still tells sets of 10,000 shingles apart.
+    """
+    return np.bincount((shingles & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS).astype(np.uint8).tobytes()
+
+
+def counters_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """By how much each row of counters in ``a`` differs from ``b``."""
+    return np.abs((a - b).view(np.int8).astype(np.int16)).sum(-1, dtype=np.int64)
+
+
 def may_link(a: bytes, b: bytes, n: int) -> bool:
     """Whether sets with these wide sketches and ``n`` shingles together may link."""
     x, y = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
@@ -160,10 +176,11 @@ def set_rows(docs: DataFrame) -> DataFrame:
                 n=[len(s) for s in sets],
                 sketch=[sketch(s) for s in sets],
                 wide=[wide_sketch(s) if len(s) >= SKETCH_BITS else None for s in sets],
+                counters=[counters(s) if len(s) >= 2 * SKETCH_BITS else None for s in sets],
             )
 
     columns = docs.select("row_key", F.col("doc_id").cast("string").alias("doc_id"), "text")
-    return columns.mapInPandas(rows, "row_key long, doc_id string, set long, n long, sketch binary, wide binary")
+    return columns.mapInPandas(rows, "row_key long, doc_id string, set long, n long, sketch binary, wide binary, counters binary")
 
 
 def smallest_shingles(docs: DataFrame) -> DataFrame:
@@ -215,11 +232,13 @@ def close_pairs(tied: DataFrame, sets: DataFrame, sparing: bool) -> DataFrame:
     # Every two parts of a frequent shingle's sets meet in a task of their own.
     meet = rows.select("shingle", "set", "root", "own", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)).alias("other"))
     keyed_ = meet.select(F.xxhash64("shingle", F.least("own", "other"), F.greatest("own", "other")).alias("key"), "set", "root")
-    sketched = keyed_.join(sets.select("set", "n", "sketch"), "set")
+    sketched = keyed_.join(sets.select("set", "n", "sketch", "counters"), "set")
 
     def close(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for groups_ in whole_groups(batches, "key", 2000):
             bits = np.frombuffer(b"".join(groups_["sketch"]), np.uint64).reshape(len(groups_), -1)
+            full = groups_["counters"].notna().to_numpy()
+            counts = np.frombuffer(b"".join(c or bytes(COUNTERS) for c in groups_["counters"]), np.uint8).reshape(-1, COUNTERS)
             n, root, name = (groups_[c].to_numpy() for c in ("n", "root", "set"))
             out = []
             for at in groups_.groupby("key").indices.values():
@@ -231,7 +250,11 @@ def close_pairs(tied: DataFrame, sets: DataFrame, sparing: bool) -> DataFrame:
                     if not len(rest):
                         continue
                     apart = np.bitwise_count(bits[at[rest]] ^ bits[i]).sum(1, dtype=np.int64)
-                    for j in rest[apart * (100 + PERCENT) <= (100 - PERCENT) * (n[i] + n[at[rest]])]:
+                    rest = rest[apart * (100 + PERCENT) <= (100 - PERCENT) * (n[i] + n[at[rest]])]
+                    if full[i]:
+                        apart = np.where(full[at[rest]], counters_apart(counts[at[rest]], counts[i]), 0)
+                        rest = rest[apart * (100 + PERCENT) <= (100 - PERCENT) * (n[i] + n[at[rest]])]
+                    for j in rest:
                         if joined[j] != joined[k]:
                             out.append((name[i], name[at[j]], root[i], root[at[j]]))
                             # The sketches of large sets are too full to be trusted.
@@ -297,7 +320,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     ties = shared.groupBy("shingle").agg(F.min("set").alias("x"), F.max("set").alias("y")).where("x < y")
     shared = durable(shared.join(ties.select("shingle"), "shingle", "left_semi"))
 
-    one = members.groupBy("set").agg(F.min(F.struct("row_key", "n", "sketch", "wide")).alias("one")).select("set", "one.*")
+    one = members.groupBy("set").agg(F.min(F.struct("row_key", "n", "sketch", "wide", "counters")).alias("one")).select("set", "one.*")
     sets = durable(one.where("n > 0").join(shared.select("set").distinct(), "set", "left_semi"))
     near = close_pairs(shared.withColumn("root", F.col("set")), sets, sparing=True).select("a", "b")
     # Whatever links is now under one label; each label's sets share an index.

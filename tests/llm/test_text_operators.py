@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -82,6 +83,22 @@ def test_repeated_bytes(docs, monkeypatch, many):
     assert got == want
 
 
+def test_long_texts_that_differ_little_are_grouped(spark):
+    """Long texts with a shared passage: only those that are almost equal link."""
+    random.seed(5)
+    fresh = lambda n: [str(random.random()) for _ in range(n)]
+    passage, long_ = fresh(900), fresh(4000)
+    texts = [passage + long_, passage + long_[:3900] + fresh(100), passage + fresh(4000), long_[:2500], fresh(5) + long_[:2450]]
+    sets = [jaccard_join.shingle_set(" ".join(t)) for t in texts]
+    sums = [np.frombuffer(jaccard_join.counters(s), np.uint8) for s in sets]
+    for a, x in zip(sets, sums):
+        apart = jaccard_join.counters_apart(np.array(sums), x)
+        assert all(d <= len(np.setxor1d(a, b)) for d, b in zip(apart, sets))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in jaccard_join.similar_groups(docs).collect()}
+    assert found == {0: 0, 1: 0, 2: 2, 3: 3, 4: 3}
+
+
 @pytest.mark.parametrize("index", [4000, 2])
 def test_similar_groups(docs, monkeypatch, index):
     monkeypatch.setattr(jaccard_join, "INDEX", index)
