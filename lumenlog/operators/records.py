@@ -77,4 +77,6 @@ def parse_delimited(lines: DataFrame, sep: str, schema: T.StructType, text: str
 def parsed_rows(lines: DataFrame, sep: str, schema: T.StructType, trim_numbers: bool = True) -> DataFrame:
     """Only the lines that parse, with the schema's columns."""
     parsed = parse_delimited(lines, sep, schema, trim_numbers=trim_numbers)
-    return parsed.where(F.col("reason").isNull()).select(*schema.fieldNames())
+    # a plain filter would be pushed below the split and split each line again
+    row = F.when(F.col("reason").isNull(), F.array(F.struct(*schema.fieldNames())))
+    return parsed.select(F.inline(row))

@@ -48,3 +48,9 @@ def test_scans_read_only_needed_columns(spark, sf):
 )
 def test_top_n_is_limited_before_the_shuffle(spark, sf, job):
     assert "WindowGroupLimit" in _plan(job(spark, sf))
+
+
+@pytest.mark.parametrize("job", [people.teachers, people.scores])
+def test_people_lines_are_not_split_to_filter_them(spark, sf, job):
+    plan = _plan(job(spark, sf))
+    assert not [line for line in plan.splitlines() if "Filter" in line and "split(" in line]
