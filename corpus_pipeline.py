@@ -32,8 +32,8 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-equal ones."""
-    return one_per_group(docs)
+    """One document of each group that shares four fifths of its 5-word shingles."""
+    return one_per_group(docs, words=5, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Groups of documents whose word shingles overlap almost entirely.
 
-Two documents link when their sets of 4-word shingles have a Jaccard
-similarity of 0.85 or more.  Finding all partners of a document is a
+Two documents link when the Jaccard similarity of their sets of shingles, runs
+of a few words, is high enough; by default 0.85 for runs of 4 words.  Finding all partners of a document is a
 T-occurrence problem: which documents stand in at least T of the inverted
 lists of its shingles?  Short lists are merged; the few longest ones are only
 probed, by binary search, for documents that can still reach T.
@@ -19,6 +19,7 @@ import heapq
 from array import array
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import groupby
 from math import log2
 
@@ -32,8 +33,9 @@ from lumenlog.llm.columns import likely_rows, row_key
 from lumenlog.llm.windows import CASELESS_HASHES, distinct, keyed, mixed, whole_groups, word_hashes
 from lumenlog.session import durable
 
+#: Words in a shingle, unless told otherwise.
 SHINGLE = 4
-#: Least similarity, in percent.
+#: Least similarity, in percent, unless told otherwise.
 PERCENT = 85
 #: Sets in one task's index, at most.
 INDEX = 4000
@@ -41,19 +43,23 @@ INDEX = 4000
 SKETCH_BITS = 1024
 #: One-byte counters that bound it for sets that fill the parity sketch.
 COUNTERS = 256
-#: Odd factors that tell the places of a word in a shingle apart.
-PLACES = mixed(np.arange(101, 101 + SHINGLE, dtype=np.uint64)) | np.uint64(1)
 
 
-def shingle_set(text: str | None) -> np.ndarray:
+@cache
+def places(words: int) -> np.ndarray:
+    """Odd factors that tell the places of a word in a shingle apart."""
+    return mixed(np.arange(101, 101 + words, dtype=np.uint64)) | np.uint64(1)
+
+
+def shingle_set(text: str | None, words: int = SHINGLE) -> np.ndarray:
     """Sorted hashes of a text's distinct shingles; shorter texts are one shingle."""
     h = word_hashes(text or "", CASELESS_HASHES)
     if not len(h):
         return h
-    size = min(SHINGLE, len(h))
+    size = min(words, len(h))
     out = np.full(len(h) - size + 1, size, np.uint64)
     for k in range(size):
-        out += h[k : len(h) - size + 1 + k] * PLACES[k]
+        out += h[k : len(h) - size + 1 + k] * places(words)[k]
     return distinct(mixed(out))
 
 
@@ -63,15 +69,15 @@ def set_hash(shingles: np.ndarray) -> int:
     return int(mixed(np.array([total]))[0].astype(np.int64))
 
 
-def least_overlap(n: int) -> int:
+def least_overlap(n: int, percent: int) -> int:
     """Shingles that a set of ``n`` shares at least with any set it links to."""
-    return -(-PERCENT * n // 100)
+    return -(-percent * n // 100)
 
 
-def linked(a: np.ndarray, b: np.ndarray) -> bool:
+def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether two sorted sets are similar enough."""
     both = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * both >= PERCENT * (len(a) + len(b) - both)
+    return 100 * both >= percent * (len(a) + len(b) - both)
 
 
 def candidates(lists: list[array], least: int, indexed: int, wanted: Callable[[int], bool]) -> Iterator[int]:
@@ -102,7 +108,7 @@ def candidates(lists: list[array], least: int, indexed: int, wanted: Callable[[i
             yield member
 
 
-def group_sets(sets: list[np.ndarray]) -> list[int]:
+def group_sets(sets: list[np.ndarray], percent: int) -> list[int]:
     """For each set, the number of the first set in its linked group."""
     parent = list(range(len(sets)))
 
@@ -116,11 +122,11 @@ def group_sets(sets: list[np.ndarray]) -> list[int]:
     index: dict[int, array] = {}
     for place, i in enumerate(order):
         shingles = sets[i].tolist()
-        least = least_overlap(len(shingles))
+        least = least_overlap(len(shingles), percent)
         lists = [index[s] for s in shingles if s in index]
         if len(lists) >= least:
             for at in candidates(lists, least, len(sets), lambda at: root(i) != root(order[at])):
-                if linked(sets[i], sets[order[at]]):
+                if linked(sets[i], sets[order[at]], percent):
                     a, b = sorted((root(i), root(order[at])))
                     parent[b] = a
         for s in shingles:
@@ -157,20 +163,20 @@ def counters_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.abs((a - b).view(np.int8).astype(np.int16)).sum(-1, dtype=np.int64)
 
 
-def may_link(a: bytes, b: bytes, n: int) -> bool:
+def may_link(a: bytes, b: bytes, n: int, percent: int) -> bool:
     """Whether sets with these wide sketches and ``n`` shingles together may link."""
     x, y = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
     # Halves of a longer sketch add up to a shorter one.
     y = np.bitwise_xor.reduce(y.reshape(-1, len(x)))
-    return int(np.bitwise_count(x ^ y).sum(dtype=np.int64)) * (100 + PERCENT) <= (100 - PERCENT) * n
+    return int(np.bitwise_count(x ^ y).sum(dtype=np.int64)) * (100 + percent) <= (100 - percent) * n
 
 
-def set_rows(docs: DataFrame) -> DataFrame:
+def set_rows(docs: DataFrame, words: int) -> DataFrame:
     """``row_key``, ``doc_id``, ``set``, ``n`` and sketches for every document."""
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingle_set(t) for t in batch["text"]]
+            sets = [shingle_set(t, words) for t in batch["text"]]
             yield batch[["row_key", "doc_id"]].assign(
                 set=[set_hash(s) for s in sets],
                 n=[len(s) for s in sets],
@@ -183,14 +189,14 @@ def set_rows(docs: DataFrame) -> DataFrame:
     return columns.mapInPandas(rows, "row_key long, doc_id string, set long, n long, sketch binary, wide binary, counters binary")
 
 
-def smallest_shingles(docs: DataFrame) -> DataFrame:
+def smallest_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The shingles of each set of which any linked set has at least one too."""
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 2000):
-                sets = [s for s in map(shingle_set, batch["text"].iloc[at : at + 2000]) if len(s)]
-                firsts = [s[: len(s) - least_overlap(len(s)) + 1] for s in sets]
+                sets = [s for t in batch["text"].iloc[at : at + 2000] if len(s := shingle_set(t, words))]
+                firsts = [s[: len(s) - least_overlap(len(s), percent) + 1] for s in sets]
                 if sets:
                     yield pd.DataFrame(
                         {
@@ -202,7 +208,7 @@ def smallest_shingles(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(rows, "shingle long, set long")
 
 
-def first_groups(sets: DataFrame) -> DataFrame:
+def first_groups(sets: DataFrame, percent: int) -> DataFrame:
     """``set`` and ``root``: groups among the sets with equal ``key``."""
     def grouped(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for groups in whole_groups(batches, "key", 1000):
@@ -210,14 +216,14 @@ def first_groups(sets: DataFrame) -> DataFrame:
             roots = names.copy()
             for at in groups.groupby("key").indices.values():
                 if len(at) > 1:
-                    found = group_sets([np.frombuffer(x, np.uint64) for x in groups["shingles"].iloc[at]])
+                    found = group_sets([np.frombuffer(x, np.uint64) for x in groups["shingles"].iloc[at]], percent)
                     roots[at] = names[at[found]]
             yield pd.DataFrame({"set": names, "root": roots})
 
     return sets.select("key", "set", "shingles").repartition("key").sortWithinPartitions("key").mapInPandas(grouped, "set long, root long")
 
 
-def close_pairs(tied: DataFrame, sets: DataFrame, sparing: bool) -> DataFrame:
+def close_pairs(tied: DataFrame, sets: DataFrame, percent: int, sparing: bool) -> DataFrame:
     """Pairs of sets (``s``, ``t``) of different roots (``a``, ``b``) that may link.
 
     ``tied`` has ``shingle``, ``set`` and ``root`` for the sets that meet.
@@ -246,14 +252,14 @@ def close_pairs(tied: DataFrame, sets: DataFrame, sparing: bool) -> DataFrame:
                 for k, i in enumerate(at[:-1]):
                     rest = np.flatnonzero(joined[k + 1 :] != joined[k]) + k + 1
                     low, high = np.minimum(n[i], n[at[rest]]), np.maximum(n[i], n[at[rest]])
-                    rest = rest[100 * low >= PERCENT * high]
+                    rest = rest[100 * low >= percent * high]
                     if not len(rest):
                         continue
                     apart = np.bitwise_count(bits[at[rest]] ^ bits[i]).sum(1, dtype=np.int64)
-                    rest = rest[apart * (100 + PERCENT) <= (100 - PERCENT) * (n[i] + n[at[rest]])]
+                    rest = rest[apart * (100 + percent) <= (100 - percent) * (n[i] + n[at[rest]])]
                     if full[i]:
                         apart = np.where(full[at[rest]], counters_apart(counts[at[rest]], counts[i]), 0)
-                        rest = rest[apart * (100 + PERCENT) <= (100 - PERCENT) * (n[i] + n[at[rest]])]
+                        rest = rest[apart * (100 + percent) <= (100 - percent) * (n[i] + n[at[rest]])]
                     for j in rest:
                         if joined[j] != joined[k]:
                             out.append((name[i], name[at[j]], root[i], root[at[j]]))
@@ -266,19 +272,20 @@ def close_pairs(tied: DataFrame, sets: DataFrame, sparing: bool) -> DataFrame:
 
     @F.pandas_udf(BooleanType())
     def near(x: pd.Series, y: pd.Series, n: pd.Series) -> pd.Series:
-        return pd.Series([a is None or b is None or may_link(a, b, k) for a, b, k in zip(x, y, n)], dtype=bool)
+        return pd.Series([a is None or b is None or may_link(a, b, k, percent) for a, b, k in zip(x, y, n)], dtype=bool)
 
     x, y = (sets.select(F.col("set").alias(c), F.col("wide").alias(f"w{c}"), F.col("n").alias(f"n{c}")) for c in "st")
     both = pairs.distinct().join(x, "s").join(y, "t")
     return both.where(near("ws", "wt", F.col("ns") + F.col("nt"))).select("s", "t", "a", "b")
 
 
-def linked_roots(pairs: DataFrame, full: DataFrame) -> DataFrame:
+def linked_roots(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """The roots (``a``, ``b``) of those pairs whose full sets do link."""
 
     @F.pandas_udf(BooleanType())
     def similar(x: pd.Series, y: pd.Series) -> pd.Series:
-        return pd.Series([linked(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) for a, b in zip(x, y)], dtype=bool)
+        sets = ((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) for a, b in zip(x, y))
+        return pd.Series([linked(a, b, percent) for a, b in sets], dtype=bool)
 
     x, y = (full.select(F.col("set").alias(c), F.col("shingles").alias(f"x{c}")) for c in "st")
     return pairs.join(x, "s").join(y, "t").where(similar("xs", "xt")).select("a", "b").distinct()
@@ -304,17 +311,19 @@ def connected(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def similar_groups(docs: DataFrame) -> DataFrame:
+def similar_groups(docs: DataFrame, words: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``): ``n_shingles``, ``component_id``.
 
+    Texts link when their sets of shingles of ``words`` words have a Jaccard
+    similarity of at least ``percent`` percent.
     ``component_id`` is the smallest ``doc_id`` that links lead to.  Texts
     that are null or have no word link with nothing, not even each other.
     Rows without an id take part and come last as representatives.  Equal
     texts are one set, however many rows hold them; other columns are ignored.
     """
     rows = keyed(docs)
-    members = durable(set_rows(rows))
-    smallest = smallest_shingles(rows)
+    members = durable(set_rows(rows, words))
+    smallest = smallest_shingles(rows, words, percent)
     again = smallest.groupBy("shingle").count().where("count > 1").select("shingle")
     shared = durable(smallest.join(again, "shingle", "left_semi").distinct())
     ties = shared.groupBy("shingle").agg(F.min("set").alias("x"), F.max("set").alias("y")).where("x < y")
@@ -322,7 +331,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     one = members.groupBy("set").agg(F.min(F.struct("row_key", "n", "sketch", "wide", "counters")).alias("one")).select("set", "one.*")
     sets = durable(one.where("n > 0").join(shared.select("set").distinct(), "set", "left_semi"))
-    near = close_pairs(shared.withColumn("root", F.col("set")), sets, sparing=True).select("a", "b")
+    near = close_pairs(shared.withColumn("root", F.col("set")), sets, percent, sparing=True).select("a", "b")
     # Whatever links is now under one label; each label's sets share an index.
     labels = connected(near).toDF("set", "label")
     sizes = labels.groupBy("label").agg(F.ceil(F.count("*") / INDEX).alias("cuts"))
@@ -331,17 +340,17 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     def shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch[["set", "key"]].assign(shingles=[shingle_set(t).tobytes() for t in batch["text"]])
+            yield batch[["set", "key"]].assign(shingles=[shingle_set(t, words).tobytes() for t in batch["text"]])
 
     texts = likely_rows(rows.select("row_key", "text"), wanted, "row_key").join(wanted, "row_key").select("set", "key", "text")
     # Rows repeated with id and text give a set twice, which changes no result.
     full = durable(texts.mapInPandas(shingled, "set long, key long, shingles binary"))
-    final = durable(first_groups(full).distinct())
+    final = durable(first_groups(full, percent).distinct())
     cut = wanted.where("cuts > 1").select("set")
     if not cut.isEmpty():
         # Labels too large for one index: links between its parts, pair by pair.
         parts = final.join(cut, "set", "left_semi")
-        joined = connected(linked_roots(close_pairs(shared.join(parts, "set"), sets, sparing=False), full))
+        joined = connected(linked_roots(close_pairs(shared.join(parts, "set"), sets, percent, sparing=False), full, percent))
         final = final.join(joined, "root", "left").select("set", F.coalesce("label", "root").alias("root"))
     placed = members.join(final, "set", "left").withColumn("root", F.coalesce("root", "set"))
     placed = placed.withColumn("root", F.when(F.col("n") > 0, F.col("root")))
@@ -355,13 +364,13 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     )
 
 
-def one_per_group(docs: DataFrame) -> DataFrame:
-    """``docs`` with all its columns and one row of each group.
+def one_per_group(docs: DataFrame, words: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+    """``docs`` with all its columns and one row of each group of similar texts.
 
     The row with the smallest ``doc_id`` stays.  Texts without words are in no
     group and stay, except that a row repeated with id and text counts once.
     """
-    groups = similar_groups(docs).select("doc_id", "row_key", "group_key")
+    groups = similar_groups(docs, words, percent).select("doc_id", "row_key", "group_key")
     alone = groups.where("group_key IS NULL").select("row_key")
     order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("row_key"))
     firsts = groups.where("group_key IS NOT NULL").groupBy("group_key").agg(F.min_by("row_key", order).alias("row_key"))

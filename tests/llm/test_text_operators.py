@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from lumenlog.llm import jaccard_join, line_quality, packing, repeated_phrases, suffix_blocks, transducer
 from lumenlog.llm.vocabulary import SPLIT_PATTERN, read_ranks, vocabulary_path
 
@@ -99,6 +100,18 @@ def test_long_texts_that_differ_little_are_grouped(spark):
     assert found == {0: 0, 1: 0, 2: 2, 3: 3, 4: 3}
 
 
+def test_pipeline_drops_copies_with_scattered_changes(spark):
+    """5-word shingles 0.80 alike, 4-word ones below 0.85: one of the two stays."""
+    base = [f"w{k}" for k in range(504)]
+    near = [f"new{k}" if k % 45 == 20 else w for k, w in enumerate(base)]
+    a, b = ({tuple(t[k : k + 5]) for k in range(500)} for t in (base, near))
+    assert 0.80 <= len(a & b) / len(a | b) < 0.82
+    rows = [(1, " ".join(base)), (2, " ".join(near)), (3, "something else")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {1, 3}
+    assert {r.doc_id for r in jaccard_join.one_per_group(docs).collect()} == {1, 2, 3}
+
+
 @pytest.mark.parametrize("index", [4000, 2])
 def test_similar_groups(docs, monkeypatch, index):
     monkeypatch.setattr(jaccard_join, "INDEX", index)
