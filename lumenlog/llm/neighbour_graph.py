@@ -27,6 +27,8 @@ NEIGHBOURS = 16
 #: Random groupings for the first graph, and nodes compared at once in each.
 GROUPINGS = 12
 BUCKET = 1500
+#: Directions along which each grouping halves buckets that are too large.
+DIRECTIONS = 8
 DESCENTS = 2
 #: Nodes that a query keeps in view.
 BEAM = 48
@@ -66,10 +68,32 @@ def nearest(pairs: DataFrame, many: int) -> DataFrame:
     return distinct.withColumn("_n", F.row_number().over(best)).where(F.col("_n") <= many).drop("_n")
 
 
+def fitting(dealt: DataFrame) -> DataFrame:
+    """``bucket`` and ``node``, where no bucket holds more than twice ``BUCKET``.
+
+    Larger ones are halved at their median ``along`` one direction after the
+    other, which also parts clusters that lie on one side of every hyperplane.
+    """
+    turn = 0
+    while True:
+        dealt = durable(dealt)
+        large = dealt.groupBy("bucket").count().where(F.col("count") > 2 * BUCKET)
+        if large.isEmpty():
+            return dealt.select("bucket", "node")
+        at = F.col("along")[turn % DIRECTIONS]
+        middles = dealt.join(large, "bucket", "left_semi").groupBy("bucket").agg(F.percentile_approx(at, 0.5, 1000).alias("middle"))
+        # Nodes right at the median go either way, so that equal ones are parted too.
+        upper = (at > F.col("middle")) | ((at == F.col("middle")) & (F.xxhash64("node", "bucket") > 0))
+        half = F.when(F.col("middle").isNull(), F.col("bucket")).otherwise(F.xxhash64("bucket", upper))
+        dealt = dealt.join(middles, "bucket", "left").select(half.alias("bucket"), "node", "along")
+        turn += 1
+
+
 def first_graph(nodes: DataFrame, count: int) -> DataFrame:
     """Nearest nodes within buckets that random hyperplanes cut.
 
-    Buckets that hold more than they should are cut further by node.
+    Every grouping has hyperplanes and directions of its own, so nodes that one
+    grouping parts can meet in another.
     """
     bits = max(0, int(np.ceil(np.log2(max(count, 1) / BUCKET))))
 
@@ -79,23 +103,23 @@ def first_graph(nodes: DataFrame, count: int) -> DataFrame:
                 continue
             vectors = matrix(batch["vector"])
             for g in range(GROUPINGS if bits else 1):
-                planes = np.random.default_rng(g).normal(size=(vectors.shape[1], bits)).astype(np.float32)
+                random = np.random.default_rng(g)
+                planes = random.normal(size=(vectors.shape[1], bits)).astype(np.float32)
                 side = (vectors @ planes > 0) @ (1 << np.arange(bits)) if bits else np.zeros(len(batch), np.int64)
-                yield pd.DataFrame({"bucket": g * (1 << bits) + side, "node": batch["node"], "vector": batch["vector"]})
+                along = vectors @ random.normal(size=(vectors.shape[1], DIRECTIONS))
+                yield pd.DataFrame({"bucket": g * (1 << bits) + side, "node": batch["node"], "along": list(along)})
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in whole_groups(batches, "key", BUCKET):
-            for _, bucket in group.groupby("key"):
+        for group in whole_groups(batches, "bucket", BUCKET):
+            for _, bucket in group.groupby("bucket"):
                 yield best_pairs(bucket["node"].to_numpy(), matrix(bucket["vector"]), NEIGHBOURS // 2 + 2 if bits else NEIGHBOURS)
 
-    dealt = nodes.mapInPandas(keys, "bucket long, node long, vector array<float>")
-    sizes = dealt.groupBy("bucket").agg(F.ceil(F.count("*") / (2 * BUCKET)).alias("cuts"))
-    cut = dealt.join(sizes, "bucket").select(
-        F.struct("bucket", F.pmod(F.xxhash64("node"), "cuts").alias("cut")).alias("k"), "node", "vector"
-    )
-    keyed = cut.select(F.xxhash64("k").alias("key"), "node", "vector")
+    dealt = fitting(nodes.select("node", "vector").mapInPandas(keys, "bucket long, node long, along array<double>"))
     return (
-        keyed.repartition("key").sortWithinPartitions("key").mapInPandas(compare, "node long, other long, score float")
+        dealt.join(nodes, "node")
+        .repartition("bucket")
+        .sortWithinPartitions("bucket")
+        .mapInPandas(compare, "node long, other long, score float")
     )
 
 

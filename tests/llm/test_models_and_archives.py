@@ -55,6 +55,18 @@ def test_neighbours(spark):
     assert len(found & near) / len(near) >= 0.9 and len(found) == len(near)
 
 
+def test_first_graph_links_across_a_tight_cluster(spark, monkeypatch):
+    """Vectors too close for hyperplanes through the origin still meet their neighbours."""
+    monkeypatch.setattr(neighbour_graph, "BUCKET", 25)
+    random = np.random.default_rng(7)
+    table = (np.eye(6)[0] * 9 + random.normal(size=(800, 3)) @ random.normal(size=(3, 6)) / 50).astype(np.float32)
+    table /= np.linalg.norm(table, axis=1, keepdims=True)
+    nodes = spark.createDataFrame(list(enumerate(table.tolist())), "node long, vector array<float>")
+    met = {(r.node, r.other) for r in neighbour_graph.first_graph(nodes, len(table)).collect()}
+    apart = np.linalg.norm(table[:, None] - table[None], axis=2) + np.eye(len(table)) * 9
+    assert np.mean([(i, int(j)) in met for i, j in enumerate(apart.argmin(1))]) > 0.9
+
+
 def test_arc_versions_become_warc():
     # made-up archives of both versions
     page = b"HTTP/1.1 200 OK\r\nX-Number: 7\r\n\r\n<p>\r\n\r\nhi</p>"
