@@ -49,3 +49,11 @@ def likely_rows(rows: DataFrame, keys: DataFrame, key: str, bits: int = 1 << 22)
     is_set = F.call_function("shiftright", byte, (bit % 8).cast("int")).bitwiseAND(F.lit(1)) == 1
     joined = rows.join(F.broadcast(maps), F.bitmap_bucket_number(place) == F.col("_bucket"))
     return joined.where(is_set).select(*rows.columns)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` already has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
