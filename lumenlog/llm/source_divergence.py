@@ -169,14 +169,13 @@ def source_distances(terms: DataFrame, groups: DataFrame) -> DataFrame:
     ``groups`` has ``lang, source, total`` and, per language, its numbers of
     ``terms`` and ``sources``.
     """
-    shard_count = F.greatest(F.lit(1), F.ceil(F.col("terms") / SHARD_TERMS))
+    # One number for all languages: terms find their shard without a join by language.
+    shards = -(-(groups.agg(F.max("terms")).first()[0] or 1) // SHARD_TERMS)
     blocks = F.ceil(F.col("sources") / BLOCK_SOURCES)
-    sizes = groups.select("lang", shard_count.alias("shards")).distinct()
     in_shard = Window.partitionBy("lang", "shard")
     placed = (
         terms.where("term <> ''")
-        .join(sizes, "lang")
-        .withColumn("shard", F.pmod(F.xxhash64("term"), "shards"))
+        .withColumn("shard", F.pmod(F.xxhash64("term"), F.lit(shards)))
         .withColumn("place", F.row_number().over(in_shard.orderBy("term")) - 1)
         .withColumn("size", F.count("*").over(in_shard))
     )
@@ -187,7 +186,7 @@ def source_distances(terms: DataFrame, groups: DataFrame) -> DataFrame:
     )
     empty = F.array().cast("array<long>")
     rows = (
-        groups.select("lang", "source", "total", blocks.alias("blocks"), F.explode(F.sequence(F.lit(0).cast("long"), shard_count - 1)).alias("shard"))
+        groups.select("lang", "source", "total", blocks.alias("blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"))
         .join(cells, ["lang", "shard", "source"], "left")
         .join(placed.groupBy("lang", "shard").agg(F.first("size").alias("terms")), ["lang", "shard"], "left")
         .withColumn("block", F.pmod(F.xxhash64("source"), "blocks"))
