@@ -27,3 +27,12 @@ def url_subject_teacher(url: Column | str) -> tuple[Column, Column, Column]:
     subject = F.when(ok, F.substring_index(host, ".", 1))
     teacher = F.when(ok, last_field(parts))
     return subject, teacher, ok
+
+
+def percent_decoded(field: Column) -> Column:
+    """A percent-encoded field as text, or as written where its bytes are not UTF-8."""
+    text = F.try_url_decode(F.replace(field, F.lit("+"), F.lit("%2B")))
+    # the decoder marks bytes that are not UTF-8 with U+FFFD
+    marks = F.length(F.regexp_replace(text, "[^�]", ""))
+    written = F.regexp_count(field, F.lit("(?i)%EF%BF%BD|�"))
+    return F.when(marks == written, text).otherwise(field)

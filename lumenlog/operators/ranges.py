@@ -130,16 +130,22 @@ def valid_rules(ip_rules: DataFrame) -> tuple[DataFrame, BucketPlan]:
     return durable(flagged.where(~F.col("overlap")).drop("overlap")), plan
 
 
+def sorted_out_rules(ip_rules: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid rules, and one row per distinct rejected line text with the first reason that applies."""
+    parsed = parse_rule_lines(ip_rules)
+    formed = parsed.where(F.col("reason").isNull())
+    flagged = durable(validate_rules(formed)[0])
+    triple = ["start_num", "end_num", "province"]
+    overlapping = formed.join(flagged.where("overlap").select(*triple), on=triple, how="left_semi")
+    rejected = parsed.where(F.col("reason").isNotNull()).select("line", "reason").unionByName(
+        overlapping.select("line", F.lit("overlap").alias("reason"))
+    )
+    return flagged.where("NOT overlap").drop("overlap"), rejected.distinct()
+
+
 def rejected_rules(ip_rules: DataFrame) -> DataFrame:
     """One row per distinct rejected line text with the first reason that applies."""
-    parsed = parse_rule_lines(ip_rules)
-    flagged, _ = validate_rules(parsed.where(F.col("reason").isNull()))
-    overlapping = flagged.where(F.col("overlap")).select("start_num", "end_num", "province")
-    bad_overlap = parsed.where(F.col("reason").isNull()).join(
-        overlapping, on=["start_num", "end_num", "province"], how="left_semi"
-    ).select("line", F.lit("overlap").alias("reason"))
-    bad_basic = parsed.where(F.col("reason").isNotNull()).select("line", "reason")
-    return bad_basic.unionByName(bad_overlap).distinct()
+    return sorted_out_rules(ip_rules)[1]
 
 
 def lookup(
@@ -191,3 +197,25 @@ def merge_adjacent(rules: DataFrame) -> DataFrame:
         F.first("province").alias("province"),
         F.count(F.lit(1)).alias("rules"),
     ).drop("_run")
+
+
+def network_blocks(ranges: DataFrame, bits: int = 32) -> DataFrame:
+    """The fewest aligned blocks that fill each closed range: ``start_num, end_num, prefix, province``.
+
+    For each block size at most two blocks of a range are left over once
+    larger ones are taken: the first and the last of that size.
+    """
+    sizes = ranges.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(bits))))
+    size = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_k"))
+    first = F.call_function("shiftright", F.col("start_num") + size - 1, F.col("_k"))
+    last = F.call_function("shiftright", F.col("end_num") + 1, F.col("_k")) - 1
+    ends = sizes.select("*", size.alias("_size"), F.explode(F.array_distinct(F.array(first, last))).alias("_block"), first.alias("_first"), last.alias("_last"))
+    # the block twice as large that holds this one reaches beyond the range
+    low, high = F.col("_block") - F.col("_block") % 2, F.col("_block") - F.col("_block") % 2 + 1
+    alone = (F.col("_k") == bits) | (low < F.col("_first")) | (high > F.col("_last"))
+    return ends.where((F.col("_first") <= F.col("_last")) & alone).select(
+        (F.col("_block") * F.col("_size")).alias("start_num"),
+        ((F.col("_block") + 1) * F.col("_size") - 1).alias("end_num"),
+        (F.lit(bits) - F.col("_k")).alias("prefix"),
+        "province",
+    )

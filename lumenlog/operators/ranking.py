@@ -76,6 +76,17 @@ def with_positions(df: DataFrame, order: Sequence[Column], pos: str = "pos") ->
     return joined.select(*out_cols).sortWithinPartitions(pos)
 
 
+def with_group_positions(df: DataFrame, group: str, order: Sequence[Column], pos: str = "pos") -> DataFrame:
+    """Number the rows of each group 1..n under ``order``, however large a group is.
+
+    Positions over the whole frame, sorted by group first, less those before the group.
+    """
+    placed = with_positions(df, [F.col(group), *order], pos)
+    first = placed.groupBy(F.col(group).alias("_group")).agg((F.min(pos) - 1).alias("_before"))
+    joined = placed.join(first, F.col(group).eqNullSafe(F.col("_group")))
+    return joined.withColumn(pos, F.col(pos) - F.col("_before")).select(*df.columns, pos)
+
+
 def with_running_sum(df: DataFrame, order: Sequence[Column], value: str, out: str) -> DataFrame:
     """Add the running sum of ``value`` in ``order`` (inclusive) to every row.
 

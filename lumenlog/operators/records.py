@@ -74,9 +74,21 @@ def parse_delimited(lines: DataFrame, sep: str, schema: T.StructType, text: str
     return parsed.withColumn("reason", reason).drop("_n")
 
 
+def rows_where(parsed: DataFrame, condition: Column, *cols: str) -> DataFrame:
+    """``cols`` of the rows that meet a condition on parsed columns.
+
+    A plain filter would be pushed below the split and split each line again.
+    """
+    return parsed.select(F.inline(F.when(condition, F.array(F.struct(*cols)))))
+
+
 def parsed_rows(lines: DataFrame, sep: str, schema: T.StructType, trim_numbers: bool = True) -> DataFrame:
     """Only the lines that parse, with the schema's columns."""
     parsed = parse_delimited(lines, sep, schema, trim_numbers=trim_numbers)
-    # a plain filter would be pushed below the split and split each line again
-    row = F.when(F.col("reason").isNull(), F.array(F.struct(*schema.fieldNames())))
-    return parsed.select(F.inline(row))
+    return rows_where(parsed, F.col("reason").isNull(), *schema.fieldNames())
+
+
+def rejected_lines(lines: DataFrame, sep: str, schema: T.StructType, text: str = "line", trim_numbers: bool = True) -> DataFrame:
+    """The lines that don't parse, with their ``reason``."""
+    parsed = parse_delimited(lines, sep, schema, text, trim_numbers, keep_line=True)
+    return rows_where(parsed, F.col("reason").isNotNull(), text, "reason")

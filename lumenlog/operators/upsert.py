@@ -1,19 +1,17 @@
 """A keyed count table kept current by idempotent batch merges.
 
-Plain parquet has no MERGE, so the table is kept merge-on-read, next to an
-index of the ids already counted:
+Plain parquet has no MERGE, so the table is kept merge-on-read:
 
-* ``<root>/seen/batch=<b>/`` holds the ids first counted by batch b, with
-  their keys: the batch's contribution to the table.
+* ``<root>/seen/batch=<b>/`` holds all ids of batch b, with their keys.
 * ``<root>/table/version=<b>/`` is a compacted copy of the whole keyed table
   after batch b, written every ``compact_every`` merges.
 
-Merging batch b keeps only ids that no other batch counted (an anti-join
-against their ``seen``) and writes them as ``seen`` for b.  So batches may come
-late, again or changed, and no id ever counts twice.  The current table is the
-newest valid compacted version plus the counts of the batches after it.  A
-version is valid as long as no batch up to it was written after it.  Batch ids
-must sort (ISO dates do).
+Merging batch b only replaces its own ids.  An id that several batches hold
+counts once, in the first of them; if that batch is merged again without the
+id, the next one counts it.  So batches may come late, again or changed.  The
+current table is the newest valid compacted version plus the ids that only
+later batches hold.  A version is valid as long as no batch up to it was
+written after it.  Batch ids must sort (ISO dates do).
 """
 
 from __future__ import annotations
@@ -76,28 +74,21 @@ class MergedCounts:
         return committed_subfolders(self.spark, self._seen, "batch")
 
     def _seen_of(self, batches: list[str]) -> DataFrame:
-        return self.spark.read.parquet(*[f"{self._seen}/batch={b}" for b in batches])
+        """Ids and keys of some batches, with ``batch``."""
+        paths = [f"{self._seen}/batch={b}" for b in batches]
+        return self.spark.read.option("basePath", self._seen).parquet(*paths)
 
     def merge(self, batch: str, rows: DataFrame) -> None:
         """Merge ``rows`` (``id_col`` and ``keys``) as batch ``batch``."""
         ids = rows.select(self.id_col, *self.keys).dropDuplicates([self.id_col])
-        others = [b for b in self.batches() if b != batch]
-        if others:
-            ids = ids.join(self._seen_of(others).select(self.id_col), self.id_col, "left_anti")
         ids.write.mode("overwrite").parquet(f"{self._seen}/batch={batch}")
-        merged = sorted([*others, batch])
+        merged = self.batches()
         if len(merged) % self.compact_every == 0:
             self._table_upto(merged).write.mode("overwrite").parquet(f"{self._table}/version={merged[-1]}")
 
     def load(self, rows: DataFrame, batch_col: str) -> None:
-        """First load: merges the batches of ``rows`` into an empty table in one pass.
-
-        An id counts in the first of its batches.
-        """
-        first = F.min(F.struct(batch_col, *self.keys)).alias("_first")
-        ids = rows.groupBy(self.id_col).agg(first).select(
-            self.id_col, *[F.col(f"_first.{k}").alias(k) for k in self.keys], F.col(f"_first.{batch_col}").alias("batch")
-        )
+        """First load: merges the batches of ``rows`` into an empty table in one pass."""
+        ids = rows.select(self.id_col, *self.keys, F.col(batch_col).alias("batch")).dropDuplicates(["batch", self.id_col])
         ids.hint("rebalance", "batch").write.mode("overwrite").partitionBy("batch").parquet(self._seen)
         jvm = self.spark.sparkContext._jvm
         folder = jvm.org.apache.hadoop.fs.Path(self._seen)
@@ -115,7 +106,13 @@ class MergedCounts:
         later = [b for b in merged if base is None or b > base]
         parts = []
         if later:
-            parts.append(self._seen_of(later).groupBy(*self.keys).agg(F.count(F.lit(1)).alias(self.count_col)))
+            first = F.min(F.struct("batch", *self.keys)).alias("_first")
+            ids = self._seen_of(later).groupBy(self.id_col).agg(first)
+            earlier = [b for b in merged if b not in later]
+            if earlier:
+                ids = ids.join(self._seen_of(earlier).select(self.id_col), self.id_col, "left_anti")
+            keyed = ids.select(*(F.col("_first")[k].alias(k) for k in self.keys))
+            parts.append(keyed.groupBy(*self.keys).agg(F.count(F.lit(1)).alias(self.count_col)))
         if base is not None:
             parts.append(self.spark.read.parquet(f"{self._table}/version={base}").select(*self.keys, self.count_col))
         table = parts[0]

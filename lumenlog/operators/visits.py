@@ -8,10 +8,12 @@ tuple crosses the network, and malformed rows are dropped before it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lumenlog.functions.urls import url_subject_teacher
+from lumenlog.functions.urls import percent_decoded, url_subject_teacher
 
 
 def parse_visits(visit_log: DataFrame, *keep: str) -> DataFrame:
@@ -36,3 +38,27 @@ def count_by_subject_teacher(visits: DataFrame) -> DataFrame:
 def count_by_teacher(visits: DataFrame) -> DataFrame:
     """Visits per teacher over all subjects."""
     return visits.groupBy("teacher").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def _lower(text: Column) -> Column:
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
+def course_visits(visit_log: DataFrame, *keep: str) -> DataFrame:
+    """One row per distinct visit to a course: ``*keep, subject, teacher``, whatever way its URL is spelled.
+
+    Scheme, port, query, fragment, host case and trailing slashes are ignored.
+    A ``www`` host has its subject in the first part of the path.
+    """
+    # one row per delivered visit id; copies of an id are equal
+    visits = visit_log.select("visit_id", *(c for c in keep if c != "visit_id"), "url").dropDuplicates(["visit_id"])
+    url = F.regexp_extract(F.trim("url", F.lit(" \t\r\n")), r"^[^?#]*", 0)
+    fields = F.array_remove(F.split(F.get(F.split(url, "://", 2), 1), "/"), "")
+    parts = visits.select(*keep, fields.alias("f")).where(F.size("f") > 1)
+    host = F.substring_index(F.substring_index(_lower(F.get("f", 0)), ":", 1), ".", 1)
+    named = parts.select(*keep, "f", host.alias("host")).select(
+        *keep,
+        F.when(F.col("host") == "www", _lower(F.get("f", 1))).otherwise(F.col("host")).alias("subject"),
+        F.when((F.col("host") != "www") | (F.size("f") > 2), percent_decoded(F.element_at("f", -1))).alias("teacher"),
+    )
+    return named.where("subject <> '' AND teacher <> ''")

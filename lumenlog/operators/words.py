@@ -9,7 +9,7 @@ one partial count per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumenlog.functions.fields import split_fields
@@ -56,3 +56,8 @@ def heavy_hitters(words: DataFrame, share: float, support: float | None = None)
         .where(F.col("word").isNotNull() & (F.col("est_counts") >= F.col("_total") * F.lit(share)))
         .select("word", F.col("est_counts").cast("double").alias("est_counts"))
     )
+
+
+def terms_of(text: Column | str) -> Column:
+    """Lower-cased runs of letters, combining marks and decimal digits, in order."""
+    return F.transform(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0)), F.lower)

@@ -9,7 +9,7 @@ and overlapping rules are dropped, so each address matches at most one rule.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,11 +17,11 @@ from lumenlog.functions.fields import split_fields
 from lumenlog.functions.timeutil import utc_day, utc_hour
 from lumenlog.operators.access import accepted_lines, distinct_lines, parse_access
 from lumenlog.operators.linkrank import pagerank
-from lumenlog.operators.ranges import UNKNOWN, lookup, merge_adjacent, rejected_rules, valid_rules
+from lumenlog.operators.ranges import UNKNOWN, lookup, merge_adjacent, network_blocks, rejected_rules, sorted_out_rules, valid_rules
 from lumenlog.operators.ranking import count_by, top_n_per_group, with_previous
 from lumenlog.operators.sessions import sessionize
-from lumenlog.session import scratch_path
-from lumenlog.sources.tables import read_table
+from lumenlog.session import durable, scratch_path
+from lumenlog.sources.tables import Sources, read_table
 
 
 def located_lines(access_lines: DataFrame, ip_rules: DataFrame, *cols: str) -> DataFrame:
@@ -30,25 +30,29 @@ def located_lines(access_lines: DataFrame, ip_rules: DataFrame, *cols: str) -> D
     return lookup(accepted_lines(access_lines, *cols), rules, plan)
 
 
-def _located(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+def _located(spark: SparkSession, data_dir: Sources, *cols: str) -> DataFrame:
     return located_lines(read_table(spark, data_dir, "access_lines"), read_table(spark, data_dir, "ip_rules"), *cols)
 
 
 # ---------------------------------------------------------------- rules
 
 
-def load_ip_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid, disjoint rules: ``start_num, end_num, province``."""
-    rules, _ = valid_rules(read_table(spark, data_dir, "ip_rules"))
+def load_ip_rules(spark: SparkSession, data_dir: Sources, quarantine_path: str | None = None) -> DataFrame:
+    """Valid, disjoint rules: ``start_num, end_num, province``.
+
+    Rejected rule lines are written to a quarantine with their reason.
+    """
+    rules, rejected = sorted_out_rules(read_table(spark, data_dir, "ip_rules"))
+    rejected.write.mode("overwrite").parquet(quarantine_path or scratch_path(spark, "ip-rule-quarantine"))
     return rules
 
 
-def rejected_ip_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_ip_rules(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Rule lines that validation rejects, one per distinct text, with the reason."""
     return rejected_rules(read_table(spark, data_dir, "ip_rules"))
 
 
-def ip_rules_merge_adjacent(spark: SparkSession, data_dir: str) -> DataFrame:
+def ip_rules_merge_adjacent(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Valid rules with touching same-province ranges merged into one."""
     rules, _ = valid_rules(read_table(spark, data_dir, "ip_rules"))
     return merge_adjacent(rules)
@@ -57,19 +61,19 @@ def ip_rules_merge_adjacent(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- parsing
 
 
-def parse_access_line(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_access_line(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Every raw line (replays included) split into typed fields."""
     parsed = parse_access(read_table(spark, data_dir, "access_lines"))
     return parsed.select("seq_no", "event_time", "ip", "ip_num", "host", "path", "agent", "referer")
 
 
-def ip_to_number(spark: SparkSession, data_dir: str) -> DataFrame:
+def ip_to_number(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Each distinct line's IP text and its number (null when it does not convert)."""
     parsed = parse_access(read_table(spark, data_dir, "access_lines"))
     return distinct_lines(parsed, "ip", "ip_num")
 
 
-def access_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def access_line_rejects(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Distinct lines that cannot be located, counted by reason."""
     parsed = parse_access(read_table(spark, data_dir, "access_lines"))
     bad = distinct_lines(parsed, "reason").where(F.col("reason").isNotNull())
@@ -79,7 +83,7 @@ def access_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- location
 
 
-def ip_range_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def ip_range_lookup(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Every accepted line with its IP, number and province."""
     return _located(spark, data_dir, "ip").select("seq_no", "ip", "ip_num", "province")
 
@@ -89,12 +93,12 @@ def province_hit_counts_frame(access_lines: DataFrame, ip_rules: DataFrame) -> D
     return count_by(located_lines(access_lines, ip_rules), "province")
 
 
-def province_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def province_hit_counts(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Accepted lines per province, '未知' included."""
     return province_hit_counts_frame(read_table(spark, data_dir, "access_lines"), read_table(spark, data_dir, "ip_rules"))
 
 
-def unknown_ip_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_ip_blocks(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Unlocated hits and distinct addresses per /16 block (first two octets)."""
     unknown = _located(spark, data_dir).where(F.col("province") == F.lit(UNKNOWN))
     return unknown.groupBy(F.shiftright("ip_num", 16).alias("block")).agg(
@@ -102,28 +106,28 @@ def unknown_ip_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def province_distinct_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+def province_distinct_ips(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Exact hits and distinct addresses per province."""
     return _located(spark, data_dir).groupBy("province").agg(
         F.count(F.lit(1)).alias("hits"), F.count_distinct("ip_num").alias("ips")
     )
 
 
-def approx_distinct_ips_per_province(spark: SparkSession, data_dir: str, lg_registers: int = 14) -> DataFrame:
+def approx_distinct_ips_per_province(spark: SparkSession, data_dir: Sources, lg_registers: int = 14) -> DataFrame:
     """Exact hits and a HyperLogLog estimate of distinct addresses per province."""
     return _located(spark, data_dir).groupBy("province").agg(
         F.count(F.lit(1)).alias("hits"), F.hll_sketch_estimate(F.hll_sketch_agg("ip_num", lg_registers)).cast("double").alias("approx_ips")
     )
 
 
-def province_top_ips(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+def province_top_ips(spark: SparkSession, data_dir: Sources, n: int = 10) -> DataFrame:
     """The n busiest addresses of each province."""
     counts = _located(spark, data_dir).groupBy("province", "ip_num").agg(F.count(F.lit(1)).alias("hits"))
     ranked = top_n_per_group(counts, ["province"], [F.desc("hits"), F.asc("ip_num")], n)
     return ranked.select("province", "ip_num", "hits", "pos")
 
 
-def province_top_paths(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+def province_top_paths(spark: SparkSession, data_dir: Sources, n: int = 5) -> DataFrame:
     """The n most requested paths (queries included) of each province."""
     lines = _located(spark, data_dir, "path").where(F.col("path").isNotNull())
     counts = lines.groupBy("province", "path").agg(F.count(F.lit(1)).alias("hits"))
@@ -131,13 +135,13 @@ def province_top_paths(spark: SparkSession, data_dir: str, n: int = 5) -> DataFr
     return ranked.select("province", "path", "hits", "pos")
 
 
-def province_hourly_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def province_hourly_hits(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Hits per province per UTC hour of event time (late arrivals count when they happened)."""
     lines = _located(spark, data_dir, "event_time").where(F.col("event_time").isNotNull())
     return lines.groupBy("province", utc_hour("event_time").alias("hour")).agg(F.count(F.lit(1)).alias("hits"))
 
 
-def sampled_province_shares(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+def sampled_province_shares(spark: SparkSession, data_dir: Sources, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """Estimate each province's share of hits from a random sample of lines.
 
     The sample is a Bernoulli draw keyed by a seeded hash of ``seq_no``, so
@@ -165,7 +169,7 @@ def sampled_province_shares(spark: SparkSession, data_dir: str, fraction: float
 # ---------------------------------------------------------------- sessions and links
 
 
-def ip_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+def ip_sessions(spark: SparkSession, data_dir: Sources, gap_seconds: int = 1800) -> DataFrame:
     """Sessions per address split by more than 30 minutes of inactivity."""
     lines = accepted_lines(read_table(spark, data_dir, "access_lines"), "event_time")
     return sessionize(lines.where(F.col("event_time").isNotNull()), "ip_num", "event_time", gap_seconds)
@@ -183,7 +187,7 @@ def referer_edges(access_lines: DataFrame) -> DataFrame:
     return edges.where(F.col("src") != F.col("dst")).distinct()
 
 
-def referer_host_rank(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
+def referer_host_rank(spark: SparkSession, data_dir: Sources, iterations: int = 20) -> DataFrame:
     """PageRank of hosts over referer-to-host links (20 iterations, damping 0.85)."""
     edges = referer_edges(read_table(spark, data_dir, "access_lines"))
     return pagerank(edges, iterations).select(F.col("node").alias("host"), "rank")
@@ -241,7 +245,7 @@ def write_curated(curated: DataFrame, table_path: str) -> None:
     )
 
 
-def access_log_curate(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+def access_log_curate(spark: SparkSession, data_dir: Sources, out_path: str | None = None) -> DataFrame:
     """Curate raw lines into a day-partitioned table with a quarantine; read the table back."""
     root = out_path or scratch_path(spark, "access-curated")
     curated, quarantine = curate_frames(read_table(spark, data_dir, "access_lines"), read_table(spark, data_dir, "ip_rules"))
@@ -250,10 +254,67 @@ def access_log_curate(spark: SparkSession, data_dir: str, out_path: str | None =
     return spark.read.schema(CURATED_SCHEMA).parquet(f"{root}/table").select(*CURATED_COLUMNS)
 
 
+# ---------------------------------------------------------------- files for searches
+
+
+def access_log_layout(
+    spark: SparkSession, data_dir: Sources, path: str | None = None, files: int = 64, steps: int = 256
+) -> DataFrame:
+    """Store the curated log so that a search by address or by time reads few files; return what each holds.
+
+    Rows are filed along a Z curve.  Address and time are each cut into
+    ``steps`` parts with about as many rows, and the bits of the two part
+    numbers alternate in the sort key.  So each file covers a narrow range of
+    both, and Parquet's statistics let a filter on either skip the others.
+    """
+    path = path or scratch_path(spark, "access-layout")
+    curated = durable(curate_frames(read_table(spark, data_dir, "access_lines"), read_table(spark, data_dir, "ip_rules"))[0])
+    cuts = [i / steps for i in range(1, steps)]
+    time = F.unix_micros("event_time")
+    at = lambda c: F.percentile_approx(c, F.lit(cuts), F.lit(10_000))
+    bounds = curated.agg(at("ip_num"), at(time)).first()
+    bits = (steps - 1).bit_length()
+
+    address, moment = (position(v, b or []) for v, b in zip((F.col("ip_num"), time), bounds))
+    key = sum(
+        (F.shiftright(x, i).bitwiseAND(F.lit(1)) * F.lit(1 << (2 * i + shift)) for i in range(bits) for shift, x in enumerate((moment, address))),
+        F.lit(0),
+    )
+    ordered = curated.withColumn("_z", key).repartitionByRange(files, "_z", "ip_num", "event_time", "seq_no").sortWithinPartitions("_z", "ip_num")
+    ordered.drop("_z").write.mode("overwrite").parquet(path)
+    name = F.element_at(F.split("_metadata.file_path", "/"), -1)
+    return spark.read.parquet(path).groupBy(name.alias("file")).agg(
+        F.count("*").alias("lines"),
+        F.min("ip_num").alias("first_ip_num"),
+        F.max("ip_num").alias("last_ip_num"),
+        F.min("event_time").alias("first_time"),
+        F.max("event_time").alias("last_time"),
+    )
+
+
+def position(value: Column, ends: list[int]) -> Column:
+    """How many of the sorted ``ends`` are at most ``value``."""
+    return F.size(F.filter(F.lit(ends).cast("array<long>"), lambda e: e <= value))
+
+
 IPV4_LAST = 4294967295  # 255.255.255.255 as a number
 
 
-def ip_rules_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def ipv4_rules(spark: SparkSession, data_dir: Sources) -> DataFrame:
+    """Valid rules, cut off at the last IPv4 address."""
+    rules, _ = valid_rules(read_table(spark, data_dir, "ip_rules"))
+    return rules.where(F.col("start_num") <= IPV4_LAST).withColumn("end_num", F.least("end_num", F.lit(IPV4_LAST).cast("long")))
+
+
+def province_cidr_blocks(spark: SparkSession, data_dir: Sources) -> DataFrame:
+    """Each province's addresses as the fewest network blocks, such as ``10.0.4.0/22``."""
+    blocks = network_blocks(merge_adjacent(ipv4_rules(spark, data_dir)))
+    octets = [F.shiftright("start_num", s).bitwiseAND(F.lit(255)).cast("string") for s in (24, 16, 8, 0)]
+    cidr = F.concat(F.concat_ws(".", *octets), F.lit("/"), F.col("prefix").cast("string"))
+    return blocks.select(cidr.alias("cidr"), "start_num", "end_num", "province")
+
+
+def ip_rules_gaps(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Address ranges of the IPv4 space that no valid rule covers.
 
     These are the ranges whose hits are labelled '未知' ("unknown").  One row
@@ -262,9 +323,7 @@ def ip_rules_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     computed across partitions; the range after the last rule is added from
     one aggregate.
     """
-    rules, _ = valid_rules(read_table(spark, data_dir, "ip_rules"))
-    # rules may reach beyond the last IPv4 address
-    rules = rules.where(F.col("start_num") <= IPV4_LAST).withColumn("end_num", F.least("end_num", F.lit(IPV4_LAST).cast("long")))
+    rules = ipv4_rules(spark, data_dir)
     paired = with_previous(rules.select("start_num", "end_num"), [F.col("start_num")], "end_num", "prev_end")
     gap_start = F.coalesce(F.col("prev_end") + F.lit(1), F.lit(0))
     inner = paired.where(F.col("start_num") > gap_start).select(

@@ -4,52 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
-from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenlog.functions.timeutil import utc_day
-from lumenlog.operators.ranking import count_by, top_n_per_group
-from lumenlog.operators.records import parse_delimited
-from lumenlog.operators.visits import distinct_visits
+from lumenlog.operators.ranking import count_by, top_n_per_group, with_group_positions, with_positions
+from lumenlog.operators.records import parsed_rows, rejected_lines
+from lumenlog.operators.visits import course_visits, distinct_visits
+from lumenlog.operators.words import terms_of
+from lumenlog.plans.access import province_hit_counts
+from lumenlog.plans.notes import word_count
 from lumenlog.plans.people import TEACHER_SCHEMA
+from lumenlog.plans.visits import top3_teachers_per_subject
 from lumenlog.session import durable, scratch_path
-from lumenlog.sources.tables import read_table
+from lumenlog.sources.tables import Sources, read_table
 
 
-def _decoded(field: Column) -> Column:
-    """A percent-encoded field as text, or as written where its bytes are not UTF-8."""
-    text = F.try_url_decode(F.replace(field, F.lit("+"), F.lit("%2B")))
-    # the decoder marks bytes that are not UTF-8 with U+FFFD
-    marks = F.length(F.regexp_replace(text, "[^�]", ""))
-    written = F.regexp_count(field, F.lit("(?i)%EF%BF%BD|�"))
-    return F.when(marks == written, text).otherwise(field)
+def canonical_teacher_ranking(spark: SparkSession, data_dir: Sources) -> DataFrame:
+    """Teachers of each subject by visits, with all spellings of a course URL counted as one."""
+    counts = count_by(course_visits(read_table(spark, data_dir, "visit_log")), "subject", "teacher", name="visits")
+    return with_group_positions(counts, "subject", [F.desc("visits"), F.col("teacher")])
 
 
-def canonical_teacher_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Teachers of each subject by visits, with all spellings of a course URL counted as one.
-
-    Scheme, port, query, fragment, host case and trailing slashes are ignored.
-    A ``www`` host has its subject in the first part of the path.
-    """
-    lower = lambda c: F.translate(c, ascii_uppercase, ascii_lowercase)
-    # one row per delivered visit id; copies of an id are equal
-    visits = read_table(spark, data_dir, "visit_log").select("visit_id", "url").dropDuplicates(["visit_id"])
-    url = F.regexp_extract(F.trim("url", F.lit(" \t\r\n")), r"^[^?#]*", 0)
-    fields = F.array_remove(F.split(F.get(F.split(url, "://", 2), 1), "/"), "")
-    parts = visits.select(fields.alias("f")).where(F.size("f") > 1)
-    host = F.substring_index(F.substring_index(lower(F.get("f", 0)), ":", 1), ".", 1)
-    named = parts.select("f", host.alias("host")).select(
-        F.when(F.col("host") == "www", lower(F.get("f", 1))).otherwise(F.col("host")).alias("subject"),
-        F.when((F.col("host") != "www") | (F.size("f") > 2), _decoded(F.element_at("f", -1))).alias("teacher"),
-    )
-    counts = count_by(named.where("subject <> '' AND teacher <> ''"), "subject", "teacher", name="visits")
-    order = Window.partitionBy("subject").orderBy(F.desc("visits"), "teacher")
-    return counts.withColumn("pos", F.row_number().over(order).cast("long"))
-
-
-def teacher_weekly_trend(spark: SparkSession, data_dir: str, least_visits: int = 10) -> DataFrame:
+def teacher_weekly_trend(spark: SparkSession, data_dir: Sources, least_visits: int = 10) -> DataFrame:
     """Change of each teacher's visits from week to week (Sunday to Saturday, UTC).
 
     Weeks in which a teacher has fewer than ``least_visits``, and had so the
@@ -67,11 +45,10 @@ def teacher_weekly_trend(spark: SparkSession, data_dir: str, least_visits: int =
     return kept.select("*", change.alias("change"), F.try_divide(change, F.col("prev_visits")).alias("change_rate"))
 
 
-def file_keywords(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+def file_keywords(spark: SparkSession, data_dir: Sources, n: int = 10) -> DataFrame:
     """The terms that set each text file apart most: frequent in it, found in few others."""
-    lines = read_table(spark, data_dir, "note_lines")
-    terms = lines.select("file_id", F.explode(F.regexp_extract_all("line", F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))).alias("term"))
-    counts = durable(count_by(terms.select("file_id", F.lower("term").alias("term")), "file_id", "term", name="counts"))
+    terms = read_table(spark, data_dir, "note_lines").select("file_id", F.explode(terms_of("line")).alias("term"))
+    counts = durable(count_by(terms, "file_id", "term", name="counts"))
     total = counts.select("file_id").distinct().count()
     scored = counts.join(count_by(counts, "term", name="files"), "term").withColumn(
         "score", F.round(F.col("counts") * F.log(F.lit(total) / F.col("files")), 6)
@@ -80,16 +57,16 @@ def file_keywords(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return best.select("file_id", "pos", "term", "counts", "files", "score")
 
 
-def teacher_registry(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+def teacher_registry(spark: SparkSession, data_dir: Sources, out_path: str | None = None) -> DataFrame:
     """One record per teacher id, written as a table and read back.
 
     Next to ``registry`` lie ``conflicts``, all records of ids whose records
     differ, and ``quarantine``, the lines that do not parse, with a reason.
     """
     root = out_path or scratch_path(spark, "teacher-registry")
-    parsed = parse_delimited(read_table(spark, data_dir, "teacher_lines"), ",", TEACHER_SCHEMA, keep_line=True)
-    parsed.where("reason IS NOT NULL").select("line", "reason").write.mode("overwrite").parquet(f"{root}/quarantine")
-    records = durable(parsed.where("reason IS NULL").select(*TEACHER_SCHEMA.fieldNames()).distinct())
+    lines = read_table(spark, data_dir, "teacher_lines")
+    rejected_lines(lines, ",", TEACHER_SCHEMA).write.mode("overwrite").parquet(f"{root}/quarantine")
+    records = durable(parsed_rows(lines, ",", TEACHER_SCHEMA).distinct())
     versions = count_by(records, "id", name="versions")
     records.join(versions.where("versions = 1"), "id", "left_semi").write.mode("overwrite").parquet(f"{root}/registry")
     records.join(versions.where("versions > 1"), "id", "left_semi").write.mode("overwrite").parquet(f"{root}/conflicts")
@@ -104,3 +81,52 @@ def load_text_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """
     texts = [spark.read.text(path).select(F.lit(source).alias("source"), F.col("value").alias("line")) for source, path in paths.items()]
     return count_by(reduce(DataFrame.union, texts), "source", "line", name="occurrences")
+
+
+def teacher_name_variants(spark: SparkSession, data_dir: Sources) -> DataFrame:
+    """Teachers of one subject whose names are one character apart, to find misspelt course URLs.
+
+    Two names that differ in one place are equal once that place is cut out of
+    both, or out of the longer one.  So names meet through hashes of what is
+    left of them without one character, and no name is compared with all others.
+    """
+    names = durable(count_by(course_visits(read_table(spark, data_dir, "visit_log")), "subject", "teacher", name="visits"))
+    size = F.char_length("teacher")
+    without = lambda name, i: F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.char_length(name)))
+    cuts = F.transform(F.sequence(F.lit(1), size), lambda i: F.struct(i.alias("place"), F.xxhash64(without("teacher", i)).alias("rest")))
+    cut = durable(names.select("*", size.alias("size"), F.inline(cuts)))
+    side = lambda df, s: df.select(*(F.col(c).alias(c + s) for c in df.columns))
+    same = (F.col("subject_a") == F.col("subject_b")) & (F.col("rest_a") == F.col("rest_b"))
+    replaced = side(cut, "_a").join(
+        side(cut, "_b"), same & (F.col("place_a") == F.col("place_b")) & (F.col("size_a") == F.col("size_b")) & (F.col("teacher_a") < F.col("teacher_b"))
+    )
+    # Cutting either of two equal neighbours leaves the same rest.
+    longer = side(cut.dropDuplicates(["subject", "teacher", "rest"]), "_a")
+    shorter = side(names.select("*", size.alias("size"), F.xxhash64("teacher").alias("rest")), "_b")
+    inserted = longer.join(shorter, same & (F.col("size_a") == F.col("size_b") + 1))
+    # The texts themselves decide, since hashes may agree by chance.
+    replaced = replaced.where(without("teacher_a", F.col("place_a")) == without("teacher_b", F.col("place_b")))
+    inserted = inserted.where(without("teacher_a", F.col("place_a")) == F.col("teacher_b"))
+    columns = ["subject_a", "teacher_a", "teacher_b", "visits_a", "visits_b"]
+    pairs = replaced.select(*columns).union(inserted.select(*columns))
+    swap = F.col("teacher_a") > F.col("teacher_b")
+    pick = lambda x, y, name: F.when(swap, F.col(y)).otherwise(F.col(x)).alias(name)
+    return pairs.select(
+        F.col("subject_a").alias("subject"),
+        pick("teacher_a", "teacher_b", "name_a"),
+        pick("teacher_b", "teacher_a", "name_b"),
+        pick("visits_a", "visits_b", "visits_a"),
+        pick("visits_b", "visits_a", "visits_b"),
+    )
+
+
+def site_report(spark: SparkSession, data_dir: Sources) -> DataFrame:
+    """Top teachers per subject, hits per province and word counts in one table, with positions."""
+    teachers = top3_teachers_per_subject(spark, data_dir).select(
+        F.lit("teachers").alias("report"), F.col("subject").alias("grp"), F.col("teacher").alias("item"), "cnt", "pos"
+    )
+    provinces = with_positions(province_hit_counts(spark, data_dir), [F.desc("cnt"), F.asc("province")])
+    words = word_count(spark, data_dir)
+    return teachers.union(provinces.select(F.lit("provinces"), F.lit(""), "province", "cnt", "pos")).union(
+        words.select(F.lit("words"), F.lit(""), "word", "counts", "pos")
+    )

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lumenlog.operators.ranking import count_by, top_k, with_positions
-from lumenlog.operators.records import parse_delimited, parsed_rows, schema_of
+from lumenlog.operators.records import parsed_rows, rejected_lines, schema_of
 from lumenlog.session import scratch_path
-from lumenlog.sources.tables import read_table
+from lumenlog.sources.tables import Sources, read_table
 
 
 @dataclass
@@ -54,12 +54,12 @@ ORDER BY fv DESC, age ASC, id ASC, name ASC
 """
 
 
-def teachers(spark: SparkSession, data_dir: str) -> DataFrame:
+def teachers(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Parsed teacher rows (id, name, age, fv); lines that do not parse are skipped."""
     return parsed_rows(read_table(spark, data_dir, "teacher_lines"), ",", TEACHER_SCHEMA, trim_numbers=True)
 
 
-def scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def scores(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Parsed score rows (name, age, fv); numbers must be exact, no spaces allowed."""
     return parsed_rows(read_table(spark, data_dir, "score_lines"), " ", SCORE_SCHEMA, trim_numbers=False)
 
@@ -67,27 +67,25 @@ def scores(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- parsing
 
 
-def parse_teacher_lines(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+def parse_teacher_lines(spark: SparkSession, data_dir: Sources, quarantine_path: str | None = None) -> DataFrame:
     """Parsed teacher rows; rejected lines are written to a quarantine with their reason."""
     path = quarantine_path or scratch_path(spark, "teacher-quarantine")
-    parsed = parse_delimited(read_table(spark, data_dir, "teacher_lines"), ",", TEACHER_SCHEMA, keep_line=True)
-    parsed.where(F.col("reason").isNotNull()).select("line", "reason").write.mode("overwrite").parquet(path)
-    return parsed.where(F.col("reason").isNull()).select(*TEACHER_SCHEMA.fieldNames())
+    lines = read_table(spark, data_dir, "teacher_lines")
+    rejected_lines(lines, ",", TEACHER_SCHEMA).write.mode("overwrite").parquet(path)
+    return parsed_rows(lines, ",", TEACHER_SCHEMA)
 
 
-def rejected_teacher_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_teacher_lines(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Distinct rejected teacher lines with their first reason and how often they occur."""
-    parsed = parse_delimited(read_table(spark, data_dir, "teacher_lines"), ",", TEACHER_SCHEMA, keep_line=True)
-    bad = parsed.where(F.col("reason").isNotNull())
-    return count_by(bad, "line", "reason", name="occurrences")
+    return count_by(rejected_lines(read_table(spark, data_dir, "teacher_lines"), ",", TEACHER_SCHEMA), "line", "reason", name="occurrences")
 
 
-def parse_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_score_lines(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Parsed score rows (name, age, fv)."""
     return scores(spark, data_dir)
 
 
-def format_score_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def format_score_records(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Each score row rendered as ``name:<name>, age: <age> , fv: <fv>``."""
     rows = scores(spark, data_dir)
     record = F.concat(
@@ -120,12 +118,12 @@ SORT_RULES = {"score_then_age": score_then_age, "age_only": age_only, "derived_k
 DEFAULT_RULES = ["score_then_age", "age_only"]
 
 
-def score_sort(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_sort(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Score rows by fv descending, then age ascending, with positions."""
     return with_positions(scores(spark, data_dir), score_then_age())
 
 
-def score_sort_by_rule(spark: SparkSession, data_dir: str, rules: list[str] | None = None) -> DataFrame:
+def score_sort_by_rule(spark: SparkSession, data_dir: Sources, rules: list[str] | None = None) -> DataFrame:
     """Score rows under each named ordering rule, with positions within the rule."""
     rows = scores(spark, data_dir)
     out = None
@@ -135,25 +133,25 @@ def score_sort_by_rule(spark: SparkSession, data_dir: str, rules: list[str] | No
     return out
 
 
-def teacher_filter_sort(spark: SparkSession, data_dir: str, threshold: float = 98.0) -> DataFrame:
+def teacher_filter_sort(spark: SparkSession, data_dir: Sources, threshold: float = 98.0) -> DataFrame:
     """Teachers with fv strictly above the threshold, best first, with positions."""
     kept = teachers(spark, data_dir).where(F.col("fv") > F.lit(threshold))
     return with_positions(kept, [F.desc("fv"), F.asc("age"), F.asc("id"), F.asc("name")])
 
 
-def teacher_project_sort(spark: SparkSession, data_dir: str) -> DataFrame:
+def teacher_project_sort(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Teachers projected to name, age and fv, best first, with positions."""
     kept = teachers(spark, data_dir).select("name", "age", "fv")
     return with_positions(kept, [F.desc("fv"), F.asc("age"), F.asc("name")])
 
 
-def teacher_sql_order_by(spark: SparkSession, data_dir: str) -> DataFrame:
+def teacher_sql_order_by(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Teachers sorted by SQL text over the registered view ``t_boy``, with positions."""
     teachers(spark, data_dir).createOrReplaceTempView(TEACHER_VIEW)
     ordered = spark.sql(TEACHER_ORDER_QUERY)
     return with_positions(ordered, [F.desc("fv"), F.asc("age"), F.asc("id"), F.asc("name")])
 
 
-def preview_teacher_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+def preview_teacher_rows(spark: SparkSession, data_dir: Sources, n: int = 20) -> DataFrame:
     """The first n teachers by id (then name, age, fv), with positions."""
     return top_k(teachers(spark, data_dir), [F.asc("id"), F.asc("name"), F.asc("age"), F.asc("fv")], n)

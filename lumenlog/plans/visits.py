@@ -16,9 +16,9 @@ from lumenlog.functions.fields import field, last_field, split_fields
 from lumenlog.functions.timeutil import utc_day
 from lumenlog.operators.ranking import ordered_list_per_group, top_k, top_n_per_group, with_positions
 from lumenlog.operators.visits import count_by_subject_teacher, count_by_teacher, distinct_visits, parse_visits
-from lumenlog.session import scratch_path
+from lumenlog.session import durable, scratch_path
 from lumenlog.sources.files import read_partitioned, write_partitioned
-from lumenlog.sources.tables import read_table
+from lumenlog.sources.tables import Sources, read_table
 
 LISTED_SUBJECTS = ["bigdata", "javaee", "php"]
 
@@ -28,7 +28,7 @@ def by_count() -> list:
     return [F.desc("cnt"), F.asc("teacher")]
 
 
-def _visits(spark: SparkSession, data_dir: str, *keep: str, subjects: list[str] | None = None) -> DataFrame:
+def _visits(spark: SparkSession, data_dir: Sources, *keep: str, subjects: list[str] | None = None) -> DataFrame:
     log = read_table(spark, data_dir, "visit_log")
     if subjects is None:
         return distinct_visits(log, *keep)
@@ -39,19 +39,19 @@ def _visits(spark: SparkSession, data_dir: str, *keep: str, subjects: list[str]
 # ---------------------------------------------------------------- parsing
 
 
-def parse_visit_url(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_visit_url(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Every raw row (replays included) with its subject, teacher and ok flag."""
     return parse_visits(read_table(spark, data_dir, "visit_log"))
 
 
-def split_url_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_url_fields(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Each distinct visit's URL split on '/', trailing empty fields dropped."""
     log = read_table(spark, data_dir, "visit_log").select("visit_id", "url").dropDuplicates(["visit_id"])
     fields = split_fields(F.col("url"), "/")
     return log.select("visit_id", fields.alias("fields"), F.size(fields).cast("long").alias("n_fields"))
 
 
-def url_host_and_last_field(spark: SparkSession, data_dir: str) -> DataFrame:
+def url_host_and_last_field(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Host (third field) and last field of each distinct visit's URL."""
     log = read_table(spark, data_dir, "visit_log").select("visit_id", "url").dropDuplicates(["visit_id"])
     fields = split_fields(F.col("url"), "/")
@@ -59,7 +59,7 @@ def url_host_and_last_field(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.select("visit_id", host.alias("host"), last_field(fields).alias("last_field"))
 
 
-def distinct_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_subjects(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """The distinct subjects of well-formed rows."""
     parsed = parse_visits(read_table(spark, data_dir, "visit_log"))
     return parsed.where(F.col("ok")).select("subject").distinct()
@@ -68,37 +68,36 @@ def distinct_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- counting
 
 
-def teacher_visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def teacher_visit_counts(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Visits per teacher across all subjects, unordered."""
     return count_by_teacher(_visits(spark, data_dir))
 
 
-def subject_teacher_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def subject_teacher_counts(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Visits per (subject, teacher), unordered."""
     return count_by_subject_teacher(_visits(spark, data_dir))
 
 
-def one_subject_counts(spark: SparkSession, data_dir: str, subject: str = "bigdata") -> DataFrame:
+def one_subject_counts(spark: SparkSession, data_dir: Sources, subject: str = "bigdata") -> DataFrame:
     """Teacher counts of one subject, matched exactly; the filter runs before any shuffle."""
     return count_by_subject_teacher(_visits(spark, data_dir, subjects=[subject]))
 
 
-def subject_teacher_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def subject_teacher_lists(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Every (teacher, cnt) of a subject in one list, most visited first, never cut."""
     counts = count_by_subject_teacher(_visits(spark, data_dir))
     lists = ordered_list_per_group(counts, "subject", [F.negative("cnt"), F.col("teacher")], ["teacher", "cnt"], "teachers")
     return lists.withColumn("n_teachers", F.size("teachers").cast("long"))
 
 
-def subject_visit_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def subject_visit_share(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Visits per subject and their share of all well-formed visits."""
-    per_subject = _visits(spark, data_dir).groupBy("subject").agg(F.count(F.lit(1)).alias("visits"))
-    # one row per subject reaches this window, so the total is cheap
-    total = F.sum("visits").over(Window.partitionBy())
-    return per_subject.select("subject", "visits", (F.col("visits") / total).cast("double").alias("share"))
+    per_subject = durable(_visits(spark, data_dir).groupBy("subject").agg(F.count(F.lit(1)).alias("visits")))
+    total = per_subject.agg(F.sum("visits")).first()[0]
+    return per_subject.select("subject", "visits", (F.col("visits") / F.lit(total)).cast("double").alias("share"))
 
 
-def subject_daily_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def subject_daily_visits(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Distinct visits and distinct teachers per subject and UTC visit day."""
     visits = _visits(spark, data_dir, "visited_at").where(F.col("visited_at").isNotNull())
     daily = visits.withColumn("day", utc_day("visited_at"))
@@ -110,29 +109,29 @@ def subject_daily_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- ranking
 
 
-def favorite_teacher(spark: SparkSession, data_dir: str) -> DataFrame:
+def favorite_teacher(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """The single most visited teacher (no rows for an input without visits)."""
     return top_k(count_by_teacher(_visits(spark, data_dir)), by_count(), 1).select("teacher", "cnt")
 
 
-def top_k_teachers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_k_teachers(spark: SparkSession, data_dir: Sources, k: int = 10) -> DataFrame:
     """The first k teachers of the overall ranking, with positions."""
     return top_k(count_by_teacher(_visits(spark, data_dir)), by_count(), k)
 
 
-def teacher_visit_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def teacher_visit_ranking(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Every teacher with its 1-based position, delivered in position order."""
     return with_positions(count_by_teacher(_visits(spark, data_dir)), by_count())
 
 
-def top3_teachers_per_subject(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+def top3_teachers_per_subject(spark: SparkSession, data_dir: Sources, n: int = 3) -> DataFrame:
     """The n most visited teachers of every subject."""
     counts = count_by_subject_teacher(_visits(spark, data_dir))
     return top_n_per_group(counts, ["subject"], by_count(), n).select("subject", "teacher", "cnt", "pos")
 
 
 def top3_teachers_listed_subjects(
-    spark: SparkSession, data_dir: str, subjects: list[str] | None = None, n: int = 3
+    spark: SparkSession, data_dir: Sources, subjects: list[str] | None = None, n: int = 3
 ) -> DataFrame:
     """Top n teachers for a fixed subject list; other subjects are filtered out first."""
     chosen = list(subjects or LISTED_SUBJECTS)
@@ -140,13 +139,13 @@ def top3_teachers_listed_subjects(
     return top_n_per_group(counts, ["subject"], by_count(), n).select("subject", "teacher", "cnt", "pos")
 
 
-def top3_teachers_nested(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+def top3_teachers_nested(spark: SparkSession, data_dir: Sources, n: int = 3) -> DataFrame:
     """One row per subject with its top n as an ordered list of (teacher, cnt)."""
     flat = top3_teachers_per_subject(spark, data_dir, n)
     return ordered_list_per_group(flat, "subject", [F.col("pos")], ["teacher", "cnt"], "top")
 
 
-def daily_top3_teachers_per_subject(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+def daily_top3_teachers_per_subject(spark: SparkSession, data_dir: Sources, n: int = 3) -> DataFrame:
     """Top n teachers per (UTC visit day, subject)."""
     visits = _visits(spark, data_dir, "visited_at").where(F.col("visited_at").isNotNull())
     counts = visits.withColumn("day", utc_day("visited_at")).groupBy("day", "subject", "teacher").agg(
@@ -158,7 +157,7 @@ def daily_top3_teachers_per_subject(spark: SparkSession, data_dir: str, n: int =
 # ---------------------------------------------------------------- approximate
 
 
-def approx_distinct_teachers_per_subject(spark: SparkSession, data_dir: str, lg_registers: int = 14) -> DataFrame:
+def approx_distinct_teachers_per_subject(spark: SparkSession, data_dir: Sources, lg_registers: int = 14) -> DataFrame:
     """Exact visits and a HyperLogLog estimate of distinct teachers per subject."""
     return _visits(spark, data_dir).groupBy("subject").agg(
         F.count(F.lit(1)).alias("visits"),
@@ -166,7 +165,7 @@ def approx_distinct_teachers_per_subject(spark: SparkSession, data_dir: str, lg_
     )
 
 
-def approx_teacher_visit_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+def approx_teacher_visit_quantiles(spark: SparkSession, data_dir: Sources, accuracy: int = 10_000) -> DataFrame:
     """Median and 90th percentile of per-teacher visit counts in each subject (rank error 1/accuracy)."""
     counts = count_by_subject_teacher(_visits(spark, data_dir))
     q = F.percentile_approx("cnt", [0.5, 0.9], accuracy)
@@ -188,7 +187,7 @@ _COUNT_SCHEMA = T.StructType(
 )
 
 
-def subject_partitioned_counts(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+def subject_partitioned_counts(spark: SparkSession, data_dir: Sources, out_path: str | None = None) -> DataFrame:
     """Write (subject, teacher) counts with one directory per subject and read them back.
 
     Directories are named by a copy of the subject, and the subject itself is
@@ -200,7 +199,7 @@ def subject_partitioned_counts(spark: SparkSession, data_dir: str, out_path: str
     return read_partitioned(spark, path, _COUNT_SCHEMA).select("subject", "teacher", "cnt")
 
 
-def visit_log_dedup(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+def visit_log_dedup(spark: SparkSession, data_dir: Sources, out_path: str | None = None) -> DataFrame:
     """Write one row per distinct visit_id (replays removed, malformed URLs kept) and read it back."""
     path = out_path or scratch_path(spark, "visit-dedup")
     log = read_table(spark, data_dir, "visit_log").select("visit_id", "visited_at", "received_at", "url")
@@ -218,11 +217,10 @@ def daily_subject_visits(visits: DataFrame) -> DataFrame:
     the whole log, built with ``sequence`` per subject (no cross join).
     """
     dated = visits.where(F.col("visited_at").isNotNull()).withColumn("day", utc_day("visited_at"))
-    daily = dated.groupBy("subject", "day").agg(F.count(F.lit(1)).alias("visits"))
-    spans = daily.groupBy("subject").agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
-    # one row per subject reaches this window: the last day of the whole log
-    spans = spans.withColumn("_end", F.max("_last").over(Window.partitionBy()))
-    grid = spans.select("subject", F.explode(F.sequence("_first", "_end")).alias("day"))
+    daily = durable(dated.groupBy("subject", "day").agg(F.count(F.lit(1)).alias("visits")))
+    end = daily.agg(F.max("day")).first()[0]
+    spans = daily.groupBy("subject").agg(F.min("day").alias("_first"))
+    grid = spans.select("subject", F.explode(F.sequence("_first", F.lit(end).cast("date"))).alias("day"))
     return grid.join(daily, ["subject", "day"], "left").select(
         "subject", "day", F.coalesce("visits", F.lit(0)).cast("long").alias("visits")
     )
@@ -265,7 +263,7 @@ def forecast_next_day(daily: DataFrame, level_days: int = 7, trend_days: int = 1
     )
 
 
-def subject_visit_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def subject_visit_forecast(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Forecast of next-day distinct visits per subject from the daily history."""
     return forecast_next_day(daily_subject_visits(_visits(spark, data_dir, "visited_at")))
 
@@ -273,7 +271,7 @@ def subject_visit_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- spread over subjects
 
 
-def teacher_subject_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+def teacher_subject_spread(spark: SparkSession, data_dir: Sources) -> DataFrame:
     """Per teacher: how many subjects list them, their main subject and its share.
 
     A teacher visited under several subject hosts (or under case variants of

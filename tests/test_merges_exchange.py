@@ -45,6 +45,22 @@ def test_late_and_changed_batches(spark, tmp_out):
     assert table.current().first().cnt == 4
 
 
+def test_an_id_dropped_by_its_first_batch_stays_with_the_next(spark, tmp_out):
+    rows = lambda *pairs: spark.createDataFrame([(i, "a", b) for i, b in pairs], "id long, k string, batch string")
+    for compact_every in (1, 7):
+        for load in (True, False):
+            table = MergedCounts(spark, f"{tmp_out}/{compact_every}{load}", ["k"], "id", compact_every=compact_every)
+            first, second = rows((1, "2026-03-01"), (2, "2026-03-01")), rows((2, "2026-03-02"), (3, "2026-03-02"))
+            if load:
+                table.load(first.union(second), "batch")
+            else:
+                table.merge("2026-03-01", first)
+                table.merge("2026-03-02", second)
+            assert table.current().first().cnt == 3
+            table.merge("2026-03-01", rows((1, "")))
+            assert table.current().first().cnt == 3
+
+
 def test_id_range_read_is_half_open_for_any_partition_count(spark):
     url = _derby_url()
     rows = [(i, f"n{i}" if i % 3 else None, None if i % 4 == 0 else 20 + i) for i in range(1, 30)]

@@ -68,16 +68,16 @@ def test_score_record_cases(spark):
     assert [got[x] is None for x in lines] == [True, True, False, False, True, False, False, True]
 
 
-def test_four_people_under_both_rules(spark, tmp_path):
-    # made-up people for the test
-    lines = ["mira 41 70", "odo 35 812", "pia 22 64", "quin 22 70"]
-    spark.createDataFrame([(x,) for x in lines], "line string").write.parquet(str(tmp_path / "score_lines.parquet"))
-    by_score = [r.name for r in P.score_sort(spark, str(tmp_path)).collect()]
-    assert by_score == ["odo", "quin", "mira", "pia"]
-    rules = P.score_sort_by_rule(spark, str(tmp_path)).where(F.col("rule") == "age_only").orderBy("pos").collect()
-    assert [r.name for r in rules] == ["pia", "quin", "odo", "mira"]
-    records = sorted(r.record for r in P.format_score_records(spark, str(tmp_path)).collect())
-    assert "name:odo, age: 35 , fv: 812" in records
+def test_ties_under_both_rules(spark, tmp_path):
+    # people made up for the test: ties on score, on age and on both, a negative score, a repeated line
+    people = [("cy", 30, 50), ("ab", 30, 50), ("bo", 19, 50), ("di", 30, -4), ("ed", 19, 61), ("ab", 30, 50), ("fa", 8, -4)]
+    lines = [(" ".join(map(str, p)),) for p in people] + [("gil 20",)]
+    spark.createDataFrame(lines, "line string").write.parquet(str(tmp_path / "score_lines.parquet"))
+    by_score = sorted(people, key=lambda p: (-p[2], p[1], p[0]))
+    by_age = sorted(people, key=lambda p: (p[1], p[0], p[2]))
+    assert [tuple(r) for r in P.score_sort(spark, str(tmp_path)).collect()] == [(*p, i) for i, p in enumerate(by_score, 1)]
+    both = P.score_sort_by_rule(spark, str(tmp_path)).orderBy("rule", "pos").collect()
+    assert [tuple(r)[1:4] for r in both] == by_age + by_score
 
 
 def test_heavy_words_bounds(spark, sf):
