@@ -25,12 +25,12 @@ from math import log2
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from lumenlog.llm.columns import likely_rows, row_key
-from lumenlog.llm.windows import CASELESS_HASHES, distinct, keyed, mixed, whole_groups, word_hashes
+from lumenlog.llm.columns import free_name, likely_rows, row_key
+from lumenlog.llm.windows import CASELESS_HASHES, distinct, keyed, mixed, sliced, whole_groups, word_hashes
 from lumenlog.session import durable
 
 #: Words in a shingle, unless told otherwise.
@@ -190,28 +190,42 @@ def set_rows(docs: DataFrame, words: int) -> DataFrame:
 
 
 def smallest_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The shingles of each set of which any linked set has at least one too."""
+    """The shingles of each set of which any linked set has at least one too, with the set's size."""
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 2000):
-                sets = [s for t in batch["text"].iloc[at : at + 2000] if len(s := shingle_set(t, words))]
-                firsts = [s[: len(s) - least_overlap(len(s), percent) + 1] for s in sets]
-                if sets:
-                    yield pd.DataFrame(
-                        {
-                            "shingle": np.concatenate(firsts).view(np.int64),
-                            "set": np.repeat([set_hash(s) for s in sets], [len(f) for f in firsts]),
-                        }
-                    )
-
-    return docs.select("text").mapInPandas(rows, "shingle long, set long")
+        for batch in sliced(batches, 2000):
+            sets = {set_hash(s): s for t in batch["text"] if len(s := shingle_set(t, words))}
+            firsts = [s[: len(s) - least_overlap(len(s), percent) + 1] for s in sets.values()]
+            if sets:
+                many = [len(f) for f in firsts]
+                yield pd.DataFrame(
+                    {
+                        "shingle": np.concatenate(firsts).view(np.int64),
+                        "set": np.repeat(list(sets), many),
+                        "n": np.repeat([len(s) for s in sets.values()], many),
+                    }
+                )
+
+    return docs.select("text").mapInPandas(rows, "shingle long, set long, n int")
+
+
+def meeting_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``shingle`` and ``set`` where another set of nearly the same size has the shingle too.
+
+    Sets whose sizes differ too much can't link.  Most sets that share a
+    shingle by chance are told apart this way, before anything else moves.
+    """
+    rows = smallest_shingles(docs, words, percent).repartition("shingle").dropDuplicates(["shingle", "set"])
+    by_size = Window.partitionBy("shingle").orderBy("n")
+    n, before, after = F.col("n"), F.lag("n").over(by_size), F.lead("n").over(by_size)
+    near = F.coalesce(before * 100 >= n * percent, F.lit(False)) | F.coalesce(n * 100 >= after * percent, F.lit(False))
+    return rows.withColumn("near", near).where("near").select("shingle", "set")
 
 
 def first_groups(sets: DataFrame, percent: int) -> DataFrame:
     """``set`` and ``root``: groups among the sets with equal ``key``."""
     def grouped(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for groups in whole_groups(batches, "key", 1000):
+        for groups in whole_groups(sliced(batches, 1000), "key", 1000):
             names = groups["set"].to_numpy()
             roots = names.copy()
             for at in groups.groupby("key").indices.values():
@@ -323,11 +337,7 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE, percent: int = PERCENT
     """
     rows = keyed(docs)
     members = durable(set_rows(rows, words))
-    smallest = smallest_shingles(rows, words, percent)
-    again = smallest.groupBy("shingle").count().where("count > 1").select("shingle")
-    shared = durable(smallest.join(again, "shingle", "left_semi").distinct())
-    ties = shared.groupBy("shingle").agg(F.min("set").alias("x"), F.max("set").alias("y")).where("x < y")
-    shared = durable(shared.join(ties.select("shingle"), "shingle", "left_semi"))
+    shared = durable(meeting_sets(rows, words, percent))
 
     one = members.groupBy("set").agg(F.min(F.struct("row_key", "n", "sketch", "wide", "counters")).alias("one")).select("set", "one.*")
     sets = durable(one.where("n > 0").join(shared.select("set").distinct(), "set", "left_semi"))
@@ -370,13 +380,14 @@ def one_per_group(docs: DataFrame, words: int = SHINGLE, percent: int = PERCENT)
     The row with the smallest ``doc_id`` stays.  Texts without words are in no
     group and stay, except that a row repeated with id and text counts once.
     """
+    key = free_name(docs, "row_key")
     groups = similar_groups(docs, words, percent).select("doc_id", "row_key", "group_key")
     alone = groups.where("group_key IS NULL").select("row_key")
     order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("row_key"))
     firsts = groups.where("group_key IS NOT NULL").groupBy("group_key").agg(F.min_by("row_key", order).alias("row_key"))
-    kept = firsts.select("row_key").union(alone).distinct().withColumnRenamed("row_key", "_row_key")
-    marked = docs.withColumn("_row_key", row_key(docs, "doc_id", "text"))
-    return marked.join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(*docs.columns)
+    kept = firsts.select("row_key").union(alone).distinct().withColumnRenamed("row_key", key)
+    marked = docs.withColumn(key, row_key(docs, "doc_id", "text"))
+    return marked.join(kept, key, "left_semi").dropDuplicates([key]).select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,9 @@ from lumenlog.llm.windows import (
     apply_spans,
     block_texts,
     keyed,
+    mixed,
     recurring_blocks,
+    sliced,
     whole_groups,
     window_digests,
     word_hashes,
@@ -42,6 +44,9 @@ SHARD = 1000
 #: window by window, instead of inside one shard.
 MANY = 2000
 
+#: Odd factors that tell the places of a word in a window apart.
+FACTORS = mixed(np.arange(1, WINDOW + 1, dtype=np.uint64)) | np.uint64(1)
+
 RUNS = "phrase long, block long, runs array<struct<start:int,stop:int,doc:long>>"
 
 
@@ -61,36 +66,43 @@ def runs_of(docs: np.ndarray) -> list[tuple[int, int, int]]:
     return [(a, b, int(docs[a])) for a, b in zip(cuts, cuts[1:])]
 
 
+def recurring(texts: list[np.ndarray], docs: list[int]) -> list[np.ndarray]:
+    """Marks the windows of each text that probably occur under several documents."""
+    hashes = [np.lib.stride_tricks.sliding_window_view(mixed(t.astype(np.uint64)), WINDOW) @ FACTORS for t in texts]
+    sizes = [len(h) for h in hashes]
+    _, window = np.unique(np.concatenate(hashes), return_inverse=True)
+    owner = np.repeat(np.array(docs, np.int64), sizes)
+    low, high = np.full(len(owner), np.iinfo(np.int64).max), np.full(len(owner), np.iinfo(np.int64).min)
+    np.minimum.at(low, window, owner)
+    np.maximum.at(high, window, owner)
+    return np.split((low < high)[window], np.cumsum(sizes)[:-1])
+
+
 def locate_passages(shard: pd.DataFrame) -> pd.DataFrame:
     """For every window of the shard's blocks, the first document that has it.
 
-    Patterns are the blocks themselves, with their first document, and every
-    window that blocks with different first documents share.
+    Each row is a distinct block with its first document.  Windows that recur
+    in blocks of other documents are compiled into an automaton, each with the
+    first document that brings it, and all blocks are streamed through it.
     """
+    shard = shard.sort_values("weight")
     numbers: dict[bytes, int] = {}
-    texts = [[numbers.setdefault(w, len(numbers)) for w in c.split(b" ")] for c in shard["content"]]
-    first_docs = shard["weight"].tolist()
-    confirmed: dict[bytes, tuple[int, int]] = {}
-    for ids, doc in zip(texts, first_docs):
-        data = np.array(ids, np.uint32).tobytes()
-        for k in range(0, 4 * (len(ids) - WINDOW + 1), 4):
-            window = data[k : k + 4 * WINDOW]
-            low, high = confirmed.get(window, (doc, doc))
-            confirmed[window] = (min(low, doc), max(high, doc))
+    texts = [np.array([numbers.setdefault(w, len(numbers)) for w in c.split(b" ")], np.int64) for c in shard["content"]]
+    docs = shard["weight"].tolist()
+    confirmed = recurring(texts, docs)
     passages = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-    for window, (low, high) in confirmed.items():
-        if low < high:
-            passages.add_word(tuple(np.frombuffer(window, np.uint32).tolist()), (WINDOW, low))
-    for ids, doc in zip(texts, first_docs):
-        key = tuple(ids)
-        passages.add_word(key, (len(ids), min(doc, passages.get(key, (0, doc))[1])))
+    for ids, doc, again in zip(texts, docs, confirmed):
+        for k in np.flatnonzero(again).tolist():
+            passage = tuple(ids[k : k + WINDOW].tolist())
+            if not passages.exists(passage):
+                passages.add_word(passage, doc)
     passages.make_automaton()
     runs = []
-    for ids in texts:
-        firsts = np.full(len(ids) - WINDOW + 1, np.iinfo(np.int64).max)
-        for end, (length, doc) in passages.iter(tuple(ids)):
-            start = end + 1 - length
-            np.minimum(firsts[start : end + 2 - WINDOW], doc, out=firsts[start : end + 2 - WINDOW])
+    for ids, doc, again in zip(texts, docs, confirmed):
+        firsts = np.full(len(again), doc)
+        if again.any():
+            for end, first in passages.iter(tuple(ids.tolist())):
+                firsts[end + 1 - WINDOW] = first
         runs.append(runs_of(firsts))
     return pd.DataFrame({"phrase": shard["phrase"].array, "block": shard["block"].array, "runs": runs})
 
@@ -111,7 +123,7 @@ def first_documents(blocks: DataFrame, docs: DataFrame) -> DataFrame:
     texts = durable(texts)
 
     def shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return map(locate_passages, whole_groups(batches, "phrase", SHARD))
+        return map(locate_passages, whole_groups(sliced(batches, SHARD), "phrase", SHARD))
 
     local = texts.where(F.col("variants") <= MANY).drop("variants")
     located = local.repartition("phrase").sortWithinPartitions("phrase").mapInPandas(shards, RUNS)
@@ -170,10 +182,11 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     words left are joined by single spaces.
     """
     rows = keyed(docs)
-    marked = docs.withColumn("row_key", row_key(docs, "doc_id", "text"))
+    # The caller's columns travel in one of their own, so that none can clash.
+    marked = docs.select(F.struct("*").alias("columns"), "text", row_key(docs, "doc_id", "text").alias("row_key"))
     cut = apply_spans(marked, repeated_spans(rows), remove_words, "n_words long, n_removed long, kept_text string")
     text = F.when(F.col("changed.n_removed") > 0, F.col("changed.kept_text")).otherwise(F.col("text"))
-    return cut.withColumn("text", text).select(*docs.columns)
+    return cut.select(*(text.alias(c) if c == "text" else F.col("columns")[c].alias(c) for c in docs.columns))
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -200,6 +200,11 @@ def block_texts(blocks: DataFrame, docs: DataFrame, cut: Callable[[str, list[int
     return texts.select("text", "wanted").mapInPandas(contents, "phrase long, block long, content binary").dropDuplicates(["phrase", "block"])
 
 
+def sliced(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
+    """The same rows in batches of at most ``rows``."""
+    return (batch.iloc[at : at + rows] for batch in batches for at in range(0, len(batch), rows))
+
+
 def whole_groups(batches: Iterator[pd.DataFrame], key: str, least: int) -> Iterator[pd.DataFrame]:
     """Regroups sorted batches so that rows of one key stay together."""
     held: list[pd.DataFrame] = []
