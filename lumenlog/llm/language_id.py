@@ -8,7 +8,6 @@ runner-up is the score, and a document whose margin is too narrow is rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -25,10 +24,10 @@ DICTIONARY_BYTES = 96 * 1024
 #: dictionary instead of on their own beginning.
 PIECE_BYTES = 4096
 LEVEL = 3
-#: Least saving against the runner-up.
-MIN_MARGIN = 0.001
+#: Least saving against the runner-up.  On rows kept out of the dictionaries this
+#: rejects a third to a half of the wrong guesses and one in a hundred right ones.
+MIN_MARGIN = 0.01
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def fit_dictionaries(
@@ -37,15 +36,21 @@ def fit_dictionaries(
     """Dictionary content per language from rows with ``doc_id``, ``text`` and ``lang``.
 
     Rows without text or language are left out.  Each sample text gives an
-    equal share, so that one long text can't fill the dictionary.
+    equal share, cut from anywhere in it, so that no text fills the dictionary
+    and not all of it are titles.
     """
-    rows = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    sample = labelled_sample(rows, "lang", per_language)
-    content = {}
-    for lang, texts in sample.groupby("lang")["text"]:
-        share = max(256, size // len(texts))
-        content[lang] = b"\n".join(t.encode()[:share] for t in texts)[:size]
-    return content
+    rows = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("lang", "doc_id", "text")
+    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    if not counts:
+        return {}
+    known = lambda value: F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, value(n))))[F.col("lang")]
+    share = known(lambda n: max(256, size // min(n, per_language)))
+    chance = F.xxhash64("doc_id", "text")
+    start = F.pmod(chance, F.greatest(F.char_length("text") - share, F.lit(0)) + 1).cast("int") + 1
+    # A few times as many rows as needed move, however many tasks there are.
+    drawn = rows.where(F.pmod(F.xxhash64(chance), F.lit(1 << 32)) < known(lambda n: (4 * per_language << 32) // n + 1))
+    sample = labelled_sample(drawn.select("lang", "doc_id", F.substring("text", start, share).alias("text")), "lang", per_language)
+    return {lang: b"\n".join(t.encode() for t in texts)[:size] for lang, texts in sample.groupby("lang")["text"]}
 
 
 def compressed_sizes(text: str, compressors: dict[str, zstandard.ZstdCompressor]) -> dict[str, int]:
@@ -77,7 +82,7 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], min_margi
             )
 
         def one(text: str | None) -> tuple[str, float]:
-            if not text or not compressors or not LETTER.search(text):
+            if not text or not compressors or not any(map(str.isalpha, text)):
                 return UNKNOWN, 0.0
             sizes = compressed_sizes(text, compressors)
             best = min(sizes, key=sizes.get)

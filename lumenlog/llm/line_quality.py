@@ -3,8 +3,9 @@
 Base rules look at one document: how long it is, how many symbols it holds and
 how much of it repeats itself.  The cross-document rule finds boilerplate:
 lines are normalised and hashed, the documents of one host that hold a line
-are counted, lines held by more documents than a limit are taken out, and a
-document that loses most of its text this way is rejected.
+are counted, lines held by too large a share of them are taken out, and a
+document that loses most of its text this way is rejected.  The limit grows with
+the host, so a larger corpus of the same kind gives the same verdicts.
 
 Everything is a column expression or a DataFrame operation, so the whole rule
 runs inside the JVM.
@@ -15,12 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenlog.llm.columns import let, row_key, words_of
+from lumenlog.llm.columns import free_name, let, row_key, words_of
 
 BLANKS = " \t\n\x0b\x0c\r"
 SYMBOLS = r"[#*$%&|<>]"
-#: A line is boilerplate when more documents of one host than this hold it.
-MAX_DOCS_PER_HOST = 50
+#: A line is boilerplate when more than this share of a host's documents hold it,
+MAX_SHARE_OF_HOST = 0.01
+#: and more documents than this, so that small hosts keep their texts.
+MIN_DOCS_PER_HOST = 10
 #: A document is depleted when boilerplate makes up more than this share of
 #: the characters in its distinct lines.
 MAX_BOILERPLATE_SHARE = 0.5
@@ -117,42 +120,51 @@ def base_measures(docs: DataFrame) -> DataFrame:
     )
 
 
-def boilerplate_share(docs: DataFrame, max_docs_per_host: int = MAX_DOCS_PER_HOST) -> DataFrame:
-    """Per document that holds boilerplate: its share of the distinct lines' characters.
+def normal_line(line: Column) -> Column:
+    """Lines are compared in lower case without white space at their ends."""
+    return F.btrim(F.lower(line), F.lit(BLANKS))
 
-    A line counts once per document.  Lines are compared in lower case
-    without white space at their ends.  Rows are told apart by id and text.
+
+def boilerplate_lines(docs: DataFrame, max_share: float, min_docs: int) -> DataFrame:
+    """Boilerplate lines of every document: ``row_key, line_hash, line_check, chars, total``.
+
+    A line counts once per document; ``total`` is the characters of the
+    document's distinct lines.  Rows are told apart by id and text.
     """
-    normal = F.array_remove(
-        F.array_distinct(
-            F.transform(F.split(F.lower("text"), "\n"), lambda line: F.btrim(line, F.lit(BLANKS)))
-        ),
-        "",
-    )
+    normal = F.array_remove(F.array_distinct(F.transform(F.split("text", "\n"), normal_line)), "")
     per_doc = docs.select(row_key(docs, "doc_id", "text").alias("row_key"), "source", normal.alias("lines"))
     lines = per_doc.select(
         "row_key", "source", F.length(F.array_join("lines", "")).alias("total"), F.explode("lines").alias("line")
     ).select(
         "row_key",
+        F.xxhash64("source").alias("host"),
         F.xxhash64("source", "line").alias("line_hash"),
         F.hash("line", "source").alias("line_check"),
         F.length("line").alias("chars"),
         "total",
     )
-    frequent = (
-        lines.groupBy("line_hash", "line_check").count().where(F.col("count") > max_docs_per_host).drop("count")
-    )
-    held = lines.join(frequent, ["line_hash", "line_check"], "left_semi")
+    hosts = docs.groupBy(F.xxhash64("source").alias("host")).agg(F.count("*").alias("documents"))
+    often = lines.groupBy("line_hash", "line_check").agg(F.first("host").alias("host"), F.count("*").alias("n"))
+    frequent = often.where(F.col("n") > min_docs).join(hosts, "host").where(F.col("n") > max_share * F.col("documents"))
+    held = lines.join(frequent.select("line_hash", "line_check"), ["line_hash", "line_check"], "left_semi")
     # Rows that are exact repeats share a key; each line still counts once.
-    once = held.groupBy("row_key", "line_hash", "line_check").agg(
-        F.max("chars").alias("chars"), F.max("total").alias("total")
-    )
-    return once.groupBy("row_key").agg((F.sum("chars") / F.max("total")).alias("boilerplate_share"))
+    return held.groupBy("row_key", "line_hash", "line_check").agg(F.max("chars").alias("chars"), F.max("total").alias("total"))
+
+
+def without_boilerplate(docs: DataFrame, max_share: float = MAX_SHARE_OF_HOST, min_docs: int = MIN_DOCS_PER_HOST) -> DataFrame:
+    """``docs`` with all its columns and boilerplate lines cut from ``text``; null texts stay null."""
+    key, cut = free_name(docs, "row_key"), free_name(docs, "cut")
+    found = boilerplate_lines(docs, max_share, min_docs).groupBy(F.col("row_key").alias(key)).agg(F.collect_list("line_hash").alias(cut))
+    marked = docs.withColumn(key, row_key(docs, "doc_id", "text")).join(found, key, "left")
+    kept = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(cut, F.xxhash64("source", normal_line(line))))
+    text = F.when(F.col(cut).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    return marked.withColumn("text", text).select(*docs.columns)
 
 
 def judge_documents(
     docs: DataFrame,
-    max_docs_per_host: int = MAX_DOCS_PER_HOST,
+    max_share_of_host: float = MAX_SHARE_OF_HOST,
+    min_docs_per_host: int = MIN_DOCS_PER_HOST,
     max_boilerplate_share: float = MAX_BOILERPLATE_SHARE,
 ) -> DataFrame:
     """One verdict per row of ``docs`` (``doc_id``, ``text``, ``source``).
@@ -162,7 +174,8 @@ def judge_documents(
     verdicts.  Other columns are ignored; an empty table gives an empty result.
     """
     base = base_measures(docs)
-    share = boilerplate_share(docs, max_docs_per_host)
+    lines = boilerplate_lines(docs, max_share_of_host, min_docs_per_host)
+    share = lines.groupBy("row_key").agg((F.sum("chars") / F.max("total")).alias("boilerplate_share"))
     judged = base.join(share, "row_key", "left").withColumn(
         "boilerplate_share", F.coalesce("boilerplate_share", F.lit(0.0))
     )

@@ -17,9 +17,9 @@ def test_language_on_held_out_rows(spark, sf):
 
 
 def test_language_without_letters(spark):
-    docs = spark.createDataFrame([(1, None), (2, ""), (3, "12 !"), (4, "abc")], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, None), (2, ""), (3, "12 !"), (4, "abc"), (5, "½ Ⅷ ① ²")], "doc_id long, text string")
     found = {r.doc_id: r.lang_pred for r in language_id.identify_language(docs, {"aa": b"abc " * 99}).collect()}
-    assert found == {1: "und", 2: "und", 3: "und", 4: "aa"}
+    assert found == {1: "und", 2: "und", 3: "und", 4: "aa", 5: "und"}
 
 
 def test_toxicity_on_held_out_rows(spark, data_root):

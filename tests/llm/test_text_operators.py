@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -152,8 +153,15 @@ def test_frequent_lines_are_taken_out(spark):
     own = lambda i: " ".join(f"w{i}x{k}" for k in range(60))
     menu = " ".join(f"menu{k}" for k in range(50))
     rows = [(i, f"{menu}\n{own(i)}" if i % 2 else f"{menu}\nshort {i}", "h") for i in range(8)]
-    out = line_quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), 5)
+    pages = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    out = line_quality.judge_documents(pages, 0.5, 5)
     assert {r.doc_id for r in out.where("kept").collect()} == {1, 3, 5, 7}
+    left = {r.doc_id: r.text for r in line_quality.without_boilerplate(pages, 0.5, 5).collect()}
+    assert left == {i: own(i) if i % 2 else f"short {i}" for i in range(8)}
+    # ten times the pages, of which each text is new: the same verdicts
+    more = [(i + 10 * k, t.replace("w", f"w{k}").replace("short", f"short{k}"), h) for k in range(10) for i, t, h in rows]
+    out = line_quality.judge_documents(spark.createDataFrame(more, "doc_id long, text string, source string"), 0.5, 5)
+    assert {r.doc_id for r in out.where("kept").collect()} == {i + 10 * k for k in range(10) for i in (1, 3, 5, 7)}
 
 
 def test_transducer_equals_library_and_round_trips(docs):
@@ -187,3 +195,15 @@ def test_empty_tables(spark):
     assert jaccard_join.similar_groups(none).count() == 0
     assert line_quality.judge_documents(none).count() == 0
     assert packing.pack_documents(none, read_ranks(vocabulary_path("byte_bpe_50k.tiktoken"))).count() == 0
+
+
+def test_stages_keep_columns_and_their_values(spark, sf):
+    names = ["row_key", "changed", "score", "predicted", "lang_pred", "columns"]
+    docs = spark.read.parquet(f"{sf}/documents.parquet")
+    for name in names:
+        docs = docs.withColumn(name, F.concat(F.lit(name), "doc_id"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, sf)
+        assert left.columns == docs.columns
+        rows = left.select("doc_id", *names).collect()
+        assert len(rows) > 500 and all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names)
