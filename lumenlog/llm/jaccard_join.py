@@ -190,7 +190,10 @@ def set_rows(docs: DataFrame, words: int) -> DataFrame:
 
 
 def smallest_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The shingles of each set of which any linked set has at least one too, with the set's size."""
+    """The shingles of each set of which any linked set has at least one too, with the set's size.
+
+    A linked set that is as large or larger even has one of the ``inner`` ones.
+    """
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in sliced(batches, 2000):
@@ -198,28 +201,33 @@ def smallest_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
             firsts = [s[: len(s) - least_overlap(len(s), percent) + 1] for s in sets.values()]
             if sets:
                 many = [len(f) for f in firsts]
+                # Of two linked sets the smaller shares this share of its shingles at least.
+                inner = [len(x) - -(-2 * percent * len(x) // (100 + percent)) + 1 for x in sets.values()]
                 yield pd.DataFrame(
                     {
                         "shingle": np.concatenate(firsts).view(np.int64),
                         "set": np.repeat(list(sets), many),
                         "n": np.repeat([len(s) for s in sets.values()], many),
+                        "inner": np.concatenate([np.arange(m) < i for m, i in zip(many, inner)]),
                     }
                 )
 
-    return docs.select("text").mapInPandas(rows, "shingle long, set long, n int")
+    return docs.select("text").mapInPandas(rows, "shingle long, set long, n int, inner boolean")
 
 
 def meeting_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``shingle`` and ``set`` where another set of nearly the same size has the shingle too.
+    """``shingle`` and ``set`` where a set that may link has the shingle too.
 
-    Sets whose sizes differ too much can't link.  Most sets that share a
-    shingle by chance are told apart this way, before anything else moves.
+    Sets link only if their sizes are close, and then share one of the inner
+    shingles of the smaller set.  Most sets that share a shingle by chance are
+    told apart this way, before anything else moves.
     """
     rows = smallest_shingles(docs, words, percent).repartition("shingle").dropDuplicates(["shingle", "set"])
     by_size = Window.partitionBy("shingle").orderBy("n")
-    n, before, after = F.col("n"), F.lag("n").over(by_size), F.lead("n").over(by_size)
-    near = F.coalesce(before * 100 >= n * percent, F.lit(False)) | F.coalesce(n * 100 >= after * percent, F.lit(False))
-    return rows.withColumn("near", near).where("near").select("shingle", "set")
+    smaller = F.last(F.when(F.col("inner"), F.col("n")), ignorenulls=True).over(by_size.rowsBetween(Window.unboundedPreceding, -1))
+    met = rows.select("*", smaller.alias("smaller"), F.lead("n").over(by_size).alias("larger"))
+    close = (F.col("smaller") * 100 >= F.col("n") * percent) | (F.col("inner") & (F.col("n") * 100 >= F.col("larger") * percent))
+    return met.where(close).select("shingle", "set")
 
 
 def first_groups(sets: DataFrame, percent: int) -> DataFrame:
