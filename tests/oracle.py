@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["visit_log", "access_lines", "ip_rules", "note_lines", "teacher_lines", "score_lines", "user_rows"]
+TABLES = ["visit_log", "access_lines", "ip_rules", "note_lines", "teacher_lines", "score_lines", "user_rows", "documents"]
 
 
 def duck(data_dir: str):
