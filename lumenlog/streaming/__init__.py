@@ -6,9 +6,9 @@ restarted any number of times without losing or double-counting a row:
 
 * append-only outputs go to Spark's file sink, whose commit log makes each
   micro-batch visible exactly once;
-* running aggregates use complete output mode and are written through
-  ``foreachBatch`` as one snapshot folder per micro-batch id, so a replayed
-  micro-batch rewrites its own snapshot and readers take the newest one;
+* running aggregates use update output mode: ``foreachBatch`` writes the keys
+  that a micro-batch changed to a folder of its own, so a replayed micro-batch
+  replaces what it wrote, and readers take the newest value of each key;
 * replays are removed with ``dropDuplicates`` on the row id, whose state
   lives in the checkpoint (a RocksDB state store is advisable for large id
   sets).

@@ -16,7 +16,7 @@ from lumenlog.operators.ranges import lookup, valid_rules
 from lumenlog.operators.sessions import sessionize
 from lumenlog.plans.access import CURATED_COLUMNS, CURATED_SCHEMA
 from lumenlog.sources.tables import ACCESS_LINES_SCHEMA
-from lumenlog.streaming.common import latest_snapshot, run_until_done, snapshot_writer, stream_table
+from lumenlog.streaming.common import RunningTable, keep_running, run_until_done, stream_table
 
 LATE_AFTER_SECONDS = 2 * 3600
 
@@ -39,26 +39,29 @@ def _late(col_time: str = "event_time") -> F.Column:
 # ---------------------------------------------------------------- province counts
 
 
+def province_table(work_dir: str) -> RunningTable:
+    return RunningTable(f"{work_dir}/provinces", "province STRING, cnt BIGINT", ["province"])
+
+
 def run_province_counts(spark: SparkSession, source_dir: str, ip_rules: DataFrame, work_dir: str) -> None:
     """Running hits per province, each distinct line counted once."""
     counts = _located(spark, source_dir, ip_rules).groupBy("province").agg(F.count(F.lit(1)).alias("cnt"))
-    q = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{work_dir}/checkpoints/provinces")
-        .foreachBatch(snapshot_writer(f"{work_dir}/provinces"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_until_done(q)
+    keep_running(counts, province_table(work_dir), f"{work_dir}/checkpoints/provinces")
 
 
 def read_province_counts(spark: SparkSession, work_dir: str) -> DataFrame:
-    return latest_snapshot(spark, f"{work_dir}/provinces", "province STRING, cnt BIGINT")
+    return province_table(work_dir).current(spark)
 
 
 # ---------------------------------------------------------------- hourly hits
 
 
+def hourly_table(work_dir: str) -> RunningTable:
+    """Hits per province and hour; late ones in one row without these."""
+    schema = "late BOOLEAN, province STRING, hour TIMESTAMP, hits BIGINT"
+    return RunningTable(f"{work_dir}/hourly", schema, ["late", "province", "hour"])
+
+
 def run_province_hourly_hits(spark: SparkSession, source_dir: str, ip_rules: DataFrame, work_dir: str) -> None:
     """Hits per province and hour of event time; lines received over two hours late are counted apart."""
     lines = _located(spark, source_dir, ip_rules).where(F.col("event_time").isNotNull())
@@ -69,28 +72,16 @@ def run_province_hourly_hits(spark: SparkSession, source_dir: str, ip_rules: Dat
         F.when(~late, utc_hour("event_time")).alias("hour"),
     )
     counts = keyed.groupBy("late", "province", "hour").agg(F.count(F.lit(1)).alias("hits"))
-    q = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{work_dir}/checkpoints/hourly")
-        .foreachBatch(snapshot_writer(f"{work_dir}/hourly"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_until_done(q)
-
-
-_HOURLY_SCHEMA = "late BOOLEAN, province STRING, hour TIMESTAMP, hits BIGINT"
+    keep_running(counts, hourly_table(work_dir), f"{work_dir}/checkpoints/hourly")
 
 
 def read_province_hourly_hits(spark: SparkSession, work_dir: str) -> DataFrame:
-    snap = latest_snapshot(spark, f"{work_dir}/hourly", _HOURLY_SCHEMA)
-    return snap.where(~F.col("late")).select("province", "hour", "hits")
+    return hourly_table(work_dir).current(spark).where(~F.col("late")).select("province", "hour", "hits")
 
 
 def read_late_lines(spark: SparkSession, work_dir: str) -> DataFrame:
     """Side output: how many distinct lines were excluded as late."""
-    snap = latest_snapshot(spark, f"{work_dir}/hourly", _HOURLY_SCHEMA)
-    return snap.where(F.col("late")).select(F.col("hits").alias("late_lines"))
+    return hourly_table(work_dir).current(spark).where(F.col("late")).select(F.col("hits").alias("late_lines"))
 
 
 # ---------------------------------------------------------------- curated table

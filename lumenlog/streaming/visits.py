@@ -14,7 +14,7 @@ from lumenlog.functions.timeutil import utc_hour
 from lumenlog.operators.ranking import top_n_per_group
 from lumenlog.operators.visits import parse_visits
 from lumenlog.sources.tables import VISIT_LOG_SCHEMA
-from lumenlog.streaming.common import latest_snapshot, run_until_done, snapshot_writer, stream_table
+from lumenlog.streaming.common import RunningTable, keep_running, run_until_done, stream_table
 
 LATE_AFTER_SECONDS = 2 * 3600
 
@@ -60,43 +60,32 @@ def read_visit_ingest(spark: SparkSession, work_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- running counts
 
 
+def count_table(work_dir: str) -> RunningTable:
+    return RunningTable(f"{work_dir}/counts", "subject STRING, teacher STRING, cnt BIGINT", ["subject", "teacher"])
+
+
 def run_subject_teacher_counts(spark: SparkSession, source_dir: str, work_dir: str) -> None:
     """Running visits per (subject, teacher); replays never count twice."""
     visits = _visits(spark, source_dir).where(F.col("ok")).dropDuplicates(["visit_id"])
     counts = visits.groupBy("subject", "teacher").agg(F.count(F.lit(1)).alias("cnt"))
-    q = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{work_dir}/checkpoints/counts")
-        .foreachBatch(snapshot_writer(f"{work_dir}/counts"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_until_done(q)
+    keep_running(counts, count_table(work_dir), f"{work_dir}/checkpoints/counts")
 
 
 def read_subject_teacher_counts(spark: SparkSession, work_dir: str) -> DataFrame:
-    return latest_snapshot(spark, f"{work_dir}/counts", "subject STRING, teacher STRING, cnt BIGINT")
+    return count_table(work_dir).current(spark)
 
 
 # ---------------------------------------------------------------- hourly top three
 
 
-def _hourly_top3(batch: DataFrame) -> DataFrame:
-    on_time = batch.where(~F.col("late"))
-    ranked = top_n_per_group(on_time, ["hour", "subject"], [F.desc("cnt"), F.asc("teacher")], 3)
-    late = batch.where(F.col("late")).select(
-        F.lit(None).cast("timestamp").alias("hour"),
-        F.lit(None).cast("string").alias("subject"),
-        F.lit(None).cast("string").alias("teacher"),
-        F.col("cnt"),
-        F.lit(None).cast("long").alias("pos"),
-        F.lit(True).alias("late"),
-    )
-    return ranked.select("hour", "subject", "teacher", "cnt", "pos", F.lit(False).alias("late")).unionByName(late)
+def hourly_table(work_dir: str) -> RunningTable:
+    """Visits per hour, subject and teacher; late ones in one row without these."""
+    schema = "late BOOLEAN, hour TIMESTAMP, subject STRING, teacher STRING, cnt BIGINT"
+    return RunningTable(f"{work_dir}/hourly", schema, ["late", "hour", "subject", "teacher"])
 
 
 def run_hourly_top3_per_subject(spark: SparkSession, source_dir: str, work_dir: str) -> None:
-    """Hourly top three teachers per subject; late visits are counted apart.
+    """Hourly visits per subject and teacher; late visits are counted apart.
 
     A visit is late when it has no visit time or was received more than two
     hours after it happened.  The cut-off is a property of each row, so the
@@ -112,25 +101,16 @@ def run_hourly_top3_per_subject(spark: SparkSession, source_dir: str, work_dir:
         F.when(~late, F.col("teacher")).alias("teacher"),
     )
     counts = keyed.groupBy("late", "hour", "subject", "teacher").agg(F.count(F.lit(1)).alias("cnt"))
-    q = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{work_dir}/checkpoints/hourly")
-        .foreachBatch(snapshot_writer(f"{work_dir}/hourly", _hourly_top3))
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_until_done(q)
-
-
-_HOURLY_SCHEMA = "hour TIMESTAMP, subject STRING, teacher STRING, cnt BIGINT, pos BIGINT, late BOOLEAN"
+    keep_running(counts, hourly_table(work_dir), f"{work_dir}/checkpoints/hourly")
 
 
 def read_hourly_top3_per_subject(spark: SparkSession, work_dir: str) -> DataFrame:
-    snap = latest_snapshot(spark, f"{work_dir}/hourly", _HOURLY_SCHEMA)
-    return snap.where(~F.col("late")).select("hour", "subject", "teacher", "cnt", "pos")
+    """The three most visited teachers of every hour and subject so far."""
+    on_time = hourly_table(work_dir).current(spark).where(~F.col("late"))
+    ranked = top_n_per_group(on_time, ["hour", "subject"], [F.desc("cnt"), F.asc("teacher")], 3)
+    return ranked.select("hour", "subject", "teacher", "cnt", "pos")
 
 
 def read_late_visits(spark: SparkSession, work_dir: str) -> DataFrame:
     """Side output: how many distinct visits were excluded as late."""
-    snap = latest_snapshot(spark, f"{work_dir}/hourly", _HOURLY_SCHEMA)
-    return snap.where(F.col("late")).select(F.col("cnt").alias("late_visits"))
+    return hourly_table(work_dir).current(spark).where(F.col("late")).select(F.col("cnt").alias("late_visits"))

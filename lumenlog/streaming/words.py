@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from lumenlog.operators.words import words_only
 from lumenlog.sources.tables import NOTE_LINES_SCHEMA
-from lumenlog.streaming.common import latest_snapshot, run_until_done, snapshot_writer, stream_table
+from lumenlog.streaming.common import RunningTable, keep_running, stream_table
+
+
+def word_table(work_dir: str) -> RunningTable:
+    return RunningTable(f"{work_dir}/words", "word STRING, counts BIGINT", ["word"])
 
 
 def run_word_count(spark: SparkSession, source_dir: str, work_dir: str) -> None:
@@ -15,15 +19,8 @@ def run_word_count(spark: SparkSession, source_dir: str, work_dir: str) -> None:
     counts = words_only(stream_table(spark, source_dir, NOTE_LINES_SCHEMA)).groupBy("word").agg(
         F.count(F.lit(1)).alias("counts")
     )
-    q = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{work_dir}/checkpoints/words")
-        .foreachBatch(snapshot_writer(f"{work_dir}/words"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_until_done(q)
+    keep_running(counts, word_table(work_dir), f"{work_dir}/checkpoints/words")
 
 
 def read_word_count(spark: SparkSession, work_dir: str) -> DataFrame:
-    return latest_snapshot(spark, f"{work_dir}/words", "word STRING, counts BIGINT")
+    return word_table(work_dir).current(spark)
