@@ -1,9 +1,9 @@
 """Approximate nearest neighbours through a neighbour graph.
 
 NN-descent rests on one idea: a neighbour of a neighbour is likely a neighbour.
-Buckets of random hyperplanes give a first graph; then, again and again, the
-nodes around every node are compared with each other, and each keeps the best
-it has met.  A query starts at one node and walks greedily: it looks at the
+A few buckets of random hyperplanes give a rough first graph; then, until hardly
+any link changes, the nodes around every node are compared with each other, and
+each keeps the best it has met.  A query starts at one node and walks greedily: it looks at the
 neighbours of the best nodes found so far until those have no news.
 
 Equal vectors are one node, however many rows hold them.
@@ -17,22 +17,23 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import BinaryType, DoubleType
 
 from lumenlog.llm.windows import whole_groups
 from lumenlog.session import durable
 
-#: Neighbours kept per node, and as many taken of those that point to it.
-NEIGHBOURS = 16
+#: Neighbours kept per node, and how many more are taken of those that point to it.
+NEIGHBOURS = 52
+POINTING = 16
 #: Random groupings for the first graph, and nodes compared at once in each.
-GROUPINGS = 12
-BUCKET = 1500
+GROUPINGS = 2
+BUCKET = 500
 #: Directions along which each grouping halves buckets that are too large.
 DIRECTIONS = 8
-DESCENTS = 2
-#: Nodes that a query keeps in view.
-BEAM = 48
-MAX_STEPS = 8
+#: Rounds end once no more than this share of all links is new.
+SETTLED = 0.02
+#: Nodes that a query keeps in view beyond those it is asked for.
+SPARE = 12
 
 
 def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -44,8 +45,15 @@ def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     )
 
 
-def matrix(column: pd.Series, kind: type = np.float32) -> np.ndarray:
-    return np.stack(column.to_numpy()).astype(kind)
+@F.pandas_udf(BinaryType())
+def packed(vectors: pd.Series) -> pd.Series:
+    """Vectors as plain bytes of floats, which join to a matrix at once."""
+    return vectors.map(lambda v: v.astype(np.float32).tobytes())
+
+
+def unpacked(column: pd.Series) -> np.ndarray:
+    """Packed vectors as rows of a matrix."""
+    return np.frombuffer(b"".join(column), np.float32).reshape(len(column), -1)
 
 
 def best_pairs(nodes: np.ndarray, vectors: np.ndarray, many: int) -> pd.DataFrame:
@@ -62,9 +70,9 @@ def best_pairs(nodes: np.ndarray, vectors: np.ndarray, many: int) -> pd.DataFram
 
 
 def nearest(pairs: DataFrame, many: int) -> DataFrame:
-    """The ``many`` best distinct pairs per node."""
+    """The ``many`` best distinct pairs per node; ``fresh`` if none of a pair's rows is older."""
     best = Window.partitionBy("node").orderBy(F.desc("score"), "other")
-    distinct = pairs.groupBy("node", "other").agg(F.max("score").alias("score"))
+    distinct = pairs.repartition("node").groupBy("node", "other").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh"))
     return distinct.withColumn("_n", F.row_number().over(best)).where(F.col("_n") <= many).drop("_n")
 
 
@@ -101,7 +109,7 @@ def first_graph(nodes: DataFrame, count: int) -> DataFrame:
         for batch in batches:
             if not len(batch):
                 continue
-            vectors = matrix(batch["vector"])
+            vectors = unpacked(batch["vector"])
             for g in range(GROUPINGS if bits else 1):
                 random = np.random.default_rng(g)
                 planes = random.normal(size=(vectors.shape[1], bits)).astype(np.float32)
@@ -112,7 +120,7 @@ def first_graph(nodes: DataFrame, count: int) -> DataFrame:
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in whole_groups(batches, "bucket", BUCKET):
             for _, bucket in group.groupby("bucket"):
-                yield best_pairs(bucket["node"].to_numpy(), matrix(bucket["vector"]), NEIGHBOURS // 2 + 2 if bits else NEIGHBOURS)
+                yield best_pairs(bucket["node"].to_numpy(), unpacked(bucket["vector"]), NEIGHBOURS // 2 + 2 if bits else NEIGHBOURS)
 
     dealt = fitting(nodes.select("node", "vector").mapInPandas(keys, "bucket long, node long, along array<double>"))
     return (
@@ -124,42 +132,49 @@ def first_graph(nodes: DataFrame, count: int) -> DataFrame:
 
 
 def around(graph: DataFrame) -> DataFrame:
-    """For every node, its neighbours and a like number of those that point to it."""
-    some = Window.partitionBy("node").orderBy(F.xxhash64("node", "other"))
-    back = graph.select(F.col("other").alias("node"), F.col("node").alias("other"))
-    back = back.withColumn("_n", F.row_number().over(some)).where(F.col("_n") <= NEIGHBOURS).drop("_n")
-    return graph.select("node", "other").union(back).distinct()
+    """For every node, its neighbours and some of those that point to it."""
+    some = Window.partitionBy("node").orderBy(F.desc("fresh"), F.xxhash64("node", "other"))
+    back = graph.select(F.col("other").alias("node"), F.col("node").alias("other"), "fresh")
+    back = back.withColumn("_n", F.row_number().over(some)).where(F.col("_n") <= POINTING).drop("_n")
+    return graph.select("node", "other", "fresh").union(back).groupBy("node", "other").agg(F.max("fresh").alias("fresh"))
 
 
 def descend(graph: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One round: nodes that share a neighbour are compared with each other."""
+    """One round: nodes that share a neighbour are compared with each other.
+
+    Two nodes whose links to the shared one are both old have met before.
+    """
     worst = graph.groupBy("node").agg(F.min("score").alias("least"))
     members = nodes.join(worst, "node").select(F.col("node").alias("other"), "vector", "least")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in whole_groups(batches, "node", 4000):
-            vectors, others = matrix(group["vector"]), group["other"].to_numpy()
-            least, out = group["least"].to_numpy(), []
+            vectors, others = unpacked(group["vector"]), group["other"].to_numpy()
+            least, fresh, out = group["least"].to_numpy(), group["fresh"].to_numpy(bool), []
             cuts = np.flatnonzero(np.r_[True, np.diff(group["node"].to_numpy()) != 0, True])
             for a, b in zip(cuts, cuts[1:]):
                 scores = vectors[a:b] @ vectors[a:b].T
                 np.fill_diagonal(scores, -np.inf)
-                i, j = np.nonzero(scores > least[a:b, None])
+                i, j = np.nonzero((scores > least[a:b, None]) & (fresh[a:b, None] | fresh[a:b]))
                 out.append((others[a + i], others[a + j], scores[i, j]))
             node, other, score = (np.concatenate(x) for x in zip(*out))
             yield pd.DataFrame({"node": node, "other": other, "score": score}).drop_duplicates(["node", "other"])
 
-    met = around(graph).join(members, "other").select("node", "other", "vector", "least")
+    met = around(graph).join(members, "other").select("node", "other", "fresh", "vector", "least")
     found = met.repartition("node").sortWithinPartitions("node").mapInPandas(compare, "node long, other long, score float")
-    return nearest(graph.union(found), NEIGHBOURS)
+    old = graph.withColumn("fresh", F.lit(False))
+    return nearest(old.union(found.withColumn("fresh", F.lit(True))), NEIGHBOURS)
 
 
 def build_graph(nodes: DataFrame) -> DataFrame:
-    """Neighbour graph (``node``, ``other``, ``score``) over ``node``, ``vector``."""
-    graph = durable(nearest(first_graph(nodes, nodes.count()), NEIGHBOURS))
-    for _ in range(DESCENTS):
+    """Neighbour graph (``node``, ``other``, ``score``, ``fresh``) over ``node``, ``vector``."""
+    rough = first_graph(nodes, nodes.count()).withColumn("fresh", F.lit(True))
+    graph = durable(nearest(rough, NEIGHBOURS))
+    while True:
+        links, fresh = graph.agg(F.count("*"), F.count_if("fresh")).first()
+        if fresh <= SETTLED * links:
+            return graph
         graph = durable(descend(graph, nodes))
-    return graph
 
 
 def chance_links(nodes: DataFrame, parts: int) -> DataFrame:
@@ -175,29 +190,35 @@ def inner_product(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([float(np.dot(x.astype(np.float64), y.astype(np.float64))) for x, y in zip(a, b)], dtype="float64")
 
 
-def greedy_search(starts: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
+@F.pandas_udf(DoubleType())
+def closeness(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Inner product of packed vectors."""
+    return pd.Series(np.einsum("ij,ij->i", unpacked(a), unpacked(b)) if len(a) else [], dtype="float64")
+
+
+def greedy_search(starts: DataFrame, nodes: DataFrame, links: DataFrame, beam: int) -> DataFrame:
     """Best nodes found for each start node: ``node``, ``other``, ``score``.
 
-    In every step the nodes in view that are new show their own neighbours.
+    The best ``beam`` nodes stay in view.  In every step those that are new
+    show their own neighbours.
     The walk ends when nothing new comes into view.
     """
     aims = nodes.join(starts, "node").select("node", F.col("vector").alias("aim"))
-    view = durable(aims.select("node", F.col("node").alias("other"), inner_product("aim", "aim").alias("score"), F.lit(False).alias("seen")))
+    view = durable(aims.select("node", F.col("node").alias("other"), closeness("aim", "aim").alias("score"), F.lit(False).alias("seen")))
     best = Window.partitionBy("node").orderBy(F.desc("score"), "other")
-    for _ in range(MAX_STEPS):
+    while True:
         ahead = view.where(~F.col("seen")).select("node", F.col("other").alias("via"))
         shown = ahead.join(links.select(F.col("node").alias("via"), "other"), "via").select("node", "other").distinct()
         fresh = shown.join(view.select("node", "other"), ["node", "other"], "left_anti")
         scored = (
             fresh.join(nodes.select(F.col("node").alias("other"), "vector"), "other")
             .join(aims, "node")
-            .select("node", "other", inner_product("aim", "vector").alias("score"), F.lit(False).alias("seen"))
+            .select("node", "other", closeness("aim", "vector").alias("score"), F.lit(False).alias("seen"))
         )
         known = view.withColumn("seen", F.lit(True)).union(scored)
-        view = durable(known.withColumn("_n", F.row_number().over(best)).where(F.col("_n") <= BEAM).drop("_n"))
+        view = durable(known.withColumn("_n", F.row_number().over(best)).where(F.col("_n") <= beam).drop("_n"))
         if view.where(~F.col("seen")).isEmpty():
-            break
-    return view.select("node", "other", "score")
+            return view.select("node", "other", "score")
 
 
 def search_neighbours(
@@ -208,18 +229,18 @@ def search_neighbours(
     Gives ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner
     product; ties go to smaller ids.  Rows whose vector is null, zero or not
     finite take no part.  Rows with equal vectors are found together; repeated
-    ids count once each.  Other columns are ignored.
+    ids count once each.  Other columns are ignored.  An empty table gives no rows.
     """
     spark = rows.sparkSession
     usable = usable_vectors(rows, id_col, vector_col)
     same = usable.groupBy("vector").agg(F.min("vec_id").alias("node"))
-    nodes = durable(same.select("node", F.col("vector").cast("array<float>").alias("vector")))
+    nodes = durable(same.select("node", packed("vector").alias("vector")))
     holders = durable(usable.join(same, "vector").select("node", "vec_id"))
     graph = build_graph(nodes)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = durable(around(graph).union(chance_links(nodes, parts)).distinct())
+    links = durable(around(graph).select("node", "other").union(chance_links(nodes, parts)).distinct())
     asked = holders.where(F.col("vec_id") % queries_every == 0)
-    found = greedy_search(asked.select("node").distinct(), nodes, links)
+    found = greedy_search(asked.select("node").distinct(), nodes, links, top + SPARE)
 
     # Of equal vectors only the smallest ids can be among the nearest.
     by_node = Window.partitionBy("node").orderBy("vec_id")

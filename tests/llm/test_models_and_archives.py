@@ -55,16 +55,37 @@ def test_neighbours(spark):
     assert len(found & near) / len(near) >= 0.9 and len(found) == len(near)
 
 
-def test_first_graph_links_across_a_tight_cluster(spark, monkeypatch):
+def graph_recall(spark, table):
+    """Share of the ten nearest others that the graph over ``table`` links each row to."""
+    rows = spark.createDataFrame(list(enumerate(table.tolist())), "node long, vector array<double>")
+    nodes = rows.select("node", neighbour_graph.packed("vector").alias("vector"))
+    met = {(r.node, r.other) for r in neighbour_graph.build_graph(nodes).collect()}
+    scores = table.astype(float) @ table.T.astype(float)
+    np.fill_diagonal(scores, -np.inf)
+    return np.mean([(i, int(j)) in met for i, near in enumerate(np.argsort(-scores, axis=1)[:, :10]) for j in near])
+
+
+def test_graph_links_across_a_tight_cluster(spark, monkeypatch):
     """Vectors too close for hyperplanes through the origin still meet their neighbours."""
     monkeypatch.setattr(neighbour_graph, "BUCKET", 25)
     random = np.random.default_rng(7)
     table = (np.eye(6)[0] * 9 + random.normal(size=(800, 3)) @ random.normal(size=(3, 6)) / 50).astype(np.float32)
     table /= np.linalg.norm(table, axis=1, keepdims=True)
-    nodes = spark.createDataFrame(list(enumerate(table.tolist())), "node long, vector array<float>")
-    met = {(r.node, r.other) for r in neighbour_graph.first_graph(nodes, len(table)).collect()}
-    apart = np.linalg.norm(table[:, None] - table[None], axis=2) + np.eye(len(table)) * 9
-    assert np.mean([(i, int(j)) in met for i, j in enumerate(apart.argmin(1))]) > 0.9
+    assert graph_recall(spark, table) > 0.9
+
+
+def test_rounds_find_what_the_first_graph_misses(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "BUCKET", 50)
+    table = np.random.default_rng(8).normal(size=(2000, 16)).astype(np.float32)
+    table /= np.linalg.norm(table, axis=1, keepdims=True)
+    assert graph_recall(spark, table) > 0.9
+    monkeypatch.setattr(neighbour_graph, "SETTLED", 1.0)
+    assert graph_recall(spark, table) < 0.5
+
+
+def test_neighbours_of_an_empty_table(spark):
+    none = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    assert neighbour_graph.search_neighbours(none, 20, 5).count() == 0
 
 
 def test_arc_versions_become_warc():
