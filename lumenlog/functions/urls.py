@@ -35,4 +35,4 @@ def percent_decoded(field: Column) -> Column:
     # the decoder marks bytes that are not UTF-8 with U+FFFD
     marks = F.length(F.regexp_replace(text, "[^�]", ""))
     written = F.regexp_count(field, F.lit("(?i)%EF%BF%BD|�"))
-    return F.when(marks == written, text).otherwise(field)
+    return F.when(~F.contains(field, F.lit("%")), field).when(marks == written, text).otherwise(field)

@@ -50,15 +50,17 @@ def course_visits(visit_log: DataFrame, *keep: str) -> DataFrame:
     Scheme, port, query, fragment, host case and trailing slashes are ignored.
     A ``www`` host has its subject in the first part of the path.
     """
-    # one row per delivered visit id; copies of an id are equal
-    visits = visit_log.select("visit_id", *(c for c in keep if c != "visit_id"), "url").dropDuplicates(["visit_id"])
-    url = F.regexp_extract(F.trim("url", F.lit(" \t\r\n")), r"^[^?#]*", 0)
-    fields = F.array_remove(F.split(F.get(F.split(url, "://", 2), 1), "/"), "")
-    parts = visits.select(*keep, fields.alias("f")).where(F.size("f") > 1)
+    others = [c for c in keep if c != "visit_id"]
+    fields = F.array_remove(F.split(F.get(F.split(F.regexp_extract(F.trim("url", F.lit(" \t\r\n")), r"^[^?#]*", 0), "://", 2), 1), "/"), "")
+    parts = visit_log.select("visit_id", *others, fields.alias("f"))
     host = F.substring_index(F.substring_index(_lower(F.get("f", 0)), ":", 1), ".", 1)
-    named = parts.select(*keep, "f", host.alias("host")).select(
-        *keep,
-        F.when(F.col("host") == "www", _lower(F.get("f", 1))).otherwise(F.col("host")).alias("subject"),
-        F.when((F.col("host") != "www") | (F.size("f") > 2), percent_decoded(F.element_at("f", -1))).alias("teacher"),
+    www = F.col("host") == "www"
+    named = parts.select("visit_id", *others, "f", host.alias("host")).select(
+        "visit_id",
+        *others,
+        F.when(www, _lower(F.get("f", 1))).otherwise(F.col("host")).alias("subject"),
+        F.when(F.size("f") > F.when(www, 2).otherwise(1), percent_decoded(F.get("f", F.size("f") - 1))).alias("teacher"),
     )
-    return named.where("subject <> '' AND teacher <> ''")
+    # Copies of a visit id are equal.  They are dropped between parsing and filtering:
+    # filters would otherwise move below the parsing and repeat it for each condition.
+    return named.dropDuplicates(["visit_id"]).where("subject <> '' AND teacher <> ''").select(*keep, "subject", "teacher")

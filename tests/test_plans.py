@@ -2,7 +2,7 @@
 
 import pytest
 
-from lumenlog.plans import access, notes, people, visits
+from lumenlog.plans import access, audience, notes, people, visits
 
 
 def _plan(df):
@@ -54,3 +54,9 @@ def test_top_n_is_limited_before_the_shuffle(spark, sf, job):
 def test_people_lines_are_not_split_to_filter_them(spark, sf, job):
     plan = _plan(job(spark, sf))
     assert not [line for line in plan.splitlines() if "Filter" in line and "split(" in line]
+
+
+def test_course_urls_are_parsed_once(spark, sf):
+    plan = _plan(audience.visits_of_clients(spark, sf).where("visited_at IS NOT NULL"))
+    assert plan.count("regexp_extract(") == 1
+    assert not [line for line in plan.splitlines() if "Filter" in line and "split(" in line]
