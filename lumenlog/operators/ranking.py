@@ -20,7 +20,7 @@ depend on shuffle order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -87,49 +87,59 @@ def with_group_positions(df: DataFrame, group: str, order: Sequence[Column], pos
     return joined.withColumn(pos, F.col(pos) - F.col("_before")).select(*df.columns, pos)
 
 
-def with_running_sum(df: DataFrame, order: Sequence[Column], value: str, out: str) -> DataFrame:
-    """Add the running sum of ``value`` in ``order`` (inclusive) to every row.
+def in_order(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Rows sorted once across partitions and checkpointed, for ``running_sums`` and ``previous_value``.
 
-    Same technique as ``with_positions``: sort once across partitions and
-    checkpoint, sum within each partition, and add the totals of all earlier
-    partitions from a broadcast table with one row per partition.
+    ``_part`` numbers the sorted partitions and ``_rid`` all rows; rows may be
+    left out afterwards.
     """
     spread = F.monotonically_increasing_id()
     ordered = df.withColumn("_tie", spread).orderBy(*order, F.col("_tie")).drop("_tie")
     tagged = durable(ordered.withColumn("_rid", F.monotonically_increasing_id()))
-    tagged = tagged.withColumn("_part", F.shiftright(F.col("_rid"), _LOCAL_BITS))
-    local = F.sum(value).over(
-        Window.partitionBy("_part").orderBy("_rid").rowsBetween(Window.unboundedPreceding, 0)
-    )
-    totals = tagged.groupBy("_part").agg(F.sum(value).alias("_total"))
+    return tagged.withColumn("_part", F.shiftright(F.col("_rid"), _LOCAL_BITS))
+
+
+def running_sums(rows: DataFrame, sums: Mapping[str, str]) -> DataFrame:
+    """Add the running sum (inclusive) of each value column of ``sums`` under its key to rows that are ``in_order``.
+
+    Values are summed within each partition, and the totals of all earlier
+    partitions added from a broadcast table with one row per partition.
+    """
+    so_far = Window.partitionBy("_part").orderBy("_rid").rowsBetween(Window.unboundedPreceding, 0)
+    totals = rows.groupBy("_part").agg(*(F.sum(value).alias(f"_total_{out}") for out, value in sums.items()))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # one row per partition: bounded by the partition count, safe to broadcast
-    offsets = totals.select(F.col("_part").alias("_p"), F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
-    summed = tagged.withColumn("_local", local).join(F.broadcast(offsets), F.col("_part") == F.col("_p"))
-    return summed.select(*df.columns, (F.col("_offset") + F.col("_local")).alias(out))
+    offsets = totals.select(F.col("_part").alias("_p"), *(F.coalesce(F.sum(f"_total_{out}").over(before), F.lit(0)).alias(f"_offset_{out}") for out in sums))
+    summed = rows.select("*", *(F.sum(value).over(so_far).alias(f"_local_{out}") for out, value in sums.items()))
+    joined = summed.join(F.broadcast(offsets), F.col("_part") == F.col("_p"))
+    return joined.select(*rows.columns, *((F.col(f"_offset_{out}") + F.col(f"_local_{out}")).alias(out) for out in sums))
 
 
-def with_previous(df: DataFrame, order: Sequence[Column], value: str, out: str) -> DataFrame:
-    """Add ``value`` of the previous row in ``order`` (null for the first row).
+def with_running_sum(df: DataFrame, order: Sequence[Column], value: str, out: str) -> DataFrame:
+    """Add the running sum of ``value`` in ``order`` (inclusive) to every row."""
+    return running_sums(in_order(df, order), {out: value}).select(*df.columns, out)
+
 
-    Sorted once across partitions and checkpointed; inside a partition the
-    previous row is a ``lag``, and the first row of a partition takes the last
-    value of the nearest earlier non-empty partition from a broadcast table
-    with one row per partition.
+def previous_value(rows: DataFrame, value: str, out: str) -> DataFrame:
+    """Add ``value`` of the row before (null for the first row) to all rows that are ``in_order``.
+
+    Inside a partition the previous row is a ``lag``, and the first row of a
+    partition takes the last value of the nearest earlier non-empty partition
+    from a broadcast table with one row per partition.
     """
-    spread = F.monotonically_increasing_id()
-    ordered = df.withColumn("_tie", spread).orderBy(*order, F.col("_tie")).drop("_tie")
-    tagged = durable(ordered.withColumn("_rid", F.monotonically_increasing_id()))
-    tagged = tagged.withColumn("_part", F.shiftright(F.col("_rid"), _LOCAL_BITS))
     inside = F.lag(value).over(Window.partitionBy("_part").orderBy("_rid"))
-    lasts = tagged.groupBy("_part").agg(F.max_by(value, "_rid").alias("_last"))
+    lasts = rows.groupBy("_part").agg(F.max_by(value, "_rid").alias("_last"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # one row per partition: the last value of the nearest earlier partition
     carry = lasts.select(F.col("_part").alias("_p"), F.last("_last").over(before).alias("_carry"))
     first_in_part = F.col("_rid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)) == F.lit(0)
-    joined = tagged.withColumn("_inside", inside).join(F.broadcast(carry), F.col("_part") == F.col("_p"))
-    prev = F.when(first_in_part, F.col("_carry")).otherwise(F.col("_inside"))
-    return joined.select(*df.columns, prev.alias(out))
+    joined = rows.withColumn("_inside", inside).join(F.broadcast(carry), F.col("_part") == F.col("_p"))
+    return joined.select(*rows.columns, F.when(first_in_part, F.col("_carry")).otherwise(F.col("_inside")).alias(out))
+
+
+def with_previous(df: DataFrame, order: Sequence[Column], value: str, out: str) -> DataFrame:
+    """Add ``value`` of the previous row in ``order`` (null for the first row)."""
+    return previous_value(in_order(df, order), value, out).select(*df.columns, out)
 
 
 def ordered_list_per_group(

@@ -88,3 +88,19 @@ def test_previous_value_matches_python(spark):
     for a, b in zip(ordered, ordered[1:]):
         want[b[0]] = a[0]
     assert got == want
+
+
+def test_one_sort_serves_sums_and_previous_values(spark):
+    from lumenlog.operators.ranking import in_order, previous_value, running_sums
+
+    # made-up rows; every third one is left out between the two steps
+    df = spark.createDataFrame([(i, (i * 53) % 997) for i in range(1500)], "id long, k long").repartition(7)
+    rows = previous_value(in_order(df, [F.col("k"), F.col("id")]), "id", "prev").where("id % 3 > 0").withColumn("one", F.lit(1))
+    got = {r.id: (r.prev, r.place, r.total) for r in running_sums(rows, {"place": "one", "total": "k"}).collect()}
+    want, prev, place, total = {}, None, 0, 0
+    for i, k in sorted(((i, (i * 53) % 997) for i in range(1500)), key=lambda r: (r[1], r[0])):
+        if i % 3:
+            place, total = place + 1, total + k
+            want[i] = (prev, place, total)
+        prev = i
+    assert got == want
