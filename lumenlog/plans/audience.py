@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lumenlog.functions.timeutil import utc_day
 from lumenlog.operators.components import smallest_reachable
-from lumenlog.operators.ranking import top_n_per_group, with_group_positions
+from lumenlog.operators.ranking import top_k, top_n_per_group, with_group_positions, with_positions
 from lumenlog.operators.visits import course_visits
 from lumenlog.session import durable, scratch_path
 from lumenlog.sources.tables import Sources, read_table
@@ -21,6 +21,9 @@ from lumenlog.sources.tables import Sources, read_table
 #: Registers (as a power of two) of the visitor sketches: a standard error of 0.8%.
 SKETCH_BITS = 14
 
+#: Members of sets that are kept as bits of one 64-bit number.
+COMMON_MEMBERS = 63
+
 
 def visits_of_clients(spark: SparkSession, data_dir: Sources, how: str = "inner") -> DataFrame:
     """Course visits with ``visitor_id``; ``how="left"`` keeps those without one."""
@@ -128,43 +131,45 @@ def visitor_range_counts(spark: SparkSession, data_dir: Sources, path: str | Non
 def overlapping_sets(members: DataFrame, least: int) -> DataFrame:
     """``a, b, together`` for sets that share at least ``least`` members (``owner, member`` rows, all different).
 
-    Members are put in one order, rare ones first.  Two sets that share
-    ``least`` members share one that is not among the last ``least - 1`` of
-    either.  Only these lead to candidates, so members that nearly all sets have,
-    such as crawlers, make no pairs; they are looked up afterwards.
+    The most common members, such as crawlers, are bits of one number per set,
+    and two such numbers tell how many of them both sets have.  All other
+    members lead from set to set.  Sets that share nothing but common members
+    must be found too: of these, each set leaves out its ``least - 1`` most
+    common ones, and two sets that share ``least`` still meet in another.
     """
     common = members.groupBy("member").agg(F.count("*").alias("owners")).where("owners > 1")
     shared_ones = durable(members.join(common, "member"))
-    last = top_n_per_group(shared_ones, ["owner"], [F.desc("owners"), F.desc("member")], least - 1)
-    placed = durable(
-        shared_ones.select("owner", "member")
-        .join(last.select("owner", "member", F.lit(True).alias("late")), ["owner", "member"], "left")
-        .select("owner", "member", F.coalesce("late", F.lit(False)).alias("late"))
+    top = top_k(shared_ones.select("member", "owners").distinct(), [F.desc("owners"), F.desc("member")], COMMON_MEMBERS, "place")
+    placed = shared_ones.select("owner", "member").join(F.broadcast(top.select("member", "place")), "member", "left")
+    top_ones = durable(placed.where("place IS NOT NULL"))
+    bits = top_ones.groupBy("owner").agg(F.expr("bit_or(shiftleft(1L, int(place - 1)))").alias("bits"))
+    nth = F.row_number().over(Window.partitionBy("owner").orderBy("place"))
+    met = top_ones.withColumn("nth", nth).where(F.col("nth") >= least).select("owner", "member", F.lit(0).alias("counted"))
+    leads = durable(placed.where("place IS NULL").select("owner", "member", F.lit(1).alias("counted")).union(met))
+    pairs = leads.select(F.col("owner").alias("a"), "member", "counted").join(leads.select(F.col("owner").alias("b"), "member"), "member").where("a < b")
+    shared = pairs.groupBy("a", "b").agg(F.sum("counted").alias("n"))
+    both = shared.join(bits.select(F.col("owner").alias("a"), F.col("bits").alias("bits_a")), "a", "left").join(
+        bits.select(F.col("owner").alias("b"), F.col("bits").alias("bits_b")), "b", "left"
     )
-    early = placed.where("NOT late").select("owner", "member")
-    pairs = early.select(F.col("owner").alias("a"), "member").join(early.select(F.col("owner").alias("b"), "member"), "member").where("a < b")
-    shared = durable(pairs.groupBy("a", "b").agg(F.count("*").alias("n")))
-    late = placed.where("late").select(F.col("owner").alias("x"), F.col("member").alias("m"))
-    # Members that are late in a, wherever they are in b; then those late in b only.
-    in_a = shared.select("a", "b", F.col("a").alias("x"), F.col("b").alias("y"), F.lit(True).alias("any"))
-    in_b = shared.select("a", "b", F.col("b"), F.col("a"), F.lit(False))
-    asked = in_a.union(in_b).join(late, "x")
-    rest = asked.join(placed, (F.col("y") == F.col("owner")) & (F.col("m") == F.col("member"))).where(F.col("any") | ~F.col("late"))
-    counts = shared.union(rest.groupBy("a", "b").agg(F.count("*").alias("n")))
-    return counts.groupBy("a", "b").agg(F.sum("n").alias("together")).where(F.col("together") >= least)
+    together = F.col("n") + F.coalesce(F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b"))), F.lit(0))
+    return both.select("a", "b", together.alias("together")).where(F.col("together") >= least)
 
 
 def teacher_recommendations(spark: SparkSession, data_dir: Sources, n: int = 5, least_together: int = 3) -> DataFrame:
     """For each teacher the ``n`` others that share most of their visitors, by cosine similarity."""
-    audience = durable(visits_of_clients(spark, data_dir).select(F.col("teacher").alias("owner"), F.col("visitor_id").alias("member")).distinct())
-    sizes = audience.groupBy("owner").agg(F.count("*").alias("size"))
-    pairs = overlapping_sets(audience, least_together)
+    audience = durable(visits_of_clients(spark, data_dir).select("teacher", F.col("visitor_id").alias("member")).distinct())
+    # Numbers in name order stand for the teachers: pairs are many, and numbers are short and quick to compare.
+    teachers = durable(with_positions(audience.groupBy("teacher").agg(F.count("*").alias("size")), [F.col("teacher")], "owner"))
+    pairs = overlapping_sets(audience.join(teachers, "teacher").select("owner", "member"), least_together)
     scored = (
-        pairs.join(sizes.select(F.col("owner").alias("a"), F.col("size").alias("size_a")), "a")
-        .join(sizes.select(F.col("owner").alias("b"), F.col("size").alias("size_b")), "b")
+        pairs.join(teachers.select(F.col("owner").alias("a"), F.col("size").alias("size_a")), "a")
+        .join(teachers.select(F.col("owner").alias("b"), F.col("size").alias("size_b")), "b")
         .withColumn("score", F.round(F.col("together") / F.sqrt(F.col("size_a") * F.col("size_b")), 6))
     )
-    ways = F.array(F.struct(F.col("a").alias("teacher"), F.col("b").alias("other")), F.struct(F.col("b").alias("teacher"), F.col("a").alias("other")))
+    ways = F.array(F.struct(F.col("a").alias("one"), F.col("b").alias("another")), F.struct(F.col("b").alias("one"), F.col("a").alias("another")))
     both = scored.select(F.inline(ways), "together", "score")
-    ranked = top_n_per_group(both, ["teacher"], [F.desc("score"), F.desc("together"), F.asc("other")], n)
-    return ranked.select("teacher", "pos", "other", "together", "score")
+    ranked = top_n_per_group(both, ["one"], [F.desc("score"), F.desc("together"), F.asc("another")], n)
+    named = ranked.join(teachers.select(F.col("owner").alias("one"), "teacher"), "one").join(
+        teachers.select(F.col("owner").alias("another"), F.col("teacher").alias("other")), "another"
+    )
+    return named.select("teacher", "pos", "other", "together", "score")

@@ -132,6 +132,18 @@ def test_members_of_nearly_all_sets_make_no_pairs(spark):
     assert rows(found) == want
 
 
+@pytest.mark.parametrize("least", [1, 3])
+def test_sets_that_share_common_and_rare_members(spark, least):
+    # made-up sets: 90 members in nearly half of the 60 sets, others in few
+    sets = {o: {m for m in range(400) if (o * 7919 + m * m * 31) % 101 < (45 if m < 90 else 2)} for o in range(60)} | {90: {1, 2, 3}, 91: {1, 2, 3}}
+    members = [(o, m) for o, all_ in sets.items() for m in all_]
+    found = audience.overlapping_sets(spark.createDataFrame(members, "owner long, member long"), least)
+    want = [(a, b, n) for a, b in combinations(sorted(sets), 2) if (n := len(sets[a] & sets[b])) >= least]
+    assert rows(found) == want
+    # shared members are counted in one pass over the pairs
+    assert "Union" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_session_paths(spark, folder):
     visits = defaultdict(list)
     for _, teacher, at, visit, visitor in visits_of(spark, folder):
